@@ -19,10 +19,31 @@ from pyspark.sql import functions as F
 from taskcast.config import PARAMETER_KEYS
 
 
+# Strict JSON: no single quotes and no NaN/Infinity literals, so the decoder
+# accepts exactly the objects a standard JSON parser accepts.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def decode_parameters(text: Column | str) -> Column:
     """JSON object text to ``map<string,string>``; null for anything else."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.from_json(c, "map<string,string>")
+    return F.from_json(c, "map<string,string>", JSON_OPTIONS)
+
+
+def decode_parameter_values(text: Column | str) -> Column:
+    """JSON object text to ``map<string,variant>``, keeping each value's JSON kind."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.from_json(c, "map<string,variant>", JSON_OPTIONS)
+
+
+def last_occurrence_entries(m: Column) -> Column:
+    """Map entries with a repeated key reduced to its last occurrence."""
+    entries = F.map_entries(m)
+    keys = F.transform(entries, lambda x: x["key"])
+    return F.filter(
+        entries,
+        lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.greatest(F.size(keys), F.lit(1))), e["key"]),
+    )
 
 
 def extract_parameters(params: Column | str, keys=PARAMETER_KEYS, skip=()) -> list[Column]:
