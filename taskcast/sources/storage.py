@@ -77,3 +77,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(work_root(df.sparkSession) + "/taskcast/checkpoints")
     return df.checkpoint(eager=True)
+
+
+def mark_done(spark: SparkSession, path: str) -> None:
+    """Create an empty commit marker file ``path/_COMMITTED``."""
+    fs, hpath = _hadoop_path(spark, path.rstrip("/") + "/_COMMITTED")
+    fs.create(hpath, True).close()
+
+
+def is_done(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` carries a commit marker written by :func:`mark_done`."""
+    return path_exists(spark, path.rstrip("/") + "/_COMMITTED")
