@@ -1,0 +1,157 @@
+"""Streaming pipelines: backtest append, threshold refresh, ETA upsert, incremental scoring.
+
+Each returns a started ``StreamingQuery``. With ``available_now`` the query
+processes everything present and stops, which is how a scheduled run uses
+it; without it the query keeps running on a processing-time trigger.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from taskcast.config import BACKTEST_WINDOW, SCORING_WINDOW, THRESHOLD_WINDOW, Window
+from taskcast.functions.names import project_of, step_of
+from taskcast.functions.numeric import completion_seconds
+from taskcast.operators.filters import extract
+from taskcast.plans import datasets, etas
+from taskcast.plans.thresholds import thresholds_from_set
+from taskcast.streaming.versioned import previous_version, write_version
+
+
+def _start(writer, available_now: bool, interval: str = "1 minute") -> StreamingQuery:
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=interval)
+    return writer.start()
+
+
+def backtest_stream(
+    runs_stream: DataFrame,
+    production: DataFrame,
+    table: str,
+    checkpoint: str,
+    window: Window = BACKTEST_WINDOW,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Append backtest rows as completed runs arrive (stream-static inner join).
+
+    The file sink commits each micro-batch exactly once through its own log,
+    so a restart from ``checkpoint`` appends no row twice.
+    """
+    prod = extract(
+        production, "submit_time", window, "completed", ("ttcr_timestamp", "ttcj_timestamp")
+    ).select(
+        "taskid",
+        (F.col("ttcr_timestamp") - F.col("submit_time")).alias("durationttcr"),
+        (F.col("ttcj_timestamp") - F.col("submit_time")).alias("durationttcj"),
+        project_of("taskname").alias("project"),
+        step_of("taskname").alias("productionstep"),
+    )
+    run = extract(runs_stream, "creationdate", window, "completed", ("starttime", "endtime")).select(
+        "taskid", (F.col("endtime") - F.col("starttime")).alias("duration")
+    )
+    rows = run.join(prod, "taskid").select(*datasets.BACKTEST_COLUMNS)
+    writer = (
+        rows.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .option("path", table)
+        .outputMode("append")
+    )
+    return _start(writer, available_now)
+
+
+def threshold_stream(
+    runs_stream: DataFrame,
+    table: str,
+    checkpoint: str,
+    window: Window = THRESHOLD_WINDOW,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep the complete thresholds table current as completed runs arrive.
+
+    Each batch's threshold-set rows are stored under ``<table>/rows`` keyed by
+    batch id, then the exact thresholds are recomputed over all stored rows
+    and written as a new complete version under ``<table>/thresholds``.
+    """
+    rows = datasets.threshold_set(runs_stream, window)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{table}/rows/batch_id={batch_id}")
+        stored = spark.read.parquet(f"{table}/rows").where(F.col("batch_id") <= batch_id)
+        out = thresholds_from_set(stored.drop("batch_id"))
+        write_version(out, f"{table}/thresholds", batch_id)
+
+    writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return _start(writer, available_now)
+
+
+def eta_upsert_stream(
+    lines_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Merge prediction lines into the keyed ETA table as they arrive.
+
+    The state keeps the best line per (taskid, run_time) so a run split over
+    batches, or an older run arriving late, still resolves exactly as the
+    batch merge does; the published view takes each task's newest run.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        per_run = etas.eta_per_run(etas.parse_prediction_lines(batch))
+        prev = previous_version(spark, f"{table}/state", batch_id)
+        if prev is not None:
+            per_run = prev.unionByName(per_run)
+        state = per_run.groupBy("run_time", "taskid").agg(
+            F.max(F.struct("submittime", "eta_s")).alias("_w")
+        ).select("run_time", "taskid", "_w.submittime", "_w.eta_s")
+        write_version(state, f"{table}/state", batch_id)
+        state = spark.read.parquet(f"{table}/state/batch_id={batch_id}")
+        current = state.groupBy("taskid").agg(
+            F.max(F.struct("run_time", "eta_s")).alias("_w"), F.count("*").cast("int").alias("n_runs")
+        ).select("taskid", "_w.eta_s", "_w.run_time", "n_runs")
+        write_version(current, f"{table}/etas", batch_id)
+
+    writer = lines_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return _start(writer, available_now)
+
+
+def scoring_stream(
+    requests_stream: DataFrame,
+    production: DataFrame,
+    fitted: PipelineModel,
+    table: str,
+    checkpoint: str,
+    window: Window = SCORING_WINDOW,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Score newly arrived open tasks and keep one ETA row per (taskid, submittime).
+
+    Rows are prepared exactly as the scoring set (stream-static join with the
+    production table) and scored by the saved pipeline inside the stream; the
+    ``foreachBatch`` merge keeps, per key, the greatest (eta_s, prediction), so
+    the table equals batch scoring whatever the batch boundaries.
+    """
+    rows = datasets.scoring_set(requests_stream, production, window)
+    scored = fitted.transform(rows).select(
+        "taskid",
+        "submittime",
+        "prediction",
+        completion_seconds("submittime", "prediction").alias("eta_s"),
+    )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prev = previous_version(spark, table, batch_id)
+        allrows = batch if prev is None else prev.unionByName(batch)
+        best = allrows.groupBy("taskid", "submittime").agg(
+            F.max(F.struct("eta_s", "prediction")).alias("_w")
+        ).select("taskid", "submittime", "_w.prediction", "_w.eta_s")
+        write_version(best, table, batch_id)
+
+    writer = scored.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return _start(writer, available_now)
