@@ -10,7 +10,6 @@ complete save. Jobs that need a model load the committed one or train it.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
 from pyspark.ml import PipelineModel
@@ -29,6 +28,7 @@ from taskcast.config import (
 from taskcast.functions.numeric import completion_seconds
 from taskcast.plans import datasets, features, model
 from taskcast.sources.storage import (
+    fingerprint,
     is_done,
     mark_done,
     new_run_dir,
@@ -36,14 +36,18 @@ from taskcast.sources.storage import (
     write_mode,
     write_parquet,
 )
-from taskcast.sources.tables import TaskTables
+from taskcast.sources.tables import TASK_TABLES, TaskTables, table_path
 from taskcast.sources.text import write_lines
 
 PARAMS = {"forest": ForestParams(), "boosted": BoostedParams()}
+# Bumped whenever the saved pipeline's layout changes, so older saves are not reused.
+MODEL_LAYOUT = 2
 
 
 def model_home(spark: SparkSession, data_dir: str, kind: str, as_of: int = AS_OF_MS) -> str:
-    key = f"{os.path.abspath(data_dir)}|{kind}|{as_of}|{PARAMS[kind]}|{TRAINING_WINDOW}"
+    """Folder of the model trained on this data version with these settings."""
+    inputs = fingerprint(spark, [table_path(data_dir, t) for t in TASK_TABLES])
+    key = f"{MODEL_LAYOUT}|{inputs}|{kind}|{as_of}|{PARAMS[kind]}|{TRAINING_WINDOW}"
     digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     return f"{work_root(spark)}/taskcast/models/{kind}-{digest}"
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from taskcast.config import AS_OF_MS, THRESHOLD_WINDOW, Window
+from taskcast.plans import backlog, datasets
 from taskcast.plans import thresholds as plan
 from taskcast.sources.storage import new_run_dir, write_parquet
-from taskcast.sources.tables import read_table
+from taskcast.sources.tables import TaskTables, read_table
 
 
 def duration_thresholds(
@@ -51,3 +52,11 @@ def threshold_history(spark: SparkSession, data_dir: str, refreshes: int = 26) -
 def approx_duration_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based p95 per group key with rank error at most 1% of the group."""
     return plan.approx_duration_thresholds(read_table(spark, data_dir, "task_runs"))
+
+
+def threshold_eta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Threshold-based completion time of every scoring-set row."""
+    t = TaskTables(spark, data_dir)
+    return backlog.threshold_etas(
+        datasets.scoring_set(t.requests, t.production), plan.duration_thresholds(t.runs)
+    )

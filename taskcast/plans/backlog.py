@@ -77,3 +77,19 @@ def unscored_open_tasks(
         "status",
         ((F.lit(as_of) - F.col("submit_time")) / F.lit(1000)).cast("long").alias("age_s"),
     )
+
+
+def threshold_etas(scoring: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Threshold-based ETA per scoring row: submit time plus its group's threshold.
+
+    The group key is built from the scoring row's JSON-derived fields; rows
+    whose key has no threshold keep a null threshold and ETA.
+    """
+    keyed = scoring.select(
+        "taskid",
+        "submittime",
+        group_key("project", "productionstep", "workinggroup").alias("group_key"),
+    )
+    j = keyed.join(thresholds.select("group_key", "threshold_s"), "group_key", "left")
+    eta = F.expr("(submittime + 1000 * threshold_s) div 1000")
+    return j.select("taskid", "submittime", "group_key", "threshold_s", eta.alias("eta_s"))

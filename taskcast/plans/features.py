@@ -74,13 +74,14 @@ def encoding_stages(labels: dict[str, list[str]]):
     The indexer carries the learned domains, so a saved pipeline model is
     self-contained: scoring needs no separate domain file.
     """
-    cats = list(labels)
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        [labels[c] for c in cats],
-        inputCols=cats,
-        outputCols=[c + INDEX_SUFFIX for c in cats],
-        handleInvalid="keep",
-    )
+    # One indexer per feature: a multi-column indexer model sizes the
+    # "unseen" slot of every column by another column's label count.
+    indexers = [
+        StringIndexerModel.from_labels(
+            labels[c], inputCol=c, outputCol=c + INDEX_SUFFIX, handleInvalid="keep"
+        )
+        for c in labels
+    ]
     numeric = ", ".join(f"{numeric_sql(n)} AS {n}{NUMERIC_SUFFIX}" for n in NUMERIC_FEATURES)
     prepare = SQLTransformer(
         statement=(
@@ -89,7 +90,7 @@ def encoding_stages(labels: dict[str, list[str]]):
     )
     slots = [f + (NUMERIC_SUFFIX if f in NUMERIC_FEATURES else INDEX_SUFFIX) for f in FEATURES]
     assembler = VectorAssembler(inputCols=slots, outputCol="features", handleInvalid="error")
-    return [indexer, prepare, assembler]
+    return [*indexers, prepare, assembler]
 
 
 def value_counts(training: DataFrame, features=CATEGORICAL_FEATURES) -> DataFrame:
