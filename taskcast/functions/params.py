@@ -46,6 +46,16 @@ def last_occurrence_entries(m: Column) -> Column:
     )
 
 
+def with_parameters(df, text: str = "task_parameters", name: str = "_params"):
+    """Add the decoded parameter map as its own column.
+
+    Reading several keys from one projected map column parses the JSON once
+    per row: Catalyst does not inline a costly expression that is used more
+    than once, whereas repeating ``from_json`` per key would parse it per key.
+    """
+    return df.withColumn(name, decode_parameters(text))
+
+
 def extract_parameters(params: Column | str, keys=PARAMETER_KEYS, skip=()) -> list[Column]:
     """One column per (column name, JSON key); a missing key or JSON null gives null."""
     m = F.col(params) if isinstance(params, str) else params

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from taskcast.config import AS_OF_MS, DAY_MS, Window
 from taskcast.functions.names import group_key, project_of, step_of
-from taskcast.functions.params import decode_parameters
+from taskcast.functions.params import with_parameters
 from taskcast.operators.filters import in_window, is_open, name_prefix
 from taskcast.operators.latest import latest_requests
 
@@ -33,11 +33,16 @@ def open_task_backlog(requests: DataFrame, as_of: int = AS_OF_MS) -> DataFrame:
     )
 
 
-def json_group_key(params_text: str = "task_parameters"):
-    """Threshold group key of a request from its JSON taskName and workingGroup."""
-    m = decode_parameters(params_text)
-    name = m.getItem("taskName")
-    return group_key(project_of(name), step_of(name), m.getItem("workingGroup"))
+def with_json_group_key(df: DataFrame, name: str = "group_key") -> DataFrame:
+    """Add the threshold group key built from the JSON taskName and workingGroup.
+
+    The parameters are decoded once into their own column first, so the JSON
+    is parsed once per row for both keys.
+    """
+    decoded = with_parameters(df)
+    task = F.col("_params").getItem("taskName")
+    key = group_key(project_of(task), step_of(task), F.col("_params").getItem("workingGroup"))
+    return decoded.withColumn(name, key).drop("_params")
 
 
 def overdue_open_tasks(
@@ -45,9 +50,9 @@ def overdue_open_tasks(
 ) -> DataFrame:
     """Open tasks of the last ``days`` whose age exceeds their group's threshold."""
     rows = current_open_requests(requests).where(in_window("submit_time", Window(days, 0, as_of)))
-    keyed = rows.select(
+    keyed = with_json_group_key(rows).select(
         "taskid",
-        json_group_key().alias("group_key"),
+        "group_key",
         ((F.lit(as_of) - F.col("submit_time")) / F.lit(1000)).cast("long").alias("age_s"),
     )
     j = keyed.join(thresholds.select("group_key", "threshold_s"), "group_key")

@@ -23,7 +23,7 @@ from taskcast.config import (
     Window,
 )
 from taskcast.functions.names import project_of, step_of
-from taskcast.functions.params import decode_parameters, extract_parameters
+from taskcast.functions.params import extract_parameters, with_parameters
 from taskcast.operators.filters import extract
 
 THRESHOLD_COLUMNS = ("project", "productionstep", "workinggroup", "duration")
@@ -56,9 +56,9 @@ def threshold_set(runs: DataFrame, window: Window = THRESHOLD_WINDOW, conditions
 def _request_features(requests: DataFrame, with_name: bool) -> DataFrame:
     """Task id plus the JSON parameters the model reads, decoded once."""
     skip = () if with_name else ("taskname",)
-    params = decode_parameters("task_parameters")
-    return requests.select(
-        "taskid", "submit_time", "updated_time", *extract_parameters(params, PARAMETER_KEYS, skip)
+    decoded = with_parameters(requests.select("taskid", "submit_time", "updated_time", "task_parameters"))
+    return decoded.select(
+        "taskid", "submit_time", "updated_time", *extract_parameters("_params", PARAMETER_KEYS, skip)
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from taskcast.functions.numeric import completion_seconds
 from taskcast.operators.latest import latest_requests
-from taskcast.plans.backlog import json_group_key
+from taskcast.plans.backlog import with_json_group_key
 
 INTEGER = r"^\s*[+-]?[0-9]+\s*$"
 
@@ -160,7 +160,7 @@ def prediction_outcomes(etas: DataFrame, runs: DataFrame) -> DataFrame:
 
 def eta_vs_threshold_eta(latest: DataFrame, requests: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Model ETA of the newest run beside the threshold-based ETA of the same task."""
-    keys = latest_requests(requests).select("taskid", json_group_key().alias("_gk"))
+    keys = with_json_group_key(latest_requests(requests), "_gk").select("taskid", "_gk")
     j = latest.join(keys, "taskid", "left").withColumn(
         "group_key", F.coalesce(F.col("_gk"), F.lit("None.None.None"))
     )
