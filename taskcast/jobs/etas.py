@@ -88,29 +88,26 @@ def _versions(spark: SparkSession, target: str) -> list[int]:
 def merge_runs(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
     """Merge every scoring run not yet merged into the keyed ETA table at ``target``.
 
-    Each merge writes a complete new version ``run_time=<t>`` of the table,
-    built from the previous committed version and that run's ETAs; a version
-    counts once its commit marker exists. Runs at or before the newest
-    committed version are skipped, so re-applying a run changes nothing and a
-    restarted job resumes after the last committed run.
+    The table is kept as complete versions ``run_time=<t>``, named after the
+    newest run they include; a version counts once its commit marker exists.
+    Runs at or before the newest committed version are skipped, so applying a
+    run twice changes nothing and a stopped job resumes after the last
+    committed run. All pending runs are merged in one pass, which gives the
+    same table as merging them one by one in run order.
     """
     done = _versions(spark, target)
     last = done[-1] if done else None
-    pending = lines.select("run_time").distinct()
-    if last is not None:
-        pending = pending.where(F.col("run_time") > last)
-    # One value per scoring run (two a day): a small, bounded list.
-    run_times = sorted(r[0] for r in pending.collect())
-    parsed_runs = etas.eta_per_run(etas.parse_prediction_lines(lines))
-    for rt in run_times:
-        current = spark.read.parquet(f"{target}/run_time={last}") if last is not None else None
-        run_rows = parsed_runs.where(F.col("run_time") == rt)
-        merged = etas.merge_run(current, run_rows)
-        merged.write.mode("overwrite").parquet(f"{target}/run_time={rt}")
-        last = rt
-    if last is None:
-        return spark.createDataFrame([], "taskid bigint, eta_s bigint, run_time bigint, n_runs int")
-    return spark.read.parquet(f"{target}/run_time={last}")
+    per_run = etas.eta_per_run(etas.parse_prediction_lines(lines))
+    pending = per_run if last is None else per_run.where(F.col("run_time") > last)
+    newest = pending.agg(F.max("run_time")).first()[0]
+    if newest is None:
+        if last is None:
+            return spark.createDataFrame([], "taskid bigint, eta_s bigint, run_time bigint, n_runs int")
+        return spark.read.parquet(f"{target}/run_time={last}")
+    current = spark.read.parquet(f"{target}/run_time={last}") if last is not None else None
+    merged = etas.merge_runs_into(current, pending)
+    merged.write.mode("overwrite").parquet(f"{target}/run_time={newest}")
+    return spark.read.parquet(f"{target}/run_time={newest}")
 
 
 def upsert_etas(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

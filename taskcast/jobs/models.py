@@ -40,6 +40,8 @@ from taskcast.sources.tables import TASK_TABLES, TaskTables, table_path
 from taskcast.sources.text import write_lines
 
 PARAMS = {"forest": ForestParams(), "boosted": BoostedParams()}
+# Models already loaded or trained in this process, by model folder.
+_LOADED: dict[str, PipelineModel] = {}
 # Bumped whenever the saved pipeline's layout changes, so older saves are not reused.
 MODEL_LAYOUT = 2
 
@@ -68,6 +70,8 @@ def train_model(spark: SparkSession, data_dir: str, kind: str = "forest", home:
     fitted.write().overwrite().save(f"{home}/model")
     domains.write.mode("overwrite").parquet(f"{home}/domains")
     mark_done(spark, home)
+    # The in-memory model is exactly what was saved; reuse it instead of re-reading.
+    _LOADED[home] = fitted
     return home
 
 
@@ -76,13 +80,14 @@ def load_model(spark: SparkSession, data_dir: str, kind: str = "forest") -> tupl
     home = model_home(spark, data_dir, kind)
     if not is_done(spark, home):
         train_model(spark, data_dir, kind, home)
-    return PipelineModel.load(f"{home}/model"), home
+    if home not in _LOADED:
+        _LOADED[home] = PipelineModel.load(f"{home}/model")
+    return _LOADED[home], home
 
 
 def _fit_on_training(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     home = train_model(spark, data_dir, kind)
-    saved = PipelineModel.load(f"{home}/model")
-    return model.score(saved, spark.read.parquet(f"{home}/training"))
+    return model.score(_LOADED[home], spark.read.parquet(f"{home}/training"))
 
 
 def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +126,7 @@ def train_with_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a fresh forest, then evaluate it on the test set at once."""
     home = new_run_dir(spark, "models")
     train_model(spark, data_dir, "forest", home)
-    fitted = PipelineModel.load(f"{home}/model")
+    fitted = _LOADED[home]
     rows = model.with_errors(model.score(fitted, _test_rows(spark, data_dir)))
     write_parquet(rows, f"{home}/eval")
     return spark.read.parquet(f"{home}/eval")

@@ -92,26 +92,27 @@ def current_etas(lines: DataFrame) -> DataFrame:
     ).select("taskid", "_w.eta_s", "_w.run_time", "n_runs")
 
 
-def merge_run(current: DataFrame | None, run_rows: DataFrame) -> DataFrame:
-    """Merge one run's (taskid, eta_s, run_time) rows into the keyed ETA table.
+def merge_runs_into(current: DataFrame | None, per_run: DataFrame) -> DataFrame:
+    """Merge runs' (run_time, taskid, eta_s) rows into the keyed ETA table.
 
-    New tasks are inserted with n_runs 1; tasks already present take the
-    run's ETA and run time and count one more run; other tasks stay.
+    Equivalent to merging the runs one after another in run order: a task
+    takes the ETA and run time of the newest merged run holding it and counts
+    one more run per merged run holding it; tasks in no merged run stay.
     """
-    incoming = run_rows.select("taskid", "eta_s", "run_time")
+    incoming = per_run.groupBy("taskid").agg(
+        F.max(F.struct("run_time", "eta_s")).alias("_w"), F.count("*").cast("int").alias("_k")
+    ).select("taskid", "_w.eta_s", "_w.run_time", "_k")
     if current is None:
-        return incoming.withColumn("n_runs", F.lit(1))
-    cur = current.alias("c")
-    new = incoming.alias("n")
-    j = cur.join(new, "taskid", "full_outer")
-    hit = F.col("n.eta_s").isNotNull() | F.col("n.run_time").isNotNull()
+        return incoming.select("taskid", "eta_s", "run_time", F.col("_k").alias("n_runs"))
+    j = current.alias("c").join(incoming.alias("n"), "taskid", "full_outer")
+    hit = F.col("n._k").isNotNull()
     return j.select(
         "taskid",
         F.when(hit, F.col("n.eta_s")).otherwise(F.col("c.eta_s")).alias("eta_s"),
         F.when(hit, F.col("n.run_time")).otherwise(F.col("c.run_time")).alias("run_time"),
-        (F.coalesce(F.col("c.n_runs"), F.lit(0)) + F.when(hit, 1).otherwise(0)).cast("int").alias(
-            "n_runs"
-        ),
+        (F.coalesce(F.col("c.n_runs"), F.lit(0)) + F.coalesce(F.col("n._k"), F.lit(0)))
+        .cast("int")
+        .alias("n_runs"),
     )
 
 

@@ -44,6 +44,11 @@ def regressor(params: ForestParams | BoostedParams, max_bins: int):
     )
 
 
+# Training rows per partition: tree training aggregates split statistics per
+# partition, so tiny partitions only add scheduling overhead.
+ROWS_PER_PARTITION = 200_000
+
+
 def fit_duration_model(
     training: DataFrame,
     params: ForestParams | BoostedParams = ForestParams(),
@@ -51,11 +56,11 @@ def fit_duration_model(
 ) -> tuple[PipelineModel, DataFrame]:
     """Learn domains from ``training`` and fit the pipeline; returns (model, domains).
 
-    Rows are hash-partitioned by task id to a fixed count and sorted within
-    partitions so the same data and seed give the same trees. Bins are
-    max(configured, largest arity) so every category gets its own bin.
+    Rows are hash-partitioned by task id to a count derived from the row count
+    and the cluster's cores (or given) and sorted within partitions, so the same data and seed give
+    the same trees. Bins are max(configured, largest arity) so every category
+    gets its own bin.
     """
-    spark = training.sparkSession
     domains = category_domains(training)
     labels = domain_labels(domains)
     largest = max(len(v) + 1 for v in labels.values())
@@ -66,7 +71,8 @@ def fit_duration_model(
             f"training set has {n_rows} rows but a categorical feature needs {largest} bins; "
             "use a longer window"
         )
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = training.sparkSession.sparkContext.defaultParallelism
+    partitions = partitions or max(cores, -(-n_rows // ROWS_PER_PARTITION))
     ordered = training.repartition(partitions, "taskid").sortWithinPartitions(*training.columns)
     pipeline = Pipeline(stages=[*encoding_stages(labels), regressor(params, max_bins)])
     return pipeline.fit(ordered), domains
