@@ -71,9 +71,13 @@ def exact_percentiles(
     buckets: int = DEFAULT_BUCKETS,
     count_name: str = "n",
     strategy: str = "auto",
+    weight: str | None = None,
 ) -> DataFrame:
     """Per-group exact percentiles of an integral ``value`` column.
 
+    ``weight`` names an optional positive integral column giving how many
+    times each row's value occurs (a pre-aggregated value count).
+
     Nulls in ``value`` are ignored; null keys form their own group. The
     percentile is interpolated between ``transform(v)`` of the two neighbouring
     order statistics, so ``transform=lambda c: c / 1000.0`` yields seconds from
@@ -82,7 +86,10 @@ def exact_percentiles(
     Returns ``keys + [count_name] + names``.
     """
     keys = list(keys)
-    data = df.select(*keys, F.col(value).cast("long").alias("_v")).where(F.col("_v").isNotNull())
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    data = df.select(*keys, F.col(value).cast("long").alias("_v"), w.alias("_wt")).where(
+        F.col("_v").isNotNull()
+    )
     if strategy == "auto":
         widest = (
             data.groupBy(*keys)
@@ -104,7 +111,7 @@ def exact_percentiles(
 def _percentiles_by_aggregate(data, keys, probs, names, transform, count_name) -> DataFrame:
     x = transform(F.col("_v"))
     agg = data.groupBy(*keys).agg(
-        F.count("*").alias(count_name), F.percentile(x, list(probs)).alias("_p")
+        F.sum("_wt").alias(count_name), F.percentile(x, list(probs), F.col("_wt")).alias("_p")
     )
     return agg.select(
         *keys, count_name, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)]
@@ -116,7 +123,7 @@ def _percentiles_by_selection(
 ) -> DataFrame:
     # Distinct (group, value) pairs with multiplicities; materialised because
     # every refinement pass reads it.
-    counts = cut_lineage(data.groupBy(*keys, "_v").agg(F.count("*").alias("_c")))
+    counts = cut_lineage(data.groupBy(*keys, "_v").agg(F.sum("_wt").alias("_c")))
     stats = counts.groupBy(*keys).agg(
         F.sum("_c").alias(count_name), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     )

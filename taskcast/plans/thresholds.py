@@ -33,8 +33,30 @@ def thresholds_from_set(
         group_key("project", "productionstep", "workinggroup").alias("group_key"),
         "duration",
     )
+    return thresholds_from_keyed(keyed, prob, extra_keys, with_count, **kw)
+
+
+def duration_counts(rows: DataFrame) -> DataFrame:
+    """(group_key, duration, n): how often each run time occurs in each group."""
+    keyed = rows.select(
+        group_key("project", "productionstep", "workinggroup").alias("group_key"), "duration"
+    )
+    return keyed.groupBy("group_key", "duration").agg(F.count("*").alias("n"))
+
+
+def thresholds_from_keyed(
+    keyed: DataFrame,
+    prob: float = THRESHOLD_PROB,
+    extra_keys=(),
+    with_count: bool = False,
+    weight: str | None = None,
+    **kw,
+) -> DataFrame:
+    """Thresholds from rows already carrying group_key and duration (and optional counts)."""
     keys = [*extra_keys, "group_key"]
-    p = exact_percentiles(keyed, keys, "duration", [prob], ["_p"], transform=_seconds, **kw)
+    p = exact_percentiles(
+        keyed, keys, "duration", [prob], ["_p"], transform=_seconds, weight=weight, **kw
+    )
     cols = [*keys, whole_seconds(F.col("_p")).alias("threshold_s")]
     if with_count:
         cols.append(F.col("n"))

@@ -17,7 +17,7 @@ from taskcast.functions.names import project_of, step_of
 from taskcast.functions.numeric import completion_seconds
 from taskcast.operators.filters import extract
 from taskcast.plans import datasets, etas
-from taskcast.plans.thresholds import thresholds_from_set
+from taskcast.plans.thresholds import duration_counts, thresholds_from_keyed
 from taskcast.streaming.versioned import previous_version, write_version
 
 
@@ -73,17 +73,25 @@ def threshold_stream(
 ) -> StreamingQuery:
     """Keep the complete thresholds table current as completed runs arrive.
 
-    Each batch's threshold-set rows are stored under ``<table>/rows`` keyed by
-    batch id, then the exact thresholds are recomputed over all stored rows
-    and written as a new complete version under ``<table>/thresholds``.
+    The state is a versioned table of (group_key, duration, n) value counts:
+    each batch's counts are added to the previous version, and the exact
+    thresholds are recomputed from the counts (weighted percentiles) and
+    written as a new complete version under ``<table>/thresholds``. Repeated
+    run times collapse into one count, so the state grows with the distinct
+    (group, duration) pairs rather than with the rows.
     """
     rows = datasets.threshold_set(runs_stream, window)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{table}/rows/batch_id={batch_id}")
-        stored = spark.read.parquet(f"{table}/rows").where(F.col("batch_id") <= batch_id)
-        out = thresholds_from_set(stored.drop("batch_id"))
+        counts = duration_counts(batch)
+        prev = previous_version(spark, f"{table}/counts", batch_id)
+        if prev is not None:
+            counts = prev.unionByName(counts)
+        counts = counts.groupBy("group_key", "duration").agg(F.sum("n").alias("n"))
+        write_version(counts, f"{table}/counts", batch_id)
+        stored = spark.read.parquet(f"{table}/counts/batch_id={batch_id}")
+        out = thresholds_from_keyed(stored, weight="n")
         write_version(out, f"{table}/thresholds", batch_id)
 
     writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)

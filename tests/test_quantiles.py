@@ -79,3 +79,16 @@ def test_approx_percentile_rank_bound(spark):
         lo = vals[int(np.floor(0.94 * (n - 1)))]
         hi = vals[int(np.ceil(0.96 * (n - 1)))]
         assert lo <= r.p <= hi
+
+
+@pytest.mark.parametrize("strategy", ["aggregate", "select"])
+def test_weighted_counts_equal_repeated_rows(spark, strategy):
+    rows = _data()
+    df = spark.createDataFrame(rows, "k string, v long")
+    counts = df.groupBy("k", "v").count()
+    kw = {"strategy": strategy}
+    if strategy == "select":
+        kw.update(max_group_distinct=20, buckets=8)
+    a = exact_percentiles(df, ["k"], "v", PROBS, NAMES, lambda c: c / 1000.0, **kw)
+    b = exact_percentiles(counts, ["k"], "v", PROBS, NAMES, lambda c: c / 1000.0, weight="count", **kw)
+    assert {r.k: tuple(r) for r in a.collect()} == {r.k: tuple(r) for r in b.collect()}
