@@ -145,3 +145,9 @@ def eta_vs_threshold_eta(spark: SparkSession, data_dir: str) -> DataFrame:
     return etas.eta_vs_threshold_eta(
         latest, t.requests, threshold_plan.duration_thresholds(t.runs)
     )
+
+
+def eta_miss_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per project and step: share of late tasks and exact percentiles of the ETA miss."""
+    t = TaskTables(spark, data_dir)
+    return etas.eta_miss_by_group(etas.current_etas(t.prediction_lines), t.runs)

@@ -60,3 +60,11 @@ def threshold_eta(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.threshold_etas(
         datasets.scoring_set(t.requests, t.production), plan.duration_thresholds(t.runs)
     )
+
+
+def threshold_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per project, the share of scoring-set rows whose group has a threshold."""
+    t = TaskTables(spark, data_dir)
+    return backlog.threshold_coverage(
+        datasets.scoring_set(t.requests, t.production), plan.duration_thresholds(t.runs)
+    )

@@ -98,3 +98,17 @@ def threshold_etas(scoring: DataFrame, thresholds: DataFrame) -> DataFrame:
     j = keyed.join(thresholds.select("group_key", "threshold_s"), "group_key", "left")
     eta = F.expr("(submittime + 1000 * threshold_s) div 1000")
     return j.select("taskid", "submittime", "group_key", "threshold_s", eta.alias("eta_s"))
+
+
+
+def threshold_coverage(scoring: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Per project, how many scoring rows have a threshold for their group key."""
+    keyed = scoring.select(
+        "project", group_key("project", "productionstep", "workinggroup").alias("group_key")
+    )
+    j = keyed.join(thresholds.select("group_key", "threshold_s"), "group_key", "left")
+    return j.groupBy("project").agg(
+        F.count("*").alias("n_rows"),
+        F.count("threshold_s").alias("with_threshold"),
+        (F.count("threshold_s") / F.count("*")).alias("coverage"),
+    )

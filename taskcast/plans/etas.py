@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taskcast.functions.names import project_of, step_of
 from taskcast.functions.numeric import completion_seconds
+from taskcast.operators.quantiles import exact_percentiles
 from taskcast.operators.latest import latest_requests
 from taskcast.plans.backlog import with_json_group_key
 
@@ -175,3 +177,39 @@ def eta_vs_threshold_eta(latest: DataFrame, requests: DataFrame, thresholds: Dat
         teta.alias("threshold_eta_s"),
         (F.col("eta_s") - teta).alias("diff_s"),
     )
+
+
+def eta_miss_by_group(etas: DataFrame, runs: DataFrame) -> DataFrame:
+    """How far published ETAs missed the actual end, per project and production step.
+
+    Tasks qualify as in :func:`prediction_outcomes`; project and step come
+    from the name of the completed run with the greatest end time. late_share
+    is the share of tasks that ended after their ETA; the absolute-miss
+    percentiles are exact.
+    """
+    ended = (
+        runs.where(F.col("status").isin("done", "finished") & F.col("endtime").isNotNull())
+        .groupBy("taskid")
+        .agg(F.max(F.struct("endtime", "taskname")).alias("_w"))
+        .select("taskid", "_w.endtime", "_w.taskname")
+    )
+    actual = (F.col("endtime") / F.lit(1000)).cast("long")
+    rows = etas.join(ended, "taskid").select(
+        project_of("taskname").alias("project"),
+        step_of("taskname").alias("productionstep"),
+        (actual - F.col("eta_s")).alias("miss_s"),
+    )
+    summary = rows.groupBy("project", "productionstep").agg(
+        F.avg((F.col("miss_s") > 0).cast("double")).alias("late_share"),
+        F.avg(F.col("miss_s").cast("double")).alias("mean_miss_s"),
+    )
+    pct = exact_percentiles(
+        rows.withColumn("abs_miss", F.abs("miss_s")),
+        ["project", "productionstep"],
+        "abs_miss",
+        [0.5, 0.9],
+        ["p50_abs_miss_s", "p90_abs_miss_s"],
+    )
+    return pct.join(summary, ["project", "productionstep"]).select(
+        "project", "productionstep", "n", "late_share", "mean_miss_s", "p50_abs_miss_s", "p90_abs_miss_s"
+    )
