@@ -23,6 +23,14 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
     )
 
 
-def latest_requests(requests: DataFrame) -> DataFrame:
-    """Current row per task request: greatest updated_time, then greatest status text."""
-    return latest_per_key(requests, "taskid", ["updated_time", "status"])
+REQUEST_COLUMNS = ("taskid", "updated_time", "status", "taskname", "submit_time", "start_time")
+
+
+def latest_requests(requests: DataFrame, with_parameters: bool = False) -> DataFrame:
+    """Current row per task request: greatest updated_time, then greatest status text.
+
+    Only the columns reports use are shuffled; the multi-kilobyte JSON text is
+    carried along only when ``with_parameters`` asks for it.
+    """
+    cols = [*REQUEST_COLUMNS, "task_parameters"] if with_parameters else list(REQUEST_COLUMNS)
+    return latest_per_key(requests.select(*cols), "taskid", ["updated_time", "status"])

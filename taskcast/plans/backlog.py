@@ -16,9 +16,9 @@ from taskcast.operators.filters import in_window, is_open, name_prefix
 from taskcast.operators.latest import latest_requests
 
 
-def current_open_requests(requests: DataFrame) -> DataFrame:
+def current_open_requests(requests: DataFrame, with_parameters: bool = False) -> DataFrame:
     """Current request rows that are open and belong to the modelled task families."""
-    cur = latest_requests(requests)
+    cur = latest_requests(requests, with_parameters)
     return cur.where(is_open() & name_prefix())
 
 
@@ -49,7 +49,9 @@ def overdue_open_tasks(
     requests: DataFrame, thresholds: DataFrame, days: int = 30, as_of: int = AS_OF_MS
 ) -> DataFrame:
     """Open tasks of the last ``days`` whose age exceeds their group's threshold."""
-    rows = current_open_requests(requests).where(in_window("submit_time", Window(days, 0, as_of)))
+    rows = current_open_requests(requests, with_parameters=True).where(
+        in_window("submit_time", Window(days, 0, as_of))
+    )
     keyed = with_json_group_key(rows).select(
         "taskid",
         "group_key",
