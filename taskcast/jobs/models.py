@@ -28,6 +28,7 @@ from taskcast.config import (
 from taskcast.functions.numeric import completion_seconds
 from taskcast.plans import datasets, features, model
 from taskcast.sources.storage import (
+    ensure_checkpoint_dir,
     fingerprint,
     is_done,
     mark_done,
@@ -65,6 +66,7 @@ def _training_rows(spark: SparkSession, data_dir: str, home: str) -> DataFrame:
 def train_model(spark: SparkSession, data_dir: str, kind: str = "forest", home: str | None = None) -> str:
     """Fit and save a model; the previous one is replaced only after the fit succeeds."""
     home = home or model_home(spark, data_dir, kind)
+    ensure_checkpoint_dir(spark)
     training = _training_rows(spark, data_dir, home)
     fitted, domains = model.fit_duration_model(training, PARAMS[kind])
     fitted.write().overwrite().save(f"{home}/model")

@@ -31,8 +31,11 @@ from pyspark.sql import functions as F
 
 from taskcast.sources.storage import cut_lineage
 
-# Upper bound on distinct values a single task may hold for one group.
-DEFAULT_MAX_GROUP_DISTINCT = 1_000_000
+# Upper bound on distinct values a single task may hold for one group. The
+# in-memory path keeps up to 128 group buffers per task before Spark's
+# object aggregation falls back to sorting, so this bounds a task's buffers
+# to a few hundred MB.
+DEFAULT_MAX_GROUP_DISTINCT = 200_000
 # Width of one radix histogram (value ranges per target rank and pass).
 DEFAULT_BUCKETS = 65_536
 # Target tables up to this many rows are broadcast; beyond, they are shuffled

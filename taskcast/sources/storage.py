@@ -71,11 +71,16 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
     return f"{work_root(spark)}/taskcast/{kind}/{uuid.uuid4().hex}"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point Spark's reliable checkpoints (RDD and iterative ML) below the work folder."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(work_root(spark) + "/taskcast/checkpoints")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and drop its lineage."""
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(work_root(df.sparkSession) + "/taskcast/checkpoints")
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -80,3 +80,13 @@ def test_completion_seconds_and_whole_seconds(spark):
         whole_seconds(F.col("y")).alias("b"),
     ).first()
     assert (r.eta, r.a, r.b) == (1706749200, 38, -1)
+
+
+def test_recommended_settings_scale_with_input():
+    from taskcast.settings import recommended_settings
+
+    small = recommended_settings(10 * 1024**2, cores=8)
+    big = recommended_settings(100 * 1024**4, cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
