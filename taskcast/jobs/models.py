@@ -1,10 +1,11 @@
 """Model jobs: train, save, reload, evaluate and score the duration models.
 
 A model lives in ``<work>/taskcast/models/<kind>-<digest>`` where the digest
-names the data folder, clock and settings; ``model/`` holds the pipeline
-(with its domains inside the indexer), ``domains/`` the domain table,
-``eval/`` evaluation rows, and a ``_COMMITTED`` marker is written only after a
-complete save. Jobs that need a model load the committed one or train it.
+names the input data version, clock and settings; ``regressor/`` holds the
+tree ensemble, ``domains/`` the category domain table from which the encoding
+stages are rebuilt, ``training/`` the rows it was fitted on, ``eval/``
+evaluation rows, and a ``_COMMITTED`` marker is written only after a complete
+save. Jobs that need a model load the committed one or train it.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ PARAMS = {"forest": ForestParams(), "boosted": BoostedParams()}
 # Models already loaded or trained in this process, by model folder.
 _LOADED: dict[str, PipelineModel] = {}
 # Bumped whenever the saved pipeline's layout changes, so older saves are not reused.
-MODEL_LAYOUT = 2
+MODEL_LAYOUT = 3
 
 
 def model_home(spark: SparkSession, data_dir: str, kind: str, as_of: int = AS_OF_MS) -> str:
@@ -69,8 +70,7 @@ def train_model(spark: SparkSession, data_dir: str, kind: str = "forest", home:
     ensure_checkpoint_dir(spark)
     training = _training_rows(spark, data_dir, home)
     fitted, domains = model.fit_duration_model(training, PARAMS[kind])
-    fitted.write().overwrite().save(f"{home}/model")
-    domains.write.mode("overwrite").parquet(f"{home}/domains")
+    model.save_model(fitted, domains, home)
     mark_done(spark, home)
     # The in-memory model is exactly what was saved; reuse it instead of re-reading.
     _LOADED[home] = fitted
@@ -83,7 +83,7 @@ def load_model(spark: SparkSession, data_dir: str, kind: str = "forest") -> tupl
     if not is_done(spark, home):
         train_model(spark, data_dir, kind, home)
     if home not in _LOADED:
-        _LOADED[home] = PipelineModel.load(f"{home}/model")
+        _LOADED[home] = model.load_saved_model(spark, home)
     return _LOADED[home], home
 
 

@@ -9,8 +9,13 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskcast.config import BoostedParams, ForestParams
@@ -78,6 +83,26 @@ def fit_duration_model(
     return pipeline.fit(ordered), domains
 
 
+def save_model(fitted: PipelineModel, domains: DataFrame, home: str) -> None:
+    """Persist the regressor and the domain table; the encoding is rebuilt from the domains.
+
+    Saving only these two keeps a save to a handful of writes instead of one
+    metadata job per pipeline stage, and the domain table is the single source
+    of the category indices used at scoring time.
+    """
+    fitted.stages[-1].write().overwrite().save(f"{home}/regressor")
+    domains.write.mode("overwrite").parquet(f"{home}/domains")
+
+
+def load_saved_model(spark: SparkSession, home: str) -> PipelineModel:
+    """Rebuild the pipeline from a saved regressor and its domain table."""
+    meta = spark.read.text(f"{home}/regressor/metadata").first()[0]
+    cls = GBTRegressionModel if "GBTRegressionModel" in meta else RandomForestRegressionModel
+    regressor_model = cls.load(f"{home}/regressor")
+    labels = domain_labels(spark.read.parquet(f"{home}/domains"))
+    return PipelineModel(stages=[*encoding_stages(labels), regressor_model])
+
+
 def score(model: PipelineModel, rows: DataFrame, keep=("taskid",)) -> DataFrame:
     """keep columns, label and prediction (ms) for every input row."""
     return model.transform(rows).select(*keep, "label", "prediction")

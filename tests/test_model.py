@@ -5,12 +5,11 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from taskcast.config import FEATURES, ForestParams
 from taskcast.jobs import models
-from taskcast.plans.model import TooFewRowsError, fit_duration_model, score
+from taskcast.plans.model import TooFewRowsError, fit_duration_model, load_saved_model, score
 
 
 def _rmse_and_sd(df):
@@ -35,7 +34,7 @@ def test_forest_fit_laws(spark, sf001):
 
 def test_reload_gives_same_predictions_and_unseen_values_score(spark, sf001):
     fitted, home = models.load_model(spark, sf001)
-    again = PipelineModel.load(f"{home}/model")
+    again = load_saved_model(spark, home)
     test = models._test_rows(spark, sf001)
     a = sorted(tuple(r) for r in score(fitted, test).collect())
     b = sorted(tuple(r) for r in score(again, test).collect())
