@@ -100,3 +100,16 @@ def test_messages_buckets_and_empty_input(spark):
     empty = etas.where("false")
     assert eta_messages(empty, "u").count() == 0
     assert threshold_message(spark.createDataFrame([], "group_key string, threshold_s long"), "u").count() == 0
+
+
+def test_published_etas_equal_latest_run(spark, sf001, scratch):
+    from taskcast.jobs import etas as eta_jobs
+
+    out = eta_jobs.publish_etas(spark, sf001, owner="ops", buckets=3, target=f"{scratch}/m")
+    merged = {}
+    for r in spark.read.text(f"{scratch}/m").collect():
+        msg = json.loads(r.value)
+        assert msg["action"] == "set_ttcj" and msg["owner"] == "ops"
+        merged.update(json.loads(msg["body"])["ttcj_dict"])
+    want = {str(r.taskid): r.eta_s for r in eta_jobs.latest_eta_per_task(spark, sf001).collect()}
+    assert merged == want and out.count() <= 3

@@ -77,3 +77,17 @@ def test_too_few_rows_fails_clearly(spark):
     df = spark.createDataFrame(rows, cols).select("taskid", "duration", *FEATURES)
     with pytest.raises(TooFewRowsError):
         fit_duration_model(df, ForestParams(num_trees=2, max_bins=3))
+
+
+def test_boosted_fit_laws(spark, sf0001):
+    # Full settings (200 iterations, depth 8) on the smallest tables.
+    fit = models.train_boosted_model(spark, sf0001)
+    rows = fit.collect()
+    assert rows and all(math.isfinite(r.prediction) for r in rows)
+    rmse, sd = _rmse_and_sd(fit)
+    assert rmse < sd
+    _, home = models.load_model(spark, sf0001, "boosted")
+    again = load_saved_model(spark, home)
+    training = spark.read.parquet(f"{home}/training")
+    a = sorted(tuple(r) for r in score(again, training).collect())
+    assert a == sorted(tuple(r) for r in fit.collect())
