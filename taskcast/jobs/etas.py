@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from taskcast.operators import messages
 from taskcast.plans import etas
 from taskcast.plans import thresholds as threshold_plan
-from taskcast.sources.storage import new_run_dir, path_exists, write_mode
+from taskcast.sources.storage import committed_versions, new_run_dir, version_name, write_dataset
 from taskcast.sources.tables import TaskTables
 
 
@@ -28,8 +28,9 @@ def eta_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return etas.eta_revisions(TaskTables(spark, data_dir).prediction_lines)
 
 
-def _write_messages(df: DataFrame, target: str, force: bool) -> None:
-    df.select("message").write.mode(write_mode(df.sparkSession, target, force)).text(target)
+def _write_messages(df: DataFrame, target: str, force: bool) -> str:
+    """Write one JSON message per line as a new text version; returns its folder."""
+    return write_dataset(df.select("message"), target, force, fmt="text")
 
 
 def publish_thresholds(
@@ -40,8 +41,8 @@ def publish_thresholds(
     thresholds = threshold_plan.duration_thresholds(TaskTables(spark, data_dir).runs)
     out = messages.threshold_message(thresholds, owner)
     target = target or new_run_dir(spark, "messages")
-    _write_messages(out, target, force)
-    return spark.read.text(target).withColumnRenamed("value", "message")
+    path = _write_messages(out, target, force)
+    return spark.read.text(path).withColumnRenamed("value", "message")
 
 
 # With buckets=None, a message holds at most this many tasks.
@@ -84,46 +85,30 @@ def publish_eta_blocks(
     return out
 
 
-def _versions(spark: SparkSession, target: str) -> list[int]:
-    """Run times already merged into the table at ``target`` (committed versions)."""
-    if not path_exists(spark, target):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(target)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("run_time=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            done.append(int(name.split("=", 1)[1]))
-    return sorted(done)
-
-
 def merge_runs(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
     """Merge every scoring run not yet merged into the keyed ETA table at ``target``.
 
-    The table is kept as complete versions ``run_time=<t>``, named after the
-    newest run they include; a version counts once its commit marker exists.
-    Runs at or before the newest committed version are skipped, so applying a
-    run twice changes nothing and a stopped job resumes after the last
-    committed run. All pending runs are merged in one pass, which gives the
-    same table as merging them one by one in run order.
+    The table is kept as complete write-once versions ``r<run_time>-<id>``,
+    named after the newest run they include; a version counts once Spark's
+    commit marker exists. Runs at or before the newest committed version are
+    skipped, so applying a run twice changes nothing and a stopped job resumes
+    after the last committed run. All pending runs are merged in one pass,
+    which gives the same table as merging them one by one in run order.
     """
-    done = _versions(spark, target)
-    last = done[-1] if done else None
+    done = committed_versions(spark, target, prefix="r")
+    last, last_path = done[-1] if done else (None, None)
     per_run = etas.eta_per_run(etas.parse_prediction_lines(lines))
     pending = per_run if last is None else per_run.where(F.col("run_time") > last)
     newest = pending.agg(F.max("run_time")).first()[0]
     if newest is None:
-        if last is None:
+        if last_path is None:
             return spark.createDataFrame([], "taskid bigint, eta_s bigint, run_time bigint, n_runs int")
-        return spark.read.parquet(f"{target}/run_time={last}")
-    current = spark.read.parquet(f"{target}/run_time={last}") if last is not None else None
+        return spark.read.parquet(last_path)
+    current = spark.read.parquet(last_path) if last_path is not None else None
     merged = etas.merge_runs_into(current, pending)
-    merged.write.mode("overwrite").parquet(f"{target}/run_time={newest}")
-    return spark.read.parquet(f"{target}/run_time={newest}")
+    path = f"{target.rstrip('/')}/{version_name('r', newest)}"
+    merged.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def upsert_etas(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

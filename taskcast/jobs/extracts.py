@@ -22,8 +22,7 @@ from taskcast.sources.text import write_lines
 
 def _written(spark: SparkSession, df: DataFrame, target: str | None, kind: str, force: bool):
     target = target or new_run_dir(spark, kind)
-    write_parquet(df, target, force)
-    return spark.read.parquet(target)
+    return spark.read.parquet(write_parquet(df, target, force))
 
 
 def threshold_set(
@@ -125,8 +124,7 @@ def snapshot_extracts(
     counts = []
     for name, (col, required, cols) in SNAPSHOT_SOURCES.items():
         projected = extract(t.table(name), col, window, "completed", required).select(*cols)
-        path = f"{root}/{name}"
-        write_snapshot(projected, path)
+        path = write_snapshot(projected, f"{root}/{name}")
         back = read_snapshot(spark, path, projected.schema)
         if not (back.exceptAll(projected).isEmpty() and projected.exceptAll(back).isEmpty()):
             raise RuntimeError(f"snapshot of {name} does not read back unchanged")

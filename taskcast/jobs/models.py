@@ -1,17 +1,18 @@
 """Model jobs: train, save, reload, evaluate and score the duration models.
 
-A model lives in ``<work>/taskcast/models/<kind>-<digest>`` where the digest
-names the input data version, clock and settings; ``regressor/`` holds the
-tree ensemble, ``domains/`` the category domain table from which the encoding
-stages are rebuilt, ``training/`` the rows it was fitted on, ``eval/``
-evaluation rows, and a ``_COMMITTED`` marker is written only after a complete
-save. Jobs that need a model load the committed one or train it.
+Models of one kind trained on one input-data version with one set of
+settings live in ``<work>/taskcast/models/<kind>-<digest>``; each training run
+writes a fresh folder ``m<time>-<id>`` below it holding ``training/`` (the rows
+it was fitted on), ``regressor/`` (the tree ensemble), ``domains/`` (the
+category domain table from which the encoding stages are rebuilt) and later
+``eval/`` versions, and commits it with a ``_COMMITTED`` marker once the save
+is complete. Jobs that need a model load the newest committed run or train
+one; a retrain never touches an earlier run.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +32,11 @@ from taskcast.plans import datasets, features, model
 from taskcast.sources.storage import (
     ensure_checkpoint_dir,
     fingerprint,
-    is_done,
+    latest_version,
     mark_done,
     new_run_dir,
+    version_name,
     work_root,
-    write_mode,
     write_parquet,
 )
 from taskcast.sources.tables import TASK_TABLES, TaskTables, table_path
@@ -56,40 +57,47 @@ def model_home(spark: SparkSession, data_dir: str, kind: str, as_of: int = AS_OF
     return f"{work_root(spark)}/taskcast/models/{kind}-{digest}"
 
 
-def _training_rows(spark: SparkSession, data_dir: str, home: str) -> DataFrame:
-    """Build the training set and keep it as a dataset beside the model."""
+def _training_rows(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    """Build the training set and keep it beside the model it trains."""
     t = TaskTables(spark, data_dir)
-    path = f"{home}/training"
-    write_parquet(datasets.training_set(t.requests, t.production, t.runs, TRAINING_WINDOW), path, True)
-    return spark.read.parquet(path)
+    rows = datasets.training_set(t.requests, t.production, t.runs, TRAINING_WINDOW)
+    rows.write.mode("errorifexists").parquet(f"{run}/training")
+    return spark.read.parquet(f"{run}/training")
 
 
 def train_model(spark: SparkSession, data_dir: str, kind: str = "forest", home: str | None = None) -> str:
-    """Fit and save a model; the previous one is replaced only after the fit succeeds."""
+    """Fit and save a model in a new run folder; returns that folder.
+
+    The run becomes the current model only when its save is complete, so a
+    failed fit or save leaves the previous model in place.
+    """
     home = home or model_home(spark, data_dir, kind)
+    run = f"{home}/{version_name('m')}"
     ensure_checkpoint_dir(spark)
-    training = _training_rows(spark, data_dir, home)
+    training = _training_rows(spark, data_dir, run)
     fitted, domains = model.fit_duration_model(training, PARAMS[kind])
-    model.save_model(fitted, domains, home)
-    mark_done(spark, home)
+    model.save_model(fitted, domains, run)
+    mark_done(spark, run)
     # The in-memory model is exactly what was saved; reuse it instead of re-reading.
-    _LOADED[home] = fitted
-    return home
+    _LOADED[run] = fitted
+    return run
 
 
 def load_model(spark: SparkSession, data_dir: str, kind: str = "forest") -> tuple[PipelineModel, str]:
-    """The committed model for this data folder, training it first if there is none."""
+    """The newest committed model for this data version, training one if there is none.
+
+    Returns the pipeline and its run folder.
+    """
     home = model_home(spark, data_dir, kind)
-    if not is_done(spark, home):
-        train_model(spark, data_dir, kind, home)
-    if home not in _LOADED:
-        _LOADED[home] = model.load_saved_model(spark, home)
-    return _LOADED[home], home
+    run = latest_version(spark, home, prefix="m") or train_model(spark, data_dir, kind, home)
+    if run not in _LOADED:
+        _LOADED[run] = model.load_saved_model(spark, run)
+    return _LOADED[run], run
 
 
 def _fit_on_training(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    home = train_model(spark, data_dir, kind)
-    return model.score(_LOADED[home], spark.read.parquet(f"{home}/training"))
+    run = train_model(spark, data_dir, kind)
+    return model.score(_LOADED[run], spark.read.parquet(f"{run}/training"))
 
 
 def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,21 +125,16 @@ def evaluate_model(spark: SparkSession, data_dir: str, kind: str = "forest") ->
 
     The evaluation rows are written under the model's ``eval`` folder.
     """
-    fitted, home = load_model(spark, data_dir, kind)
+    fitted, run = load_model(spark, data_dir, kind)
     rows = model.with_errors(model.score(fitted, _test_rows(spark, data_dir)))
-    target = f"{home}/eval/{uuid.uuid4().hex}"
-    write_parquet(rows, target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(write_parquet(rows, f"{run}/eval", force=True))
 
 
 def train_with_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a fresh forest, then evaluate it on the test set at once."""
-    home = new_run_dir(spark, "models")
-    train_model(spark, data_dir, "forest", home)
-    fitted = _LOADED[home]
-    rows = model.with_errors(model.score(fitted, _test_rows(spark, data_dir)))
-    write_parquet(rows, f"{home}/eval")
-    return spark.read.parquet(f"{home}/eval")
+    run = train_model(spark, data_dir, "forest", new_run_dir(spark, "models"))
+    rows = model.with_errors(model.score(_LOADED[run], _test_rows(spark, data_dir)))
+    return spark.read.parquet(write_parquet(rows, f"{run}/eval"))
 
 
 def generate_predictions(
@@ -161,11 +164,9 @@ def completion_times(fitted: PipelineModel, scoring: DataFrame) -> DataFrame:
 def _predict(spark: SparkSession, data_dir: str, window: Window, target: str | None, force: bool):
     fitted, _ = load_model(spark, data_dir)
     run = new_run_dir(spark, "predictions")
-    write_parquet(_scoring_rows(spark, data_dir, window), f"{run}/input")
-    etas = completion_times(fitted, spark.read.parquet(f"{run}/input"))
-    target = target or f"{run}/etas"
-    etas.write.mode(write_mode(spark, target, force)).parquet(target)
-    return spark.read.parquet(target)
+    used = write_parquet(_scoring_rows(spark, data_dir, window), f"{run}/input")
+    etas = completion_times(fitted, spark.read.parquet(used))
+    return spark.read.parquet(write_parquet(etas, target or f"{run}/etas", force))
 
 
 def predict_completion(
@@ -196,8 +197,7 @@ def _domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_domains(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Learn the 12 categorical domains from the training set and save them as a table."""
     target = target or new_run_dir(spark, "domains")
-    write_parquet(_domains(spark, data_dir), target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(write_parquet(_domains(spark, data_dir), target))
 
 
 def category_arity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,20 +231,23 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_domain_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Domains as 'feature,v0,v1,...' lines in index order, written as one text file."""
+def _export_lines(spark: SparkSession, data_dir: str, target: str | None) -> tuple[DataFrame, str]:
     lines = features.domain_lines(_domains(spark, data_dir))
     target = target or new_run_dir(spark, "domain_lines")
     # One small file: one line per categorical feature.
-    write_lines(lines.orderBy("feature").select(F.col("line").alias("value")).coalesce(1), target)
-    return lines
+    path = write_lines(lines.orderBy("feature").select(F.col("line").alias("value")).coalesce(1), target)
+    return lines, path
+
+
+def export_domain_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Domains as 'feature,v0,v1,...' lines in index order, written as one text file."""
+    return _export_lines(spark, data_dir, target)[0]
 
 
 def reload_domain_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported domain lines read back the way the line reader splits them."""
-    target = new_run_dir(spark, "domain_lines")
-    export_domain_lines(spark, data_dir, target)
-    return features.parse_domain_lines(spark.read.text(target))
+    _, path = _export_lines(spark, data_dir, None)
+    return features.parse_domain_lines(spark.read.text(path))
 
 
 def forest_vs_boosted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,8 +39,7 @@ def malformed_parameters(
     """Quarantine requests whose parameters are missing or not a JSON object."""
     out = quality.malformed_parameters(TaskTables(spark, data_dir).requests)
     target = target or new_run_dir(spark, "quarantine")
-    write_parquet(out, target, force)
-    return spark.read.parquet(target)
+    return spark.read.parquet(write_parquet(out, target, force))
 
 
 def duplicate_task_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,7 @@ def duration_thresholds(
     runs = read_table(spark, data_dir, "task_runs")
     out = plan.duration_thresholds(runs, window)
     target = target or new_run_dir(spark, "thresholds")
-    write_parquet(out, target, force)
-    return spark.read.parquet(target)
+    return spark.read.parquet(write_parquet(out, target, force))
 
 
 def duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,8 +90,8 @@ def save_model(fitted: PipelineModel, domains: DataFrame, home: str) -> None:
     metadata job per pipeline stage, and the domain table is the single source
     of the category indices used at scoring time.
     """
-    fitted.stages[-1].write().overwrite().save(f"{home}/regressor")
-    domains.write.mode("overwrite").parquet(f"{home}/domains")
+    fitted.stages[-1].write().save(f"{home}/regressor")
+    domains.write.mode("errorifexists").parquet(f"{home}/domains")
 
 
 def load_saved_model(spark: SparkSession, home: str) -> PipelineModel:

@@ -1,14 +1,14 @@
-"""Dataset writers with explicit replace semantics, and the job work folder.
+"""Write-once dataset versions, commit markers and the job work folder.
 
-A target that already exists is refused unless ``force`` is given; with
-``force`` the new data is fully computed by Spark before the old folder is
-replaced (Spark's overwrite commit), so a failed job never leaves a half
-written dataset behind an old name.
+Every dataset, table, message folder and model is a folder of versions; a
+version is published only when its commit marker exists, so a failed job or a
+lost executor never exposes half-written data, and no job ever deletes data.
 """
 
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,18 +31,75 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_mode(spark: SparkSession, path: str, force: bool) -> str:
-    """Return the save mode for ``path``, refusing an existing target unless forced."""
-    if force:
-        return "overwrite"
-    if path_exists(spark, path):
-        raise TargetExistsError(f"{path} exists; pass force=True to replace it")
-    return "errorifexists"
+def version_name(prefix: str = "v", order: int | None = None) -> str:
+    """A new, unique, name-sortable version folder name (time or ``order`` first)."""
+    key = order if order is not None else int(time.time() * 1000)
+    return f"{prefix}{key:013d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_parquet(df: DataFrame, path: str, force: bool = False) -> None:
-    """Write a prepared dataset as Parquet."""
-    df.write.mode(write_mode(df.sparkSession, path, force)).parquet(path)
+def committed_versions(spark: SparkSession, target: str, prefix: str = "v") -> list[tuple[int, str]]:
+    """(order, path) of committed versions below ``target``, ascending.
+
+    A version is a folder ``<prefix><order>-<id>`` holding a commit marker:
+    Spark's ``_SUCCESS`` for data written by a job, or ``_COMMITTED``.
+    """
+    fs, hpath = _hadoop_path(spark, target)
+    if not fs.exists(hpath):
+        return []
+    jvm = spark.sparkContext._jvm
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        head, _, _ = name.partition("-")
+        if not (status.isDirectory() and head.startswith(prefix) and head[len(prefix):].isdigit()):
+            continue
+        p = status.getPath()
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")) or fs.exists(
+            jvm.org.apache.hadoop.fs.Path(p, "_COMMITTED")
+        ):
+            found.append((int(head[len(prefix):]), p.toString()))
+    return sorted(found)
+
+
+def latest_version(spark: SparkSession, target: str, prefix: str = "v") -> str | None:
+    """Path of the newest committed version below ``target``, or None."""
+    done = committed_versions(spark, target, prefix)
+    return done[-1][1] if done else None
+
+
+def write_dataset(
+    df: DataFrame, target: str, force: bool = False, fmt: str = "parquet", **options
+) -> str:
+    """Write ``df`` as a new version of the dataset ``target`` and return its path.
+
+    Datasets are write-once folders: a target that already holds a committed
+    version is refused unless ``force`` is given, and with ``force`` the new
+    data becomes the newest version while earlier versions stay untouched, so
+    nothing a caller points at is ever deleted. Readers take the newest
+    committed version (:func:`read_dataset`); a failed write never commits.
+    """
+    spark = df.sparkSession
+    if not force and latest_version(spark, target) is not None:
+        raise TargetExistsError(f"{target} exists; pass force=True to publish a new version")
+    path = f"{target.rstrip('/')}/{version_name()}"
+    df.write.mode("errorifexists").format(fmt).options(**options).save(path)
+    return path
+
+
+def read_dataset(spark: SparkSession, target: str, fmt: str = "parquet", schema=None) -> DataFrame:
+    """Read the newest committed version of the dataset ``target``."""
+    path = latest_version(spark, target)
+    if path is None:
+        raise FileNotFoundError(f"no committed version below {target}")
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
+
+
+def write_parquet(df: DataFrame, target: str, force: bool = False) -> str:
+    """Write a prepared dataset as a new Parquet version of ``target``."""
+    return write_dataset(df, target, force)
 
 
 def work_root(spark: SparkSession) -> str:
@@ -90,11 +147,6 @@ def mark_done(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
-def is_done(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` carries a commit marker written by :func:`mark_done`."""
-    return path_exists(spark, path.rstrip("/") + "/_COMMITTED")
-
-
 def fingerprint(spark: SparkSession, paths) -> str:
     """Names, sizes and modification times of the files below ``paths``.
 

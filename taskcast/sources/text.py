@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taskcast.sources.storage import write_mode
+from taskcast.sources.storage import read_dataset, write_dataset
 
 
-def write_lines(lines: DataFrame, path: str, force: bool = False) -> None:
-    """Write a single string column as text lines, keeping the frame's row order."""
-    lines.write.mode(write_mode(lines.sparkSession, path, force)).text(path)
+def write_lines(lines: DataFrame, target: str, force: bool = False) -> str:
+    """Write a single string column as a new version of text lines at ``target``.
 
+    The frame's row order is kept (a sorted frame gives sorted part files).
+    Returns the folder of the written version.
+    """
+    return write_dataset(lines, target, force, fmt="text")
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text lines back as a ``value`` column."""
-    return spark.read.text(path)
+
+def read_lines(spark: SparkSession, target: str) -> DataFrame:
+    """Read the newest version of text lines at ``target`` as a ``value`` column."""
+    return read_dataset(spark, target, fmt="text")

@@ -89,8 +89,7 @@ def threshold_stream(
         if prev is not None:
             counts = prev.unionByName(counts)
         counts = counts.groupBy("group_key", "duration").agg(F.sum("n").alias("n"))
-        write_version(counts, f"{table}/counts", batch_id)
-        stored = spark.read.parquet(f"{table}/counts/batch_id={batch_id}")
+        stored = spark.read.parquet(write_version(counts, f"{table}/counts", batch_id))
         out = thresholds_from_keyed(stored, weight="n")
         write_version(out, f"{table}/thresholds", batch_id)
 
@@ -117,8 +116,7 @@ def eta_upsert_stream(
         state = per_run.groupBy("run_time", "taskid").agg(
             F.max(F.struct("submittime", "eta_s")).alias("_w")
         ).select("run_time", "taskid", "_w.submittime", "_w.eta_s")
-        write_version(state, f"{table}/state", batch_id)
-        state = spark.read.parquet(f"{table}/state/batch_id={batch_id}")
+        state = spark.read.parquet(write_version(state, f"{table}/state", batch_id))
         current = state.groupBy("taskid").agg(
             F.max(F.struct("run_time", "eta_s")).alias("_w"), F.count("*").cast("int").alias("n_runs")
         ).select("taskid", "_w.eta_s", "_w.run_time", "n_runs")

@@ -1,49 +1,36 @@
 """A keyed table kept as complete versions, one per streaming micro-batch.
 
-``foreachBatch`` sinks write version ``batch_id=<n>`` from the newest
-committed version below ``n`` plus the batch's rows. A version counts only
-once Spark's ``_SUCCESS`` commit marker exists, and a replayed batch id
-rewrites its own version from the same predecessor, so a restart from the
-stream checkpoint neither loses nor doubles anything. Each version is read
-from storage, which also cuts the lineage between batches.
+``foreachBatch`` sinks write version ``b<batch_id>-<id>`` from the newest
+committed version of an earlier batch plus the batch's rows. A version counts
+only once Spark's ``_SUCCESS`` commit marker exists; a replayed batch writes a
+fresh attempt from the same predecessor, which holds the same rows, so a
+restart from the stream checkpoint neither loses nor doubles anything and no
+earlier attempt is ever deleted. Each version is read back from storage,
+which also cuts the lineage between batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taskcast.sources.storage import path_exists
+from taskcast.sources.storage import committed_versions, version_name
 
-
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids with a committed version under ``root``, ascending."""
-    if not path_exists(spark, root):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+PREFIX = "b"
 
 
 def previous_version(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """The newest committed version strictly before ``batch_id``, or None."""
-    earlier = [v for v in committed_versions(spark, root) if v < batch_id]
-    if not earlier:
-        return None
-    return spark.read.parquet(f"{root}/batch_id={earlier[-1]}")
+    """The newest committed version of a batch before ``batch_id``, or None."""
+    earlier = [path for order, path in committed_versions(spark, root, PREFIX) if order < batch_id]
+    return spark.read.parquet(earlier[-1]) if earlier else None
 
 
 def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
-    done = committed_versions(spark, root)
-    return spark.read.parquet(f"{root}/batch_id={done[-1]}") if done else None
+    done = committed_versions(spark, root, PREFIX)
+    return spark.read.parquet(done[-1][1]) if done else None
 
 
-def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+def write_version(df: DataFrame, root: str, batch_id: int) -> str:
+    """Write the complete table after ``batch_id``; returns the version folder."""
+    path = f"{root.rstrip('/')}/{version_name(PREFIX, batch_id)}"
+    df.write.mode("errorifexists").parquet(path)
+    return path

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from taskcast.jobs.etas import merge_runs
+from taskcast.sources.storage import read_dataset
 from taskcast.operators.messages import eta_block_messages, eta_messages, threshold_message
 from taskcast.plans.etas import current_etas, latest_eta_per_task, parse_prediction_lines
 
@@ -107,7 +108,7 @@ def test_published_etas_equal_latest_run(spark, sf001, scratch):
 
     out = eta_jobs.publish_etas(spark, sf001, owner="ops", buckets=3, target=f"{scratch}/m")
     merged = {}
-    for r in spark.read.text(f"{scratch}/m").collect():
+    for r in read_dataset(spark, f"{scratch}/m", fmt="text").collect():
         msg = json.loads(r.value)
         assert msg["action"] == "set_ttcj" and msg["owner"] == "ops"
         merged.update(json.loads(msg["body"])["ttcj_dict"])

@@ -9,7 +9,7 @@ import pytest
 from taskcast.jobs import extracts, models
 from taskcast.plans.etas import parse_prediction_lines
 from taskcast.sources.snapshots import read_snapshot, write_snapshot
-from taskcast.sources.storage import TargetExistsError, write_parquet
+from taskcast.sources.storage import TargetExistsError, latest_version, read_dataset, write_parquet
 
 
 def test_existing_target_needs_force(spark, scratch):
@@ -17,8 +17,11 @@ def test_existing_target_needs_force(spark, scratch):
     write_parquet(df, f"{scratch}/t")
     with pytest.raises(TargetExistsError):
         write_parquet(spark.range(5), f"{scratch}/t")
+    first = latest_version(spark, f"{scratch}/t")
     write_parquet(spark.range(5), f"{scratch}/t", force=True)
-    assert spark.read.parquet(f"{scratch}/t").count() == 5
+    assert read_dataset(spark, f"{scratch}/t").count() == 5
+    # Publishing a new version leaves the earlier one in place.
+    assert spark.read.parquet(first).count() == 3
 
 
 def test_dataset_job_writes_and_refuses(spark, sf0001, scratch):
@@ -31,7 +34,7 @@ def test_dataset_job_writes_and_refuses(spark, sf0001, scratch):
 def test_backtest_text_is_sorted_as_text(spark, sf001, scratch):
     rows = extracts.backtest_export(spark, sf001, output=f"{scratch}/bt")
     lines = []
-    for part in sorted(glob.glob(f"{scratch}/bt_plain/part-*")):
+    for part in sorted(glob.glob(f"{latest_version(spark, f'{scratch}/bt_plain')}/part-*".replace("file:", ""))):
         with open(part, encoding="utf-8") as fh:
             lines += fh.read().splitlines()
     assert len(lines) == rows.count() > 0
@@ -45,8 +48,8 @@ def test_avro_snapshot_round_trip(spark, scratch):
     df = spark.createDataFrame(
         [(1, '{"a": 1}'), (2**40, None), (3, '{"u": "bürger"}')], "taskid long, task_parameters string"
     )
-    write_snapshot(df, f"{scratch}/snap")
-    back = read_snapshot(spark, f"{scratch}/snap", df.schema)
+    path = write_snapshot(df, f"{scratch}/snap")
+    back = read_snapshot(spark, path, df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
     assert dict(back.dtypes) == {"taskid": "bigint", "task_parameters": "string"}
 
@@ -55,7 +58,7 @@ def test_prediction_lines_round_trip(spark, sf001, scratch):
     scored = models.generate_predictions(spark, sf001, output=f"{scratch}/pred")
     with pytest.raises(TargetExistsError):
         models.generate_predictions(spark, sf001, output=f"{scratch}/pred")
-    text = spark.read.text(f"{scratch}/pred").selectExpr("0L AS line_id", "0L AS run_time", "value AS line")
+    text = read_dataset(spark, f"{scratch}/pred", fmt="text").selectExpr("0L AS line_id", "0L AS run_time", "value AS line")
     back = parse_prediction_lines(text).select("taskid", "submittime", "prediction")
     want = scored.selectExpr("taskid", "CAST(submittime AS DOUBLE) AS submittime", "prediction")
     assert sorted(back.collect()) == sorted(want.collect())
