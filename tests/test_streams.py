@@ -15,46 +15,39 @@ from taskcast.sources.tables import TaskTables
 from tests.oracle import multiset
 
 
-def _split(src_dir: str, dst_dir: str, table: str, parts: int, order=None) -> list[str]:
-    """Write ``table`` as ``parts`` files in stored row order (or a given part order)."""
-    data = pq.read_table(f"{src_dir}/{table}.parquet")
-    folder = f"{dst_dir}/{table}.parquet"
-    os.makedirs(folder, exist_ok=True)
-    step = -(-data.num_rows // parts)
-    chunks = [data.slice(i * step, step) for i in range(parts)]
-    paths = []
-    for i in order or range(parts):
-        path = f"{folder}/part-{len(paths):03d}.parquet"
-        pq.write_table(chunks[i], path)
-        # Distinct modification times keep the arrival order unambiguous.
-        os.utime(path, (time.time() + len(paths), time.time() + len(paths)))
-        paths.append(path)
-    return paths
-
-
-def _stage(src_dir, dst_dir, table, parts, first, order=None):
-    """Split into parts, hiding all but the first ``first`` parts for now."""
-    paths = _split(src_dir, dst_dir, table, parts, order)
-    hidden = f"{dst_dir}/hidden"
-    os.makedirs(hidden, exist_ok=True)
-    for p in paths[first:]:
-        shutil.move(p, f"{hidden}/{os.path.basename(p)}")
-    return paths[first:], hidden
-
-
-def _release(paths, hidden, table, dst_dir):
-    for p in paths:
-        shutil.move(f"{hidden}/{os.path.basename(p)}", p)
+class Feed:
+    """Writes a table as numbered part files, a few at a time, like arriving input."""
+
+    def __init__(self, src_dir: str, dst_dir: str, table: str, parts: int, order=None):
+        data = pq.read_table(f"{src_dir}/{table}.parquet")
+        step = -(-data.num_rows // parts)
+        chunks = [data.slice(i * step, step) for i in range(parts)]
+        self.chunks = [chunks[i] for i in (order or range(parts))]
+        self.folder = f"{dst_dir}/{table}.parquet"
+        os.makedirs(self.folder, exist_ok=True)
+        self.written = 0
+
+    def add(self, n: int | None = None) -> None:
+        """Write the next ``n`` parts (all remaining when None)."""
+        stop = len(self.chunks) if n is None else min(len(self.chunks), self.written + n)
+        for i in range(self.written, stop):
+            path = f"{self.folder}/part-{i:03d}.parquet"
+            pq.write_table(self.chunks[i], path)
+            # Increasing modification times keep the arrival order unambiguous.
+            stamp = time.time() + i
+            os.utime(path, (stamp, stamp))
+        self.written = stop
 
 
 def test_stream_backtest_resumes_and_equals_batch(spark, sf001, scratch):
     data = f"{scratch}/data"
     os.makedirs(data)
     shutil.copy(f"{sf001}/task_production.parquet", f"{data}/task_production.parquet")
-    later, hidden = _stage(sf001, data, "task_runs", 5, 2)
+    feed = Feed(sf001, data, "task_runs", 5)
+    feed.add(2)
     target = f"{scratch}/out"
     streams.stream_backtest(spark, data, target, max_files=1)
-    _release(later, hidden, "task_runs", data)
+    feed.add()
     out = streams.stream_backtest(spark, data, target, max_files=1)
     t = TaskTables(spark, sf001)
     want = datasets.backtest_rows(t.production, t.runs)
@@ -63,10 +56,11 @@ def test_stream_backtest_resumes_and_equals_batch(spark, sf001, scratch):
 
 def test_stream_thresholds_resume_equals_batch(spark, sf001, scratch):
     data = f"{scratch}/data"
-    later, hidden = _stage(sf001, data, "task_runs", 4, 1)
+    feed = Feed(sf001, data, "task_runs", 4)
+    feed.add(1)
     target = f"{scratch}/out"
     streams.stream_thresholds(spark, data, target, max_files=1)
-    _release(later, hidden, "task_runs", data)
+    feed.add()
     out = streams.stream_thresholds(spark, data, target, max_files=2)
     want = duration_thresholds(TaskTables(spark, sf001).runs)
     assert multiset(out.collect()) == multiset(want.select(*out.columns).collect())
@@ -75,10 +69,11 @@ def test_stream_thresholds_resume_equals_batch(spark, sf001, scratch):
 def test_stream_eta_upsert_any_arrival_order(spark, sf001, scratch):
     data = f"{scratch}/data"
     # Newer lines first: parts arrive in reverse stored order.
-    later, hidden = _stage(sf001, data, "prediction_lines", 4, 2, order=[3, 2, 1, 0])
+    feed = Feed(sf001, data, "prediction_lines", 4, order=[3, 2, 1, 0])
+    feed.add(2)
     target = f"{scratch}/out"
     streams.stream_eta_upsert(spark, data, target, max_files=1)
-    _release(later, hidden, "prediction_lines", data)
+    feed.add()
     out = streams.stream_eta_upsert(spark, data, target, max_files=1)
     want = etas.current_etas(TaskTables(spark, sf001).prediction_lines)
     assert multiset(out.collect()) == multiset(want.select(*out.columns).collect())
@@ -94,7 +89,8 @@ def test_score_incremental_equals_batch(spark, sf001, scratch):
     os.makedirs(data)
     for t in ("task_production", "task_runs"):
         shutil.copy(f"{sf001}/{t}.parquet", f"{data}/{t}.parquet")
-    later, hidden = _stage(sf001, data, "task_requests", 3, 1)
+    feed = Feed(sf001, data, "task_requests", 3)
+    feed.add(1)
     # Score with the model trained on the complete data folder.
     fitted, _ = load_model(spark, sf001)
     from taskcast.streaming import pipelines
@@ -109,9 +105,7 @@ def test_score_incremental_equals_batch(spark, sf001, scratch):
             f"{target}/table", f"{target}/checkpoint",
         )
         q.awaitTermination()
-        if later:
-            _release(later, hidden, "task_requests", data)
-            later = []
+        feed.add()
     out = latest_version(spark, f"{target}/table")
     t = TaskTables(spark, sf001)
     scored = fitted.transform(datasets.scoring_set(t.requests, t.production)).select(
