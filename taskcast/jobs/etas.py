@@ -28,8 +28,13 @@ def eta_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return etas.eta_revisions(TaskTables(spark, data_dir).prediction_lines)
 
 
-def _write_messages(df: DataFrame, target: str, force: bool) -> str:
-    """Write one JSON message per line as a new text version; returns its folder."""
+def _write_messages(df: DataFrame, target: str, force: bool) -> str | None:
+    """Write one JSON message per line as a new text version; returns its folder.
+
+    An empty result publishes nothing: no version is written and None is returned.
+    """
+    if df.isEmpty():
+        return None
     return write_dataset(df.select("message"), target, force, fmt="text")
 
 
@@ -42,6 +47,8 @@ def publish_thresholds(
     out = messages.threshold_message(thresholds, owner)
     target = target or new_run_dir(spark, "messages")
     path = _write_messages(out, target, force)
+    if path is None:
+        return out
     return spark.read.text(path).withColumnRenamed("value", "message")
 
 
