@@ -46,7 +46,7 @@ PARAMS = {"forest": ForestParams(), "boosted": BoostedParams()}
 # Models already loaded or trained in this process, by model folder.
 _LOADED: dict[str, PipelineModel] = {}
 # Bumped whenever the saved pipeline's layout changes, so older saves are not reused.
-MODEL_LAYOUT = 3
+MODEL_LAYOUT = 4
 
 
 def model_home(spark: SparkSession, data_dir: str, kind: str, as_of: int = AS_OF_MS) -> str:

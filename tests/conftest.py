@@ -20,6 +20,14 @@ def data_root() -> Path:
     return Path(root)
 
 
+def odd_dir() -> str:
+    """The small tables with nulls, repeated rows and repeated keys, beside the scale folders."""
+    for candidate in (data_root() / "odd", data_root().parent / "odd"):
+        if candidate.exists():
+            return str(candidate)
+    pytest.skip("no odd-rows tables next to the test data")
+
+
 @pytest.fixture(scope="session")
 def spark():
     builder = (

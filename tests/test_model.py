@@ -91,3 +91,61 @@ def test_boosted_fit_laws(spark, sf0001):
     training = spark.read.parquet(f"{home}/training")
     a = sorted(tuple(r) for r in score(again, training).collect())
     assert a == sorted(tuple(r) for r in fit.collect())
+
+
+def test_model_error_reports_match_brute_force(spark, sf0001):
+    ev = models.evaluate_model(spark, sf0001).collect()
+    n = len(ev)
+    labels = [r.label for r in ev]
+    errs = [r.label - r.prediction for r in ev]
+    (s,) = models.model_error_summary(spark, sf0001).collect()
+    mean = sum(labels) / n
+    assert s.n == n and s.label_mean == pytest.approx(mean)
+    assert s.label_stddev == pytest.approx(math.sqrt(sum((x - mean) ** 2 for x in labels) / n))
+    assert s.rmse == pytest.approx(math.sqrt(sum(e * e for e in errs) / n))
+    assert s.mae == pytest.approx(sum(abs(e) for e in errs) / n)
+    assert s.beats_baseline == (s.rmse < s.baseline_rmse)
+
+    test = models._test_rows(spark, sf0001).select("project", "productionstep", "duration").collect()
+    groups = {}
+    for r in test:
+        groups.setdefault((r.project, r.productionstep), []).append(float(r.duration or 0))
+    by_group = {(r.project, r.productionstep): r for r in models.model_error_by_group(spark, sf0001).collect()}
+    assert set(by_group) == set(groups)
+    for key, vals in groups.items():
+        assert by_group[key].n == len(vals)
+        assert by_group[key].label_mean == pytest.approx(sum(vals) / len(vals))
+
+
+def test_forest_vs_boosted_summaries(spark, sf0001):
+    rows = {r.model: r for r in models.forest_vs_boosted(spark, sf0001).collect()}
+    test = models._test_rows(spark, sf0001)
+    n = test.count()
+    sd = test.select(F.stddev_pop(F.coalesce(F.col("duration").cast("double"), F.lit(0.0)))).first()[0]
+    assert set(rows) == {"forest", "boosted"}
+    for r in rows.values():
+        assert r.n == n and r.rmse < sd and r.mae <= r.rmse + 1e-6
+    ev = models.evaluate_model(spark, sf0001).collect()
+    assert rows["forest"].bias == pytest.approx(sum(x.label - x.prediction for x in ev) / len(ev))
+
+
+def test_backlog_and_evaluation_jobs(spark, sf001):
+    etas = models.predict_open_backlog(spark, sf001)
+    want = models._scoring_rows(spark, sf001, models.Window(30)).select("taskid").distinct()
+    assert etas.count() == want.count() == etas.join(want, "taskid").count()
+    ev = models.train_with_evaluation(spark, sf001)
+    assert ev.count() == models._test_rows(spark, sf001).count()
+    rmse, sd = _rmse_and_sd(ev)
+    assert rmse < sd
+
+
+def test_forest_laws_on_odd_rows(spark):
+    from tests.conftest import odd_dir
+
+    odd = odd_dir()
+    fit = models.train_forest_model(spark, odd)
+    assert all(math.isfinite(r.prediction) for r in fit.collect())
+    rmse, sd = _rmse_and_sd(fit)
+    assert rmse < sd
+    etas = models.predict_completion(spark, odd)
+    assert etas.count() == etas.select("taskid").distinct().count()

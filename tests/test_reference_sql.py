@@ -53,11 +53,7 @@ def test_job_matches_reference_sql(spark, sf001, name):
     ],
 )
 def test_job_matches_reference_sql_on_odd_rows(spark, name):
-    from tests.conftest import data_root
-
-    odd = data_root().parent / "odd"
-    if not odd.exists():
-        odd = data_root() / "odd"
-    if not odd.exists():
-        pytest.skip("no odd-rows tables next to the test data")
-    assert_matches(JOBS[name](spark, str(odd)), SQL[name], str(odd))
+    from tests.conftest import odd_dir
+
+    odd = odd_dir()
+    assert_matches(JOBS[name](spark, odd), SQL[name], odd)
