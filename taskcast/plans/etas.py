@@ -210,6 +210,12 @@ def eta_miss_by_group(etas: DataFrame, runs: DataFrame) -> DataFrame:
         [0.5, 0.9],
         ["p50_abs_miss_s", "p90_abs_miss_s"],
     )
-    return pct.join(summary, ["project", "productionstep"]).select(
-        "project", "productionstep", "n", "late_share", "mean_miss_s", "p50_abs_miss_s", "p90_abs_miss_s"
+    # Null project or step is a group of its own, so the two per-group results
+    # are matched null-safely.
+    p, m = pct.alias("p"), summary.alias("m")
+    same = (F.col("p.project").eqNullSafe(F.col("m.project"))) & (
+        F.col("p.productionstep").eqNullSafe(F.col("m.productionstep"))
+    )
+    return p.join(m, same).select(
+        "p.project", "p.productionstep", "n", "late_share", "mean_miss_s", "p50_abs_miss_s", "p90_abs_miss_s"
     )
