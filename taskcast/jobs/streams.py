@@ -1,4 +1,4 @@
-"""Streaming jobs: run a pipeline over everything available, then return its table.
+"""Streaming jobs: run a streaming query over everything available, then return its table.
 
 Checkpoints and tables live below the shared work folder; passing the same
 ``target`` again resumes from the checkpoint instead of starting over.
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from taskcast.jobs.models import load_model
 from taskcast.sources.storage import new_run_dir
 from taskcast.sources.tables import TaskTables
-from taskcast.streaming import pipelines
+from taskcast.streaming import streams as stream_plans
 from taskcast.streaming.sources import stream_table
 from taskcast.streaming.versioned import latest_version
 
@@ -29,7 +29,7 @@ def stream_backtest(
     target = target or new_run_dir(spark, "stream_backtest")
     runs = stream_table(spark, data_dir, "task_runs", max_files)
     production = TaskTables(spark, data_dir).production
-    _run(pipelines.backtest_stream(runs, production, f"{target}/table", f"{target}/checkpoint"))
+    _run(stream_plans.backtest_stream(runs, production, f"{target}/table", f"{target}/checkpoint"))
     return spark.read.parquet(f"{target}/table")
 
 
@@ -39,7 +39,7 @@ def stream_thresholds(
     """Thresholds kept current while completed runs stream in; returns the final table."""
     target = target or new_run_dir(spark, "stream_thresholds")
     runs = stream_table(spark, data_dir, "task_runs", max_files)
-    _run(pipelines.threshold_stream(runs, f"{target}/table", f"{target}/checkpoint"))
+    _run(stream_plans.threshold_stream(runs, f"{target}/table", f"{target}/checkpoint"))
     out = latest_version(spark, f"{target}/table/thresholds")
     return out if out is not None else spark.createDataFrame([], "group_key string, threshold_s bigint")
 
@@ -50,7 +50,7 @@ def stream_eta_upsert(
     """Current ETA table maintained while prediction lines stream in."""
     target = target or new_run_dir(spark, "stream_etas")
     lines = stream_table(spark, data_dir, "prediction_lines", max_files)
-    _run(pipelines.eta_upsert_stream(lines, f"{target}/table", f"{target}/checkpoint"))
+    _run(stream_plans.eta_upsert_stream(lines, f"{target}/table", f"{target}/checkpoint"))
     out = latest_version(spark, f"{target}/table/etas")
     if out is None:
         return spark.createDataFrame([], "taskid bigint, eta_s bigint, run_time bigint, n_runs int")
@@ -66,7 +66,7 @@ def score_incremental(
     requests = stream_table(spark, data_dir, "task_requests", max_files)
     production = TaskTables(spark, data_dir).production
     _run(
-        pipelines.scoring_stream(
+        stream_plans.scoring_stream(
             requests, production, fitted, f"{target}/table", f"{target}/checkpoint"
         )
     )

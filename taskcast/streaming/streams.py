@@ -1,4 +1,4 @@
-"""Streaming pipelines: backtest append, threshold refresh, ETA upsert, incremental scoring.
+"""Streaming queries: backtest append, threshold refresh, ETA upsert, incremental scoring.
 
 Each returns a started ``StreamingQuery``. With ``available_now`` the query
 processes everything present and stops, which is how a scheduled run uses

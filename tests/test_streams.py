@@ -93,14 +93,14 @@ def test_score_incremental_equals_batch(spark, sf001, scratch):
     feed.add(1)
     # Score with the model trained on the complete data folder.
     fitted, _ = load_model(spark, sf001)
-    from taskcast.streaming import pipelines
+    from taskcast.streaming import streams as stream_plans
     from taskcast.streaming.sources import stream_table
     from taskcast.streaming.versioned import latest_version
 
     target = f"{scratch}/out"
     production = TaskTables(spark, data).production
     for _ in range(2):
-        q = pipelines.scoring_stream(
+        q = stream_plans.scoring_stream(
             stream_table(spark, data, "task_requests", 1), production, fitted,
             f"{target}/table", f"{target}/checkpoint",
         )
