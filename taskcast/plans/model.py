@@ -76,8 +76,13 @@ def fit_duration_model(
             f"training set has {n_rows} rows but a categorical feature needs {largest} bins; "
             "use a longer window"
         )
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    partitions = partitions or max(cores, -(-n_rows // ROWS_PER_PARTITION))
+    by_rows = -(-n_rows // ROWS_PER_PARTITION)
+    if isinstance(params, ForestParams):
+        # A forest grows many trees at once, so every core gets a share.
+        partitions = partitions or max(training.sparkSession.sparkContext.defaultParallelism, by_rows)
+    else:
+        # Boosting grows one tree per round; small inputs gain nothing from splitting.
+        partitions = partitions or max(1, by_rows)
     ordered = training.repartition(partitions, "taskid").sortWithinPartitions(*training.columns)
     pipeline = Pipeline(stages=[*encoding_stages(labels), regressor(params, max_bins)])
     return pipeline.fit(ordered), domains
