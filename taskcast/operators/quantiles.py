@@ -59,8 +59,13 @@ def _join_small(big: DataFrame, small: DataFrame, keys: Sequence[str], small_row
     )
 
 
-def _interpolate(lo: Column, hi: Column, frac: Column) -> Column:
-    return lo + frac * (hi - lo)
+def _interpolate(x0: Column, x1: Column, h: Column, r0: Column, r1: Column) -> Column:
+    """Linear interpolation at fractional rank h between ranks r0 <= h <= r1.
+
+    Written as Spark's ``percentile`` aggregate evaluates it, so both
+    strategies return bit-identical doubles.
+    """
+    return F.when(r0 == r1, x0).otherwise((r1 - h) * x0 + (h - r0) * x1)
 
 
 def exact_percentiles(
@@ -196,7 +201,7 @@ def _percentiles_by_selection(
         r1 = F.ceil(h).cast("long")
         x0 = transform(F.element_at("_m", r0))
         x1 = transform(F.element_at("_m", r1))
-        cols.append(_interpolate(x0, x1, h - r0).alias(name))
+        cols.append(_interpolate(x0, x1, h, r0, r1).alias(name))
     return out.select(*keys, count_name, *cols)
 
 

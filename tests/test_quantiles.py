@@ -92,3 +92,12 @@ def test_weighted_counts_equal_repeated_rows(spark, strategy):
     a = exact_percentiles(df, ["k"], "v", PROBS, NAMES, lambda c: c / 1000.0, **kw)
     b = exact_percentiles(counts, ["k"], "v", PROBS, NAMES, lambda c: c / 1000.0, weight="count", **kw)
     assert {r.k: tuple(r) for r in a.collect()} == {r.k: tuple(r) for r in b.collect()}
+
+
+def test_strategies_agree_bit_for_bit(spark):
+    df = spark.createDataFrame(_data(), "k string, v long")
+    a = exact_percentiles(df, ["k"], "v", PROBS, NAMES, lambda c: c / 1000.0, strategy="aggregate")
+    b = exact_percentiles(
+        df, ["k"], "v", PROBS, NAMES, lambda c: c / 1000.0, strategy="select", max_group_distinct=10, buckets=8
+    )
+    assert {r.k: tuple(r) for r in a.collect()} == {r.k: tuple(r) for r in b.collect()}
