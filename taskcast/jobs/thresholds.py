@@ -67,3 +67,9 @@ def threshold_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.threshold_coverage(
         datasets.scoring_set(t.requests, t.production), plan.duration_thresholds(t.runs)
     )
+
+
+def lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submit-to-end time per project and step: count, exact p50/p95, maximum."""
+    t = TaskTables(spark, data_dir)
+    return plan.lead_time_quantiles(t.production, t.runs)

@@ -162,3 +162,35 @@ def approx_duration_thresholds(
     )
     p = approx_percentile(rows, ["group_key"], F.col("x"), THRESHOLD_PROB, "p", accuracy)
     return p.select("group_key", F.col("p").cast("long").alias("threshold_s"), "n")
+
+
+def lead_time_quantiles(
+    production: DataFrame, runs: DataFrame, window: Window = THRESHOLD_WINDOW, **kw
+) -> DataFrame:
+    """Submit-to-end time (s) of completed production tasks per project and step.
+
+    This is the span a submit-based ETA has to cover: queue time plus run
+    time. Production rows are filtered on their submit time, run rows must be
+    completed with an end time; the inner join on the task id keeps repeats.
+    """
+    prod = extract(production, "submit_time", window, "completed").select(
+        "taskid",
+        "submit_time",
+        project_of("taskname").alias("project"),
+        step_of("taskname").alias("productionstep"),
+    )
+    ended = runs.where(F.col("status").isin("done", "finished") & F.col("endtime").isNotNull()).select(
+        "taskid", "endtime"
+    )
+    rows = prod.join(ended, "taskid").select(
+        "project", "productionstep", (F.col("endtime") - F.col("submit_time")).alias("lead")
+    )
+    return exact_percentiles(
+        rows,
+        ["project", "productionstep"],
+        "lead",
+        [0.5, 0.95, 1.0],
+        ["p50_s", "p95_s", "max_s"],
+        transform=_seconds,
+        **kw,
+    )
