@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taskcast.config import BACKTEST_WINDOW, SCORING_WINDOW, THRESHOLD_WINDOW, Window
-from taskcast.functions.names import project_of, step_of
 from taskcast.functions.numeric import completion_seconds
-from taskcast.operators.filters import extract
 from taskcast.plans import datasets, etas
 from taskcast.plans.thresholds import duration_counts, thresholds_from_keyed
 from taskcast.streaming.versioned import previous_version, write_version
@@ -37,24 +35,13 @@ def backtest_stream(
     window: Window = BACKTEST_WINDOW,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append backtest rows as completed runs arrive (stream-static inner join).
+    """Append backtest rows as completed runs arrive.
 
     The file sink commits each micro-batch exactly once through its own log,
     so a restart from ``checkpoint`` appends no row twice.
     """
-    prod = extract(
-        production, "submit_time", window, "completed", ("ttcr_timestamp", "ttcj_timestamp")
-    ).select(
-        "taskid",
-        (F.col("ttcr_timestamp") - F.col("submit_time")).alias("durationttcr"),
-        (F.col("ttcj_timestamp") - F.col("submit_time")).alias("durationttcj"),
-        project_of("taskname").alias("project"),
-        step_of("taskname").alias("productionstep"),
-    )
-    run = extract(runs_stream, "creationdate", window, "completed", ("starttime", "endtime")).select(
-        "taskid", (F.col("endtime") - F.col("starttime")).alias("duration")
-    )
-    rows = run.join(prod, "taskid").select(*datasets.BACKTEST_COLUMNS)
+    # The batch recipe applies unchanged: a stream-static inner join on the task id.
+    rows = datasets.backtest_rows(production, runs_stream, window)
     writer = (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
