@@ -71,8 +71,10 @@ def numeric_sql(name: str) -> str:
 def encoding_stages(labels: dict[str, list[str]]):
     """Pipeline stages turning the 14 text features (and duration) into label + features.
 
-    The indexer carries the learned domains, so a saved pipeline model is
-    self-contained: scoring needs no separate domain file.
+    The indexers are built from the domain labels, so training and every later
+    scoring run that reloads the same domain table use identical indices; the
+    indexer outputs carry nominal metadata with n + 1 values, which the tree
+    learners read as the features' arity.
     """
     # One indexer per feature: a multi-column indexer model sizes the
     # "unseen" slot of every column by another column's label count.
