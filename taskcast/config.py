@@ -92,12 +92,19 @@ BACKTEST_WINDOW = Window(14, 14)
 
 @dataclass(frozen=True)
 class ForestParams:
-    """Random-forest settings of the default duration model."""
+    """Random-forest settings of the default duration model.
+
+    ``max_memory_mb`` and ``cache_node_ids`` only change how training runs,
+    not the trees: a larger statistics budget lets one pass split more of the
+    75 trees' nodes, and cached node ids spare shipping the trees to tasks.
+    """
 
     num_trees: int = 75
     max_depth: int = 8
     max_bins: int = 300
     seed: int = 42
+    max_memory_mb: int = 1024
+    cache_node_ids: bool = True
 
 
 @dataclass(frozen=True)

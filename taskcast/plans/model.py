@@ -36,6 +36,8 @@ def regressor(params: ForestParams | BoostedParams, max_bins: int):
             seed=params.seed,
             impurity="variance",
             featureSubsetStrategy="auto",
+            maxMemoryInMB=params.max_memory_mb,
+            cacheNodeIds=params.cache_node_ids,
             checkpointInterval=10,
         )
     return GBTRegressor(
