@@ -146,52 +146,65 @@ def _percentiles_by_selection(
         )
     )
     n_targets = cand.count()
-    tkeys = keys + ["_rank"]
     max_width = max(int(max_group_distinct), 1)
     width = F.col("_hi") - F.col("_lo") + 1
+    range_cols = [*keys, "_lo", "_hi", "_below"]
+
+    def by_range(targets: DataFrame) -> DataFrame:
+        # Ranks sharing a candidate range share one pass over its values.
+        return targets.groupBy(*range_cols).agg(F.collect_list("_rank").alias("_ranks"))
+
+    def ranks_hit(cum: str, cnt: str) -> Column:
+        # The ranks whose position inside the range falls in [cum - cnt, cum).
+        return F.filter(
+            "_ranks",
+            lambda r: (F.col(cum) - F.col(cnt) <= r - F.col("_below")) & (r - F.col("_below") < F.col(cum)),
+        )
+
     while True:
         open_targets = cand.where(width > max_width)
         if open_targets.isEmpty():
             break
         done = cand.where(width <= max_width)
         step = F.greatest(F.ceil(width / F.lit(buckets)).cast("long"), F.lit(1).cast("long"))
-        ot = open_targets.withColumn("_w", step)
-        joined = _join_small(counts, ot, keys, n_targets).where(
+        ranges = by_range(open_targets).withColumn("_w", step)
+        joined = _join_small(counts, ranges, keys, n_targets).where(
             (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
         )
         hist = (
             joined.withColumn("_b", F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("long"))
-            .groupBy(*tkeys, "_lo", "_hi", "_below", "_w", "_b")
+            .groupBy(*range_cols, "_ranks", "_w", "_b")
             .agg(F.sum("_c").alias("_bc"))
         )
-        w = Window.partitionBy(*tkeys).orderBy("_b")
+        w = Window.partitionBy(*range_cols).orderBy("_b")
         hist = hist.withColumn("_cum", F.sum("_bc").over(w))
-        local = F.col("_rank") - F.col("_below")
-        hit = hist.where((F.col("_cum") - F.col("_bc") <= local) & (local < F.col("_cum")))
+        hit = hist.select(
+            *range_cols, "_w", "_b", "_bc", "_cum", F.explode(ranks_hit("_cum", "_bc")).alias("_rank")
+        )
         refined = hit.select(
-            *tkeys,
+            *keys,
             (F.col("_lo") + F.col("_b") * F.col("_w")).alias("_nlo"),
             F.least(F.col("_hi"), F.col("_lo") + (F.col("_b") + 1) * F.col("_w") - 1).alias("_nhi"),
+            "_rank",
             (F.col("_below") + F.col("_cum") - F.col("_bc")).alias("_nbelow"),
         ).select(
-            *tkeys,
+            *keys,
             F.col("_nlo").alias("_lo"),
             F.col("_nhi").alias("_hi"),
+            "_rank",
             F.col("_nbelow").alias("_below"),
         )
         cand = cut_lineage(done.select(*keys, "_lo", "_hi", "_rank", "_below").unionByName(refined))
-    # Final pass: every target's candidate range spans at most max_width values.
-    joined = _join_small(counts, cand, keys, n_targets).where(
+    # Final pass: every candidate range spans at most max_width values; one
+    # running count per range places all of its ranks.
+    joined = _join_small(counts, by_range(cand), keys, n_targets).where(
         (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     )
-    w = Window.partitionBy(*tkeys).orderBy("_v")
+    w = Window.partitionBy(*range_cols).orderBy("_v")
     ranked = joined.withColumn("_cum", F.sum("_c").over(w))
-    local = F.col("_rank") - F.col("_below")
-    picked = ranked.where((F.col("_cum") - F.col("_c") <= local) & (local < F.col("_cum"))).select(
-        *tkeys, F.col("_v").alias("_x")
-    )
+    picked = ranked.select(*keys, "_v", F.explode(ranks_hit("_cum", "_c")).alias("_rank"))
     order_stats = picked.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("_rank", "_x"))).alias("_m")
+        F.map_from_entries(F.collect_list(F.struct("_rank", F.col("_v").alias("_x")))).alias("_m")
     )
     out = _join_small(stats.select(*keys, count_name), order_stats, keys, n_targets)
     cols = []
