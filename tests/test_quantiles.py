@@ -101,3 +101,15 @@ def test_strategies_agree_bit_for_bit(spark):
         df, ["k"], "v", PROBS, NAMES, lambda c: c / 1000.0, strategy="select", max_group_distinct=10, buckets=8
     )
     assert {r.k: tuple(r) for r in a.collect()} == {r.k: tuple(r) for r in b.collect()}
+
+
+def test_thresholds_by_selection_match_sql(spark, sf001):
+    from taskcast.plans.thresholds import duration_quantiles, duration_thresholds
+    from taskcast.sources.tables import TaskTables
+    from tests.oracle import assert_matches, reference_sql
+
+    runs = TaskTables(spark, sf001).runs
+    sql = reference_sql()
+    forced = {"strategy": "select", "max_group_distinct": 3, "buckets": 16}
+    assert_matches(duration_thresholds(runs, **forced), sql["duration_thresholds"], sf001)
+    assert_matches(duration_quantiles(runs, **forced), sql["duration_quantiles"], sf001)
