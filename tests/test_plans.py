@@ -40,3 +40,14 @@ def test_no_python_evaluation_in_plans(spark, sf001):
     for df in frames:
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_percentiles_aggregate_partially_before_the_shuffle(spark, sf001):
+    from taskcast.plans.thresholds import duration_thresholds
+
+    df = duration_thresholds(TaskTables(spark, sf001).runs, strategy="aggregate")
+    jvm = df.sparkSession.sparkContext._jvm
+    tree = jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+    # The tree prints the final aggregate, then the shuffle, then the map-side partial.
+    assert "partial_percentile" in tree
+    assert tree.index("partial_percentile") > tree.index("Exchange hashpartitioning")
