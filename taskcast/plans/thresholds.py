@@ -101,19 +101,26 @@ def queue_time_quantiles(
 def threshold_drift(
     runs: DataFrame, days: int = 180, as_of: int = AS_OF_MS, lag_ms: int = WEEK_MS, **kw
 ) -> DataFrame:
-    """This refresh's thresholds beside the previous refresh's, per group key."""
-    now = thresholds_from_set(threshold_set(runs, Window(days, 0, as_of)), with_count=True, **kw)
-    before = thresholds_from_set(
-        threshold_set(runs, Window(days, 0, as_of - lag_ms)), with_count=True, **kw
+    """This refresh's thresholds beside the previous refresh's, per group key.
+
+    Both refreshes come from one scan: the history of the last two refreshes,
+    folded into one row per group key.
+    """
+    both = threshold_history(runs, refreshes=2, days=days, as_of=as_of, period_ms=lag_ms, **kw)
+    now = F.col("refresh_ms") == F.lit(as_of)
+    out = both.groupBy("group_key").agg(
+        F.max(F.when(now, F.col("threshold_s"))).alias("threshold_now"),
+        F.max(F.when(~now, F.col("threshold_s"))).alias("threshold_before"),
+        F.sum(F.when(now, F.col("n")).otherwise(0)).cast("long").alias("n_now"),
+        F.sum(F.when(~now, F.col("n")).otherwise(0)).cast("long").alias("n_before"),
     )
-    j = now.alias("a").join(before.alias("b"), "group_key", "full_outer")
-    return j.select(
+    return out.select(
         "group_key",
-        F.col("a.threshold_s").alias("threshold_now"),
-        F.col("b.threshold_s").alias("threshold_before"),
-        (F.col("a.threshold_s") - F.col("b.threshold_s")).alias("change_s"),
-        F.coalesce(F.col("a.n"), F.lit(0)).cast("long").alias("n_now"),
-        F.coalesce(F.col("b.n"), F.lit(0)).cast("long").alias("n_before"),
+        "threshold_now",
+        "threshold_before",
+        (F.col("threshold_now") - F.col("threshold_before")).alias("change_s"),
+        "n_now",
+        "n_before",
     )
 
 
@@ -132,7 +139,8 @@ def threshold_history(
     aggregated together keyed by (refresh_ms, group_key).
     """
     span = days * DAY_MS
-    oldest = Window(days + (refreshes - 1) * period_ms // DAY_MS, 0, as_of)
+    # Whole days covering every refresh window; rows in no window are dropped below.
+    oldest = Window(-(-(span + (refreshes - 1) * period_ms) // DAY_MS), 0, as_of)
     rows = extract(runs, "starttime", oldest, "completed", ("starttime", "endtime"))
     t = F.col("starttime")
     # Refresh k (as_of - k*period) holds t when as_of-k*period-span <= t < as_of-k*period.
@@ -140,8 +148,11 @@ def threshold_history(
     k_hi = F.least(
         F.lit(refreshes - 1).cast("long"), F.ceil((F.lit(as_of) - t) / F.lit(period_ms)) - 1
     )
+    ks = F.when(k_lo <= k_hi, F.sequence(k_lo.cast("long"), k_hi.cast("long"))).otherwise(
+        F.array().cast("array<bigint>")
+    )
     expanded = rows.select(
-        F.explode(F.sequence(k_lo.cast("long"), k_hi.cast("long"))).alias("k"),
+        F.explode(ks).alias("k"),
         project_of("taskname").alias("project"),
         step_of("taskname").alias("productionstep"),
         "workinggroup",

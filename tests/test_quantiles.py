@@ -113,3 +113,20 @@ def test_thresholds_by_selection_match_sql(spark, sf001):
     forced = {"strategy": "select", "max_group_distinct": 3, "buckets": 16}
     assert_matches(duration_thresholds(runs, **forced), sql["duration_thresholds"], sf001)
     assert_matches(duration_quantiles(runs, **forced), sql["duration_quantiles"], sf001)
+
+
+def test_history_expansion_matches_separate_refreshes(spark, sf001):
+    from taskcast.config import Window
+    from taskcast.plans.thresholds import duration_thresholds, threshold_history
+    from taskcast.sources.tables import TaskTables
+
+    runs = TaskTables(spark, sf001).runs
+    as_of, period = 1798761600000, 3 * 86_400_000 + 3_600_000  # a period that is not whole days
+    hist = threshold_history(runs, refreshes=4, days=5, as_of=as_of, period_ms=period)
+    got = {(r.refresh_ms, r.group_key): r.threshold_s for r in hist.collect()}
+    want = {}
+    for k in range(4):
+        t = as_of - k * period
+        for r in duration_thresholds(runs, Window(5, 0, t)).collect():
+            want[(t, r.group_key)] = r.threshold_s
+    assert got == want
