@@ -7,9 +7,9 @@ similarity of at least 3/4. The join is exact:
    shingles (and one more) that comes first in an order shared by all nodes;
    linked nodes share a prefix shingle. Shingles that many documents hold come
    last in that order, so common passages bring nothing together.
-2. Nodes with a common prefix shingle form a candidate list. Each list is first
-   linked through its smallest node, which joins the large groups of near copies
-   with one comparison per member.
+2. Nodes with a common prefix shingle form a candidate list. In a few passes, each
+   list compares all its nodes with one of them, another in each pass. This joins
+   the large groups of near copies with a few comparisons per member.
 3. Lists that still hold several groups are cut into tiles ordered by size. In a
    tile, hashed bitmaps of the sets bound each overlap from above, and only pairs
    whose bound and sizes allow a link are kept.
@@ -29,8 +29,13 @@ from taskcast.llm.words import WIDTH, distinct, mix, shingle_set, text_words
 
 #: A shingle in this share of the documents is common; at most (mean set size / share) can be.
 COMMON_SHARE = 0.0005
+#: Bits of a bitmap for each shingle, at least: few shingles then hide behind each other.
+BITS = 4
+LEAST_BITS = 2048
 #: Most members of one side of a tile.
 TILE_ROWS = 4096
+#: Passes that compare each list's nodes with one of them before any pairs are formed.
+STAR_PASSES = 3
 #: Prefix shingles that one task sorts.
 TASK_ROWS = 2_000_000
 
@@ -46,8 +51,8 @@ def prefix_length(size: int) -> int:
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """Bitmap of a set, with as many bits as its size rounded up to a power of two (64 at least)."""
-    bits = max(64, 1 << int(len(shingles) - 1).bit_length())
+    """Bitmap of a set: ``BITS`` times its size rounded up to a power of two, ``LEAST_BITS`` for short texts."""
+    bits = max(LEAST_BITS, BITS << int(len(shingles) - 1).bit_length())
     flags = np.zeros(bits, np.uint8)
     flags[(shingles & np.uint64(bits - 1)).astype(np.int64)] = 1
     return np.packbits(flags, bitorder="little").view(np.uint64)
@@ -144,7 +149,7 @@ def profiles(docs: DataFrame) -> DataFrame:
 
 
 def candidate_lists(profiled: DataFrame) -> DataFrame:
-    """(list, node, first): the distinct lists of nodes that share a prefix shingle, with their smallest node."""
+    """(list, node): the distinct lists of nodes that share a prefix shingle."""
 
     def shared(batches: Iterable) -> Iterator:
         import pyarrow as pa
@@ -167,13 +172,13 @@ def candidate_lists(profiled: DataFrame) -> DataFrame:
         chosen[once] = True
         chosen &= counts > 1
         rows = np.repeat(chosen, counts)
-        yield pa.RecordBatch.from_pydict({"list": np.repeat(name, counts)[rows], "node": nodes[rows], "first": np.repeat(nodes[starts], counts)[rows]})
+        yield pa.RecordBatch.from_pydict({"list": np.repeat(name, counts)[rows], "node": nodes[rows]})
 
     with_prefix = profiled.where(F.col("prefix").isNotNull())
     total = with_prefix.agg(F.sum(F.size("prefix"))).first()[0] or 0
     tasks = max(int(profiled.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // TASK_ROWS))
     postings = with_prefix.select(F.explode("prefix").alias("key"), "node").repartition(tasks, "key")
-    return stored(postings.mapInArrow(shared, "list long, node long, first long").distinct(), "lists")
+    return stored(postings.mapInArrow(shared, "list long, node long").distinct(), "lists")
 
 
 def _bounded_pairs(batches: Iterable) -> Iterator:
@@ -221,13 +226,18 @@ def _tiles(batches: Iterable) -> Iterator:
     """Run ``tile_pairs`` on each run of rows with one (list, row, column)."""
     import pyarrow as pa
 
-    held = None
+    held, found = None, []
 
     def pairs(tile):
-        found = list(tile_pairs(*(np.asarray(tile.column(c)) for c in ("size", "block", "component", "node")), tile.column("bitmap").to_pylist()))
-        if found:
-            a, b = (np.concatenate(x) for x in zip(*found, strict=True))
-            yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        found.extend(tile_pairs(*(np.asarray(tile.column(c)) for c in ("size", "block", "component", "node")), tile.column("bitmap").to_pylist()))
+        if len(found) >= 10_000:
+            yield distinct_pairs()
+
+    def distinct_pairs():
+        a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+        found.clear()
+        both = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
+        return pa.RecordBatch.from_pydict({"a": both[:, 0].copy(), "b": both[:, 1].copy()})
 
     for batch in batches:
         rows = pa.Table.from_batches([batch])
@@ -239,6 +249,8 @@ def _tiles(batches: Iterable) -> Iterator:
         held = held.slice(int(cuts[-1]) if len(cuts) else 0)
     if held is not None and held.num_rows:
         yield from pairs(held)
+    if found:
+        yield distinct_pairs()
 
 
 def exact_links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -287,14 +299,23 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lists = candidate_lists(profiled)
 
     side = lambda column: nodes.select(F.col("node").alias(column), F.col("size").alias(f"size_{column}"), F.col("bitmap").alias(f"bitmap_{column}"))
-    stars = lists.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    fits = (4 * F.least("size_a", "size_b") >= 3 * F.greatest("size_a", "size_b"))
-    stars = stars.join(side("a"), "a").join(side("b"), "b").where(fits).select("a", "b", "size_a", "size_b", "bitmap_a", "bitmap_b")
-    links = exact_links(docs, nodes, stars.mapInArrow(_bounded_pairs, "a long, b long"))
-    joined = connected(links)
-
-    member = lists.select("list", "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_lists = member.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low <> high")
+    fits = 4 * F.least("size_a", "size_b") >= 3 * F.greatest("size_a", "size_b")
+    links = joined = None
+    for turn in range(STAR_PASSES):
+        member = lists.withColumn("component", F.col("node"))
+        if joined is not None:
+            member = lists.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        one = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("turn"), F.col("node").alias("a"), F.col("component").alias("of")))
+        centres = member.groupBy("list").agg(one.alias("one"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        stars = member.join(centres.select("list", "one.a", "one.of"), "list").where("component <> of").select("a", F.col("node").alias("b")).distinct()
+        stars = stars.join(side("a"), "a").join(side("b"), "b").where(fits).select("a", "b", "size_a", "size_b", "bitmap_a", "bitmap_b")
+        found = exact_links(docs, nodes, stars.mapInArrow(_bounded_pairs, "a long, b long"))
+        links = found if links is None else links.union(found)
+        joined = connected(links)
+
+    member = lists.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    open_lists = member.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    open_lists = open_lists.where("low <> high and n > 2")  # two nodes have been compared
     blocks = F.ceil(F.col("n") / TILE_ROWS).cast("int")
     rows = member.join(open_lists.select("list", blocks.alias("blocks")), "list").join(nodes.select("node", "size", "bitmap"), "node")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
