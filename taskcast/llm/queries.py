@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import os
-import uuid
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from taskcast.llm import jaccard_join, token_files
+from taskcast.llm import decontamination, jaccard_join, source_mix, token_files, toxicity
 from taskcast.llm.steps import documents
 from taskcast.sources.storage import new_run_dir
 
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+#: What the labels table judges, in the order of the classifier chain.
+CATEGORIES = ("quality", "toxic")
 
 
 def vocabulary(path: str | None = None) -> str:
@@ -23,7 +25,7 @@ def vocabulary(path: str | None = None) -> str:
 
 def token_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token-id files and list every document as read back from them."""
-    folder = f"{new_run_dir(spark, 'tokens')}/{uuid.uuid4().hex}"
+    folder = new_run_dir(spark, "tokens")
     token_files.write_token_files(documents(spark, data_dir), vocabulary(), folder, END_OF_DOCUMENT)
     return token_files.read_token_files(spark, folder)
 
@@ -31,3 +33,27 @@ def token_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return jaccard_join.similar_groups(documents(spark, data_dir))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with the share of it that the document holds."""
+    return decontamination.contained_items(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category probabilities of every document and whether it is rejected as toxic."""
+    docs = documents(spark, data_dir)
+    chain = toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), CATEGORIES)
+    return toxicity.category_probabilities(docs, chain).withColumn("rejected", F.col("p_toxic") >= toxicity.REJECTED)
+
+
+def length_preference(text: Column) -> Column:
+    """Fragments of under 200 characters are half as likely to be drawn as other texts."""
+    return F.when(F.length(text) < 200, 0.5).otherwise(1.0)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 5, 2, 1 in turn."""
+    mixed = source_mix.mixed_copies(documents(spark, data_dir), preference=length_preference(F.col("text")))
+    taken = (F.col("copies") * F.col("size")).cast("long").alias("taken")
+    return mixed.select("row.doc_id", "size", "source_size", "target", taken, "row.source", "copies")

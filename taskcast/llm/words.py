@@ -18,6 +18,10 @@ BLOCK_BYTES = 1 << 19
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
 
+#: Turns all ASCII but letters and digits into spaces.
+ONLY_LETTERS = np.arange(256, dtype=np.uint8)
+ONLY_LETTERS[[c for c in range(128) if not chr(c).isalnum()]] = 0x20
+
 _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -63,7 +67,7 @@ def _blocks(data: np.ndarray) -> Iterator[np.ndarray]:
         at = end
 
 
-def _word_hashes_of_block(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _word_hashes_of_block(data: np.ndarray, stems: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
     inside = np.empty(len(data) + 2, np.int8)
     inside[0] = inside[-1] = 0
     inside[1:-1] = ~SPACES[data]
@@ -76,21 +80,27 @@ def _word_hashes_of_block(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     sums = np.empty(len(data) + 1, np.uint64)
     sums[0] = 0
     np.cumsum(_VALUES[data] * powers[: len(data)], out=sums[1:])
+    if stems:
+        ends = np.stack([ends, *(np.minimum(ends, starts + n) for n in stems)])
     hashes = (sums[ends] - sums[starts]) * inverses[starts]
     return starts, mix(hashes + (ends - starts).astype(np.uint64))
 
 
-def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(byte position, 64-bit hash) of each word of the UTF-8 bytes ``data``."""
+def word_hashes(data: np.ndarray, stems: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """(byte position, 64-bit hash) of each word of the UTF-8 bytes ``data``.
+
+    With ``stems``, the hashes have a row for whole words and one for each
+    number of leading bytes.
+    """
     starts, hashes, at = [], [], 0
     for block in _blocks(data):
-        s, h = _word_hashes_of_block(block)
+        s, h = _word_hashes_of_block(block, stems)
         starts.append(s + at)
         hashes.append(h)
         at += len(block)
     if not starts:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    return np.concatenate(starts), np.concatenate(hashes)
+        return np.empty(0, np.int64), np.empty((1 + len(stems), 0) if stems else 0, np.uint64)
+    return np.concatenate(starts), np.concatenate(hashes, axis=-1)
 
 
 def combine(words: np.ndarray, width: int) -> np.ndarray:
@@ -120,10 +130,11 @@ def shingle_set(words: np.ndarray, width: int = WIDTH) -> np.ndarray:
     return distinct(combine(words, min(width, len(words))))
 
 
-def text_words(column) -> Iterator[np.ndarray]:
+def text_words(column, bytes_as: np.ndarray | None = None, stems: tuple[int, ...] = ()) -> Iterator[np.ndarray]:
     """Word hashes of each text of an Arrow string column, in row order (null: no words).
 
-    Neighbouring short texts are hashed together.
+    Neighbouring short texts are hashed together. ``bytes_as`` replaces each byte first;
+    ``stems`` is as in ``word_hashes``.
     """
     import pyarrow as pa
 
@@ -135,24 +146,24 @@ def text_words(column) -> Iterator[np.ndarray]:
     while row < len(column):
         last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1)
         first, end = int(offsets[row]), int(offsets[last])
-        piece = data[first:end]
+        piece = data[first:end] if bytes_as is None else bytes_as[data[first:end]]
         bounds = offsets[row : last + 1] - first
         if last - row > 1 and len(piece):
-            starts, hashes = _hashes_apart(piece, bounds)
+            starts, hashes = _hashes_apart(piece, bounds, stems)
         else:
-            starts, hashes = word_hashes(piece)
+            starts, hashes = word_hashes(piece, stems)
         cuts = np.searchsorted(starts, bounds)
         for k in range(last - row):
-            yield hashes[cuts[k] : cuts[k + 1]] if valid[row + k] else hashes[:0]
+            yield hashes[..., cuts[k] : cuts[k + 1]] if valid[row + k] else hashes[..., :0]
         row = last
 
 
-def _hashes_apart(piece: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hashes_apart(piece: np.ndarray, bounds: np.ndarray, stems: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of several texts that lie end to end, none reaching into the next."""
     n = len(bounds) - 1
     spread = np.full(len(piece) + n, 0x20, np.uint8)
     owner = np.repeat(np.arange(n), np.diff(bounds))
     spread[np.arange(len(piece)) + owner] = piece
-    starts, hashes = word_hashes(spread)
+    starts, hashes = word_hashes(spread, stems)
     texts = np.searchsorted(bounds[:-1] + np.arange(n), starts, "right") - 1
     return starts - texts, hashes
