@@ -8,7 +8,17 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskcast.llm import decontamination, jaccard_join, source_mix, token_files, toxicity
+from taskcast.llm import (
+    decontamination,
+    jaccard_join,
+    license_scan,
+    line_dedup,
+    secret_scan,
+    source_mix,
+    token_files,
+    toxicity,
+    vector_search,
+)
 from taskcast.llm.steps import documents
 from taskcast.sources.storage import new_run_dir
 
@@ -57,3 +67,24 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = source_mix.mixed_copies(documents(spark, data_dir), preference=length_preference(F.col("text")))
     taken = (F.col("copies") * F.col("size")).cast("long").alias("taken")
     return mixed.select("row.doc_id", "size", "source_size", "target", taken, "row.source", "copies")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of each document, how many go because other documents repeat them, and a digest of the rest."""
+    kept = line_dedup.without_repeated_lines(documents(spark, data_dir))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names or whose notices it holds."""
+    return license_scan.license_notices(documents(spark, data_dir)).drop("notices")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth embedding among all others."""
+    return vector_search.nearest(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("id") % 100 == 0, k=10)
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in each document."""
+    return secret_scan.find_secrets(documents(spark, data_dir))
