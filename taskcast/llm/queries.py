@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from taskcast.llm import (
     decontamination,
     jaccard_join,
+    language_model,
     license_scan,
     line_dedup,
     secret_scan,
@@ -88,3 +89,9 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in each document."""
     return secret_scan.find_secrets(documents(spark, data_dir))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probabilities of every text; a tenth of the documents, by checksum of their ids, is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return language_model.text_scores(documents(spark, data_dir), held_out)
