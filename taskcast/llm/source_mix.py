@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from taskcast.llm.steps import stored
 
 #: Parts of the rank scale whose words are summed before any documents are ordered.
-RANK_PARTS = 1 << 16
+RANK_PARTS = 1 << 10
 SPACES = " \t\n\x0b\x0c\r"
 
 

@@ -21,15 +21,16 @@ from __future__ import annotations
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from unicodedata import is_normalized
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Words whose ids one Python worker keeps at hand (about 200 MB).
+#: New words after which one Python worker forgets those it has not met since (about 200 MB each time).
 CACHED_WORDS = 1_000_000
 MANIFEST = "part int, file string, n_docs long, n_tokens long, id_bytes int"
 
@@ -59,6 +60,7 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.older: dict[str, bytes] = {}
         probe = "One two, 3four\tFIVE  six-7\n\nEight. nine"
         apart = [i for w in probe.lower().replace("\n", " ").split(" ") for i in self._ids(w)]
         self.by_word = apart == self._ids(probe)
@@ -66,6 +68,7 @@ class WordEncoder(dict):
         self.by_letters = self.tokenizer.pre_tokenizer is not None and [i for u in units for i in (self._unit(u) if u.isalpha() else self._ids(u))] == apart
         self.spelled = _Spelling(self.tokenizer.pre_tokenizer)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.pack = partial(array, "H" if self.width == 2 else "I")
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -74,19 +77,22 @@ class WordEncoder(dict):
         return [token.id for token in self.tokenizer.model.tokenize(letters)]
 
     def __missing__(self, word: str) -> bytes:
-        if self.by_letters and word[:-1].isalpha() and word.islower() and is_normalized("NFC", word):
-            if not word.isalpha():
-                return self[word[:-1]] + self[word[-1]]
-            ids = self._unit(word if word.isascii() else "".join(map(self.spelled.__getitem__, word)))
-        else:
-            ids = self._ids(word)
-        ids = np.array(ids, f"<u{self.width}").tobytes()
+        ids = self.older.get(word) or self._encoded(word)
         if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
         if len(word) <= 64:
             self[word] = ids
         return ids
 
+    def _encoded(self, word: str) -> bytes:
+        if self.by_letters and word[:-1].isalpha() and word.islower() and is_normalized("NFC", word):
+            if word.isalpha():
+                unit = word if word.isascii() else "".join(map(self.spelled.__getitem__, word))
+                return self.pack(self._unit(unit)).tobytes()
+            return self[word[:-1]] + self[word[-1]]  # one more character is a unit of its own
+        return self.pack(self._ids(word)).tobytes()
+
     def encode(self, text: str) -> bytes:
         if not self.by_word or "<|" in text:  # special tokens are matched in the text as it stands
             return np.array(self._ids(text), f"<u{self.width}").tobytes()
