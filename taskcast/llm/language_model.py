@@ -34,6 +34,8 @@ RATE = 0.2
 #: Words whose counts every task holds (16 MB); counts of rarer ones are joined.
 HELD_WORDS = 1_000_000
 SMOOTHING = 0.1
+#: Leading bits of a hash by which held words are looked up.
+START_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,14 @@ class Counts:
     words: np.ndarray
     counts: np.ndarray
     classes: np.ndarray  # of each held word: its number in the model, or that of rarer words
+    starts: np.ndarray  # where the words begin whose hashes have the same first bits
+
+    @classmethod
+    def of(cls, tokens: int, distinct: int, texts: int, words: np.ndarray, counts: np.ndarray, classes: np.ndarray) -> Counts:
+        """Totals, and words in order of their hashes with counts and classes."""
+        first = np.arange((1 << START_BITS) + 1, dtype=np.uint64)
+        starts = np.searchsorted(words >> np.uint64(64 - START_BITS), first).astype(np.int32)
+        return cls(tokens, distinct, texts, words, counts, classes, starts)
 
     @property
     def rare(self) -> int:
@@ -63,8 +73,16 @@ class Counts:
         """(position among the held words, whether it is held) of each word."""
         if not len(self.words):
             return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return at, self.words[at] == words
+        first = (words >> np.uint64(64 - START_BITS)).astype(np.int64)
+        at, last = self.starts[first], self.starts[first + 1] - 1
+        at = np.minimum(at, len(self.words) - 1)
+        held = self.words[at] == words
+        open_ = np.flatnonzero(~held & (at < last))
+        while len(open_):
+            at[open_] += 1
+            held[open_] = self.words[at[open_]] == words[open_]
+            open_ = open_[~held[open_] & (at[open_] < last[open_])]
+        return at, held
 
     def class_weights(self) -> np.ndarray:
         """Smoothed training count of each class."""
@@ -115,7 +133,7 @@ def held_counts(counts: DataFrame, texts: int) -> Counts:
     classes = np.full(len(held), MODEL_WORDS, np.int16)
     best = np.lexsort((held, -times))[:MODEL_WORDS]
     classes[best] = np.arange(len(best))
-    return Counts(int((n * words).sum()) + texts, int(words.sum()) + (texts > 0), texts, held, times, classes)
+    return Counts.of(int((n * words).sum()) + texts, int(words.sum()) + (texts > 0), texts, held, times, classes)
 
 
 class LogBilinear:
@@ -193,7 +211,7 @@ def _classes(counts: Counts, words: np.ndarray) -> np.ndarray:
 def train(docs: DataFrame, counts: Counts) -> list[np.ndarray]:
     """Parameters after one pass over the column ``text`` of all rows."""
     model = counts.classes < MODEL_WORDS
-    small = Counts(counts.tokens, counts.distinct, counts.texts, counts.words[model], counts.counts[model], counts.classes[model])
+    small = Counts.of(counts.tokens, counts.distinct, counts.texts, counts.words[model], counts.counts[model], counts.classes[model])
     weights = counts.class_weights()
     shared = docs.sparkSession.sparkContext.broadcast((small, weights))
 
