@@ -29,8 +29,7 @@ from taskcast.llm.words import WIDTH, distinct, mix, shingle_set, text_words
 
 #: A shingle in this share of the documents is common; at most (mean set size / share) can be.
 COMMON_SHARE = 0.0005
-#: Bits of a bitmap for each shingle, at least: few shingles then hide behind each other.
-BITS = 4
+#: Bits of a bitmap. Long texts have as many as shingles; in shorter ones few shingles hide behind each other.
 LEAST_BITS = 2048
 #: Most members of one side of a tile.
 TILE_ROWS = 4096
@@ -51,8 +50,8 @@ def prefix_length(size: int) -> int:
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """Bitmap of a set: ``BITS`` times its size rounded up to a power of two, ``LEAST_BITS`` for short texts."""
-    bits = max(LEAST_BITS, BITS << int(len(shingles) - 1).bit_length())
+    """Bitmap of a set, with as many bits as its size rounded up to a power of two, ``LEAST_BITS`` at least."""
+    bits = max(LEAST_BITS, 1 << int(len(shingles) - 1).bit_length())
     flags = np.zeros(bits, np.uint8)
     flags[(shingles & np.uint64(bits - 1)).astype(np.int64)] = 1
     return np.packbits(flags, bitorder="little").view(np.uint64)
@@ -305,10 +304,13 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         member = lists.withColumn("component", F.col("node"))
         if joined is not None:
             member = lists.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        one = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("turn"), F.col("node").alias("a"), F.col("component").alias("of")))
-        centres = member.groupBy("list").agg(one.alias("one"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        # First one centre for lists that overlap, which costs least; then every list has its own.
+        order = F.xxhash64("node", "list", F.lit(turn)) if turn else F.xxhash64("node")
+        one = F.min(F.struct(order.alias("order"), F.col("node").alias("a"), F.col("component").alias("of")))
+        several = (F.min("component") != F.max("component")) & (F.count("*") > (2 if turn else 1))  # two nodes need one comparison
+        centres = member.groupBy("list").agg(one.alias("one"), several.alias("several")).where("several")
         stars = member.join(centres.select("list", "one.a", "one.of"), "list").where("component <> of").select("a", F.col("node").alias("b")).distinct()
-        stars = stars.join(side("a"), "a").join(side("b"), "b").where(fits).select("a", "b", "size_a", "size_b", "bitmap_a", "bitmap_b")
+        stars = side("a").join(small_side(stored(stars, "stars")), "a").join(side("b"), "b").where(fits).select("a", "b", "size_a", "size_b", "bitmap_a", "bitmap_b")
         found = exact_links(docs, nodes, stars.mapInArrow(_bounded_pairs, "a long, b long"))
         links = found if links is None else links.union(found)
         joined = connected(links)
