@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from taskcast.operators import messages
 from taskcast.plans import etas
 from taskcast.plans import thresholds as threshold_plan
-from taskcast.sources.storage import committed_versions, new_run_dir, version_name, write_dataset
+from taskcast.sources.storage import latest_version, new_run_dir, version_name, write_dataset
 from taskcast.sources.tables import TaskTables
 
 
@@ -93,29 +92,19 @@ def publish_eta_blocks(
 
 
 def merge_runs(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
-    """Merge every scoring run not yet merged into the keyed ETA table at ``target``.
-
-    The table is kept as complete write-once versions ``r<run_time>-<id>``,
-    named after the newest run they include; a version counts once Spark's
-    commit marker exists. Runs at or before the newest committed version are
-    skipped, so applying a run twice changes nothing and a stopped job resumes
-    after the last committed run. All pending runs are merged in one pass,
-    which gives the same table as merging them one by one in run order.
+    """Merge prediction lines into the ETA table at ``target`` and return its current ETAs.
+
+    The table keeps the best line of every run and task, so late lines, older
+    runs and repeated lines all end as if everything had been merged at once.
+    Each merge writes a complete version ``s<time>-<id>`` that counts once
+    Spark's commit marker exists; a stopped job leaves the last one in place.
     """
-    done = committed_versions(spark, target, prefix="r")
-    last, last_path = done[-1] if done else (None, None)
-    per_run = etas.eta_per_run(etas.parse_prediction_lines(lines))
-    pending = per_run if last is None else per_run.where(F.col("run_time") > last)
-    newest = pending.agg(F.max("run_time")).first()[0]
-    if newest is None:
-        if last_path is None:
-            return spark.createDataFrame([], "taskid bigint, eta_s bigint, run_time bigint, n_runs int")
-        return spark.read.parquet(last_path)
-    current = spark.read.parquet(last_path) if last_path is not None else None
-    merged = etas.merge_runs_into(current, pending)
-    path = f"{target.rstrip('/')}/{version_name('r', newest)}"
+    known = latest_version(spark, target, prefix="s")
+    incoming = etas.eta_per_run(etas.parse_prediction_lines(lines))
+    merged = etas.merge_per_run(spark.read.parquet(known) if known else None, incoming)
+    path = f"{target.rstrip('/')}/{version_name('s')}"
     merged.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return etas.newest_per_task(spark.read.parquet(path))
 
 
 def upsert_etas(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

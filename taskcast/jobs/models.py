@@ -31,7 +31,6 @@ from taskcast.functions.numeric import completion_seconds
 from taskcast.plans import datasets, features, model
 from taskcast.sources.storage import (
     ensure_checkpoint_dir,
-    fingerprint,
     latest_version,
     mark_done,
     new_run_dir,
@@ -39,20 +38,23 @@ from taskcast.sources.storage import (
     work_root,
     write_parquet,
 )
-from taskcast.sources.tables import TASK_TABLES, TaskTables, table_path
+from taskcast.sources.tables import TaskTables
 from taskcast.sources.text import write_lines
 
 PARAMS = {"forest": ForestParams(), "boosted": BoostedParams()}
 # Models already loaded or trained in this process, by model folder.
 _LOADED: dict[str, PipelineModel] = {}
 # Bumped whenever the saved pipeline's layout changes, so older saves are not reused.
-MODEL_LAYOUT = 4
+MODEL_LAYOUT = 5
 
 
 def model_home(spark: SparkSession, data_dir: str, kind: str, as_of: int = AS_OF_MS) -> str:
-    """Folder of the model trained on this data version with these settings."""
-    inputs = fingerprint(spark, [table_path(data_dir, t) for t in TASK_TABLES])
-    key = f"{MODEL_LAYOUT}|{inputs}|{kind}|{as_of}|{PARAMS[kind]}|{TRAINING_WINDOW}"
+    """Folder of the models trained with these settings on the data folder ``data_dir``.
+
+    New files in the folder don't change it: scoring keeps the newest saved
+    model until training runs again.
+    """
+    key = f"{MODEL_LAYOUT}|{data_dir.rstrip('/')}|{kind}|{as_of}|{PARAMS[kind]}|{TRAINING_WINDOW}"
     digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     return f"{work_root(spark)}/taskcast/models/{kind}-{digest}"
 
@@ -83,13 +85,13 @@ def train_model(spark: SparkSession, data_dir: str, kind: str = "forest", home:
     return run
 
 
-def load_model(spark: SparkSession, data_dir: str, kind: str = "forest") -> tuple[PipelineModel, str]:
-    """The newest committed model for this data version, training one if there is none.
+def load_model(spark: SparkSession, data_dir: str, kind: str = "forest", run: str | None = None) -> tuple[PipelineModel, str]:
+    """The model saved in ``run``, or the newest committed one for this data folder.
 
-    Returns the pipeline and its run folder.
+    Trains a model if the folder has none. Returns the pipeline and its run folder.
     """
     home = model_home(spark, data_dir, kind)
-    run = latest_version(spark, home, prefix="m") or train_model(spark, data_dir, kind, home)
+    run = run or latest_version(spark, home, prefix="m") or train_model(spark, data_dir, kind, home)
     if run not in _LOADED:
         _LOADED[run] = model.load_saved_model(spark, run)
     return _LOADED[run], run
@@ -132,7 +134,7 @@ def evaluate_model(spark: SparkSession, data_dir: str, kind: str = "forest") ->
 
 def train_with_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a fresh forest, then evaluate it on the test set at once."""
-    run = train_model(spark, data_dir, "forest", new_run_dir(spark, "models"))
+    run = train_model(spark, data_dir, "forest")
     rows = model.with_errors(model.score(_LOADED[run], _test_rows(spark, data_dir)))
     return spark.read.parquet(write_parquet(rows, f"{run}/eval"))
 

@@ -85,37 +85,27 @@ def latest_eta_per_task(lines: DataFrame, run_time: int | None = None) -> DataFr
     return eta_per_run(parse_prediction_lines(run)).drop("run_time")
 
 
-def current_etas(lines: DataFrame) -> DataFrame:
+def newest_per_task(per_run: DataFrame) -> DataFrame:
     """Per task: ETA and run time of the newest run holding it, and the number of runs."""
-    per_run = eta_per_run(parse_prediction_lines(lines))
     return per_run.groupBy("taskid").agg(
         F.max(F.struct("run_time", "eta_s")).alias("_w"),
         F.count("*").cast("int").alias("n_runs"),
     ).select("taskid", "_w.eta_s", "_w.run_time", "n_runs")
 
 
-def merge_runs_into(current: DataFrame | None, per_run: DataFrame) -> DataFrame:
-    """Merge runs' (run_time, taskid, eta_s) rows into the keyed ETA table.
+def current_etas(lines: DataFrame) -> DataFrame:
+    """The newest ETA of every task in any run."""
+    return newest_per_task(eta_per_run(parse_prediction_lines(lines)))
 
-    Equivalent to merging the runs one after another in run order: a task
-    takes the ETA and run time of the newest merged run holding it and counts
-    one more run per merged run holding it; tasks in no merged run stay.
-    """
-    incoming = per_run.groupBy("taskid").agg(
-        F.max(F.struct("run_time", "eta_s")).alias("_w"), F.count("*").cast("int").alias("_k")
-    ).select("taskid", "_w.eta_s", "_w.run_time", "_k")
-    if current is None:
-        return incoming.select("taskid", "eta_s", "run_time", F.col("_k").alias("n_runs"))
-    j = current.alias("c").join(incoming.alias("n"), "taskid", "full_outer")
-    hit = F.col("n._k").isNotNull()
-    return j.select(
-        "taskid",
-        F.when(hit, F.col("n.eta_s")).otherwise(F.col("c.eta_s")).alias("eta_s"),
-        F.when(hit, F.col("n.run_time")).otherwise(F.col("c.run_time")).alias("run_time"),
-        (F.coalesce(F.col("c.n_runs"), F.lit(0)) + F.coalesce(F.col("n._k"), F.lit(0)))
-        .cast("int")
-        .alias("n_runs"),
+
+def merge_per_run(known: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """The best (run_time, taskid) rows of both, whichever order they arrived in."""
+    if known is None:
+        return incoming
+    best = known.unionByName(incoming).groupBy("run_time", "taskid").agg(
+        F.max(F.struct("submittime", "eta_s")).alias("_w")
     )
+    return best.select("run_time", "taskid", "_w.submittime", "_w.eta_s")
 
 
 def eta_revisions(lines: DataFrame) -> DataFrame:

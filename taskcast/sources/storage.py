@@ -145,22 +145,3 @@ def mark_done(spark: SparkSession, path: str) -> None:
     """Create an empty commit marker file ``path/_COMMITTED``."""
     fs, hpath = _hadoop_path(spark, path.rstrip("/") + "/_COMMITTED")
     fs.create(hpath, True).close()
-
-
-def fingerprint(spark: SparkSession, paths) -> str:
-    """Names, sizes and modification times of the files below ``paths``.
-
-    Identifies a version of the input data, so results derived from it (such
-    as a trained model) are reused only while the data is unchanged.
-    """
-    parts = []
-    for path in paths:
-        fs, hpath = _hadoop_path(spark, path)
-        if not fs.exists(hpath):
-            parts.append(f"{path}:missing")
-            continue
-        files = fs.listFiles(hpath, True)
-        while files.hasNext():
-            st = files.next()
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return "|".join(sorted(parts))

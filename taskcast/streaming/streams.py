@@ -98,16 +98,9 @@ def eta_upsert_stream(
         spark = batch.sparkSession
         per_run = etas.eta_per_run(etas.parse_prediction_lines(batch))
         prev = previous_version(spark, f"{table}/state", batch_id)
-        if prev is not None:
-            per_run = prev.unionByName(per_run)
-        state = per_run.groupBy("run_time", "taskid").agg(
-            F.max(F.struct("submittime", "eta_s")).alias("_w")
-        ).select("run_time", "taskid", "_w.submittime", "_w.eta_s")
+        state = etas.merge_per_run(prev, per_run)
         state = spark.read.parquet(write_version(state, f"{table}/state", batch_id))
-        current = state.groupBy("taskid").agg(
-            F.max(F.struct("run_time", "eta_s")).alias("_w"), F.count("*").cast("int").alias("n_runs")
-        ).select("taskid", "_w.eta_s", "_w.run_time", "n_runs")
-        write_version(current, f"{table}/etas", batch_id)
+        write_version(etas.newest_per_task(state), f"{table}/etas", batch_id)
 
     writer = lines_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)

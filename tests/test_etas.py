@@ -74,6 +74,10 @@ def test_merge_runs_is_idempotent_and_resumes(spark, scratch):
         assert got == {1: (10, 30, 3), 2: (2, 10, 1), 3: (2, 30, 1)}
     batch = {r.taskid: (r.eta_s, r.run_time, r.n_runs) for r in current_etas(lines).collect()}
     assert batch == got
+    # An older run and late lines of a merged run count as in a fresh merge.
+    late = spark.createDataFrame([(6, 5, "4,1000,1000"), (7, 20, "2,1000,3000"), (8, 30, "1,2000,9000")], LINES)
+    merged = merge_runs(spark, late, target)
+    assert sorted(merged.collect()) == sorted(current_etas(lines.union(late)).collect())
 
 
 def test_messages_parse_to_the_expected_maps(spark):
