@@ -6,23 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def coerce_numeric(text: Column | str, name: str) -> Column:
-    """Feature text to double: null or 'None' give 0.0, numeric text its value.
-
-    Any other text fails the job with an error naming the column and value,
-    independent of the session's ANSI setting.
-    """
-    s = F.col(text) if isinstance(text, str) else text
-    parsed = s.try_cast("double")
-    return (
-        F.when(s.isNull() | (s == "None"), F.lit(0.0))
-        .when(parsed.isNotNull(), parsed)
-        .otherwise(
-            F.raise_error(F.concat(F.lit(f"non-numeric value in {name}: '"), s, F.lit("'"))).cast(
-                "double"
-            )
-        )
-    )
+#: A decimal number, fixed or with an exponent. A cast alone would also take ``NaN``, ``Infinity``, ``5d`` and hex text.
+DECIMAL = "^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
 
 
 def default_label(c: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taskcast.functions.names import project_of, step_of
-from taskcast.functions.numeric import completion_seconds
+from taskcast.functions.numeric import DECIMAL, completion_seconds
 from taskcast.operators.quantiles import exact_percentiles
 from taskcast.operators.latest import latest_requests
 from taskcast.plans.backlog import with_json_group_key
@@ -25,8 +25,8 @@ def parse_prediction_lines(lines: DataFrame) -> DataFrame:
 
     A line must otherwise have exactly three fields: an integer task id and
     two decimal numbers (fixed or exponent form). Anything else fails the job
-    with an error quoting the line. The check sits in the task-id expression,
-    so no projection can prune it away.
+    with an error quoting the line. The check is a filter, so even a count of
+    the rows runs it.
     """
     fields = F.split(F.col("line"), ",", -1)
     rows = lines.where(F.instr(F.col("line"), ",") > 0).select(
@@ -35,13 +35,10 @@ def parse_prediction_lines(lines: DataFrame) -> DataFrame:
     f0, f1, f2 = (F.get(F.col("_f"), i) for i in range(3))
     sub = F.trim(f1).try_cast("double")
     pred = F.trim(f2).try_cast("double")
-    good = (F.size("_f") == 3) & f0.rlike(INTEGER) & sub.isNotNull() & pred.isNotNull()
-    taskid = F.when(good, F.trim(f0).cast("long")).otherwise(
-        F.raise_error(F.concat(F.lit("malformed prediction line: '"), F.col("line"), F.lit("'"))).cast(
-            "long"
-        )
-    )
-    return rows.select(
+    taskid = F.trim(f0).try_cast("long")
+    good = (F.size("_f") == 3) & f0.rlike(INTEGER) & taskid.isNotNull() & f1.rlike(DECIMAL) & f2.rlike(DECIMAL)
+    malformed = F.raise_error(F.concat(F.lit("malformed prediction line: '"), F.col("line"), F.lit("'")))
+    return rows.where(F.when(good, True).otherwise(malformed.cast("boolean"))).select(
         "line_id",
         "run_time",
         taskid.alias("taskid"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taskcast.config import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
+from taskcast.functions.numeric import DECIMAL
 
 INDEX_SUFFIX = "_idx"
 NUMERIC_SUFFIX = "_num"
@@ -63,7 +64,7 @@ def numeric_sql(name: str) -> str:
     """SQL for one numeric feature: null/'None' -> 0.0, numbers parsed, other text fails."""
     return (
         f"CASE WHEN {name} IS NULL OR {name} = 'None' THEN 0.0D "
-        f"WHEN try_cast({name} AS DOUBLE) IS NOT NULL THEN try_cast({name} AS DOUBLE) "
+        f"WHEN {name} RLIKE '{DECIMAL}' THEN try_cast({name} AS DOUBLE) "
         f"ELSE CAST(raise_error(concat('non-numeric value in {name}: ''', {name}, '''')) AS DOUBLE) END"
     )
 

@@ -39,6 +39,13 @@ def test_malformed_line_fails_the_job(spark, bad):
         parse_prediction_lines(df).collect()
 
 
+@pytest.mark.parametrize("bad", ["1,2,NaN", "1,2,Infinity", "1,2,5d", "1,0x10p1,5"])
+def test_only_decimal_numbers_pass_even_when_rows_are_counted(spark, bad):
+    lines = spark.createDataFrame([(1, 10, bad)], LINES)
+    with pytest.raises(Exception, match="malformed prediction line"):
+        parse_prediction_lines(lines).count()
+
+
 def test_latest_eta_tie_rules(spark):
     # (submittime, eta_s) of (1, 9), (2, 4), (2, 5) gives 5; the older run is ignored.
     rows = [

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from taskcast.functions.names import group_key, has_prefix, project_of, step_of
-from taskcast.functions.numeric import coerce_numeric, completion_seconds, whole_seconds
+from taskcast.functions.numeric import completion_seconds, whole_seconds
+from taskcast.plans.features import numeric_sql
 from taskcast.functions.params import decode_parameters, extract_parameters
 
 
@@ -61,15 +62,16 @@ def test_json_values_are_text(spark):
 
 
 def test_numeric_coercion(spark):
-    df = spark.createDataFrame([(None,), ("None",), ("2000",), ("2000.5",), ("1e3",)], "v string")
-    got = [r[0] for r in df.select(coerce_numeric("v", "ramcount")).collect()]
+    df = spark.createDataFrame([(None,), ("None",), ("2000",), ("2000.5",), ("1e3",)], "ramcount string")
+    got = [r[0] for r in df.select(F.expr(numeric_sql("ramcount"))).collect()]
     assert got == [0.0, 0.0, 2000.0, 2000.5, 1000.0]
 
 
-def test_numeric_coercion_names_column_and_value(spark):
-    df = spark.createDataFrame([("lots",)], "v string")
-    with pytest.raises(Exception, match="ramcount.*lots"):
-        df.select(coerce_numeric("v", "ramcount")).collect()
+@pytest.mark.parametrize("text", ["lots", "NaN", "Infinity", "5d", "0x10p1", ""])
+def test_numeric_coercion_names_column_and_value(spark, text):
+    df = spark.createDataFrame([(text,)], "ramcount string")
+    with pytest.raises(Exception, match=f"ramcount.*{text}"):
+        df.select(F.expr(numeric_sql("ramcount"))).collect()
 
 
 def test_completion_seconds_and_whole_seconds(spark):
