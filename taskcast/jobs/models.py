@@ -1,6 +1,6 @@
 """Model jobs: train, save, reload, evaluate and score the duration models.
 
-Models of one kind trained on one input-data version with one set of
+Models of one kind trained on one data folder with one set of
 settings live in ``<work>/taskcast/models/<kind>-<digest>``; each training run
 writes a fresh folder ``m<time>-<id>`` below it holding ``training/`` (the rows
 it was fitted on), ``regressor/`` (the tree ensemble), ``domains/`` (the
