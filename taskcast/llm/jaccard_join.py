@@ -7,8 +7,8 @@ similarity of at least 3/4. The join is exact:
    shingles (and one more) that comes first in an order shared by all nodes;
    linked nodes share a prefix shingle. Shingles that many documents hold come
    last in that order, so common passages bring nothing together.
-2. Nodes with a common prefix shingle form a candidate list. In a few passes, each
-   list compares all its nodes with one of them, another in each pass. This joins
+2. Nodes with a common prefix shingle form a candidate list, cut where the next
+   larger set is too large to link with the last. In a few passes, each list compares all its nodes with one of them, another in each pass. This joins
    the large groups of near copies with a few comparisons per member.
 3. Lists that still hold several groups are cut into tiles ordered by size. In a
    tile, hashed bitmaps of the sets bound each overlap from above, and only pairs
@@ -37,6 +37,10 @@ TILE_ROWS = 4096
 STAR_PASSES = 3
 #: Prefix shingles that one task sorts.
 TASK_ROWS = 2_000_000
+#: A node's first bits hold its set's size as a band, of which each doubling has this many.
+BANDS, HASH_BITS = 32, 54
+#: Sets that link are at most this many bands apart: log2(4/3) * BANDS, rounded up.
+NEAR_BANDS = 14
 
 
 def can_link(overlap, size_a, size_b):
@@ -57,6 +61,14 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(flags, bitorder="little").view(np.uint64)
 
 
+def node_name(shingles: np.ndarray) -> int:
+    """Name of a set that isn't empty: the band of its size, then a hash of its shingles."""
+    n = np.uint64(len(shingles))
+    hashed = mix(np.bitwise_xor.reduce(mix(shingles + n), keepdims=True) + n) >> np.uint64(64 - HASH_BITS)
+    band = np.uint64(int(np.log2(len(shingles)) * BANDS))
+    return int(_as_long(hashed | band << np.uint64(HASH_BITS))[0])
+
+
 def folded(bitmaps: np.ndarray, words: int) -> np.ndarray:
     """Bitmaps of the same sets with ``words`` 64-bit words."""
     while bitmaps.shape[-1] > words:
@@ -126,7 +138,7 @@ def profiles(docs: DataFrame) -> DataFrame:
             for words in text_words(batch.column(1)):
                 s = shingle_set(words)
                 n = len(s)
-                node = int(_as_long(mix(np.bitwise_xor.reduce(mix(s + np.uint64(n)), keepdims=True) + np.uint64(n)))[0]) if n else 0
+                node = node_name(s) if n else 0
                 if n == 0 or node in seen:  # copies within the task need no second prefix
                     rows.append((node, n, None, None))
                     continue
@@ -148,12 +160,12 @@ def profiles(docs: DataFrame) -> DataFrame:
 
 
 def candidate_lists(profiled: DataFrame) -> DataFrame:
-    """(list, node): the distinct lists of nodes that share a prefix shingle."""
+    """(list, node): the distinct lists of nodes that share a prefix shingle and are near in size."""
 
     def shared(batches: Iterable) -> Iterator:
         import pyarrow as pa
 
-        parts = [(np.asarray(b.column(0)), np.asarray(b.column(1))) for b in batches]
+        parts = [(np.asarray(b.column(0)), np.asarray(b.column(1)).view(np.uint64)) for b in batches]
         if not parts:
             return
         keys, nodes = (np.concatenate(x) for x in zip(*parts, strict=True))
@@ -163,15 +175,16 @@ def candidate_lists(profiled: DataFrame) -> DataFrame:
         new_key = np.r_[True, keys[1:] != keys[:-1]]
         keep = new_key | np.r_[True, nodes[1:] != nodes[:-1]]
         keys, nodes = keys[keep], nodes[keep]
-        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        bands = nodes >> np.uint64(HASH_BITS)  # ascending within a key, as nodes are
+        starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (bands[1:] > bands[:-1] + np.uint64(NEAR_BANDS))])
         counts = np.diff(np.r_[starts, len(keys)])
-        name = _as_long(mix(np.add.reduceat(mix(nodes.view(np.uint64)), starts) + counts.astype(np.uint64)))
+        name = _as_long(mix(np.add.reduceat(mix(nodes), starts) + counts.astype(np.uint64)))
         _, once = np.unique(name, return_index=True)  # many shingles bring the same nodes together
         chosen = np.zeros(len(starts), bool)
         chosen[once] = True
         chosen &= counts > 1
         rows = np.repeat(chosen, counts)
-        yield pa.RecordBatch.from_pydict({"list": np.repeat(name, counts)[rows], "node": nodes[rows]})
+        yield pa.RecordBatch.from_pydict({"list": np.repeat(name, counts)[rows], "node": _as_long(nodes[rows])})
 
     with_prefix = profiled.where(F.col("prefix").isNotNull())
     total = with_prefix.agg(F.sum(F.size("prefix"))).first()[0] or 0
@@ -299,6 +312,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     side = lambda column: nodes.select(F.col("node").alias(column), F.col("size").alias(f"size_{column}"), F.col("bitmap").alias(f"bitmap_{column}"))
     fits = 4 * F.least("size_a", "size_b") >= 3 * F.greatest("size_a", "size_b")
+    band = lambda column: F.shiftrightunsigned(column, HASH_BITS)
+    near = F.abs(band("a") - band("b")) <= NEAR_BANDS
     links = joined = None
     for turn in range(STAR_PASSES):
         member = lists.withColumn("component", F.col("node"))
@@ -309,7 +324,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         one = F.min(F.struct(order.alias("order"), F.col("node").alias("a"), F.col("component").alias("of")))
         several = (F.min("component") != F.max("component")) & (F.count("*") > (2 if turn else 1))  # two nodes need one comparison
         centres = member.groupBy("list").agg(one.alias("one"), several.alias("several")).where("several")
-        stars = member.join(centres.select("list", "one.a", "one.of"), "list").where("component <> of").select("a", F.col("node").alias("b")).distinct()
+        stars = member.join(centres.select("list", "one.a", "one.of"), "list").where("component <> of").select("a", F.col("node").alias("b")).where(near).distinct()
         stars = side("a").join(small_side(stored(stars, "stars")), "a").join(side("b"), "b").where(fits).select("a", "b", "size_a", "size_b", "bitmap_a", "bitmap_b")
         found = exact_links(docs, nodes, stars.mapInArrow(_bounded_pairs, "a long, b long"))
         links = found if links is None else links.union(found)
