@@ -29,7 +29,7 @@ from taskcast.llm.words import WIDTH, distinct, mix, shingle_set, text_words
 
 #: A shingle in this share of the documents is common; at most (mean set size / share) can be.
 COMMON_SHARE = 0.0005
-#: Bits of a bitmap. Long texts have as many as shingles; in shorter ones few shingles hide behind each other.
+#: Fewest bits of a bitmap. Large sets have two to four for each shingle, so that few shingles hide behind each other.
 LEAST_BITS = 2048
 #: Most members of one side of a tile.
 TILE_ROWS = 4096
@@ -54,8 +54,8 @@ def prefix_length(size: int) -> int:
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """Bitmap of a set, with as many bits as its size rounded up to a power of two, ``LEAST_BITS`` at least."""
-    bits = max(LEAST_BITS, 1 << int(len(shingles) - 1).bit_length())
+    """Bitmap of a set, with twice its size in bits, rounded up to a power of two, ``LEAST_BITS`` at least."""
+    bits = max(LEAST_BITS, 2 << int(len(shingles) - 1).bit_length())
     flags = np.zeros(bits, np.uint8)
     flags[(shingles & np.uint64(bits - 1)).astype(np.int64)] = 1
     return np.packbits(flags, bitorder="little").view(np.uint64)
@@ -325,7 +325,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         several = (F.min("component") != F.max("component")) & (F.count("*") > (2 if turn else 1))  # two nodes need one comparison
         centres = member.groupBy("list").agg(one.alias("one"), several.alias("several")).where("several")
         stars = member.join(centres.select("list", "one.a", "one.of"), "list").where("component <> of").select("a", F.col("node").alias("b")).where(near).distinct()
-        stars = side("a").join(small_side(stored(stars, "stars")), "a").join(side("b"), "b").where(fits).select("a", "b", "size_a", "size_b", "bitmap_a", "bitmap_b")
+        stars = stored(stars, "stars")
+        second = side("b").join(small_side(stored(stars.select("b").distinct(), "members")), "b", "left_semi")
+        stars = side("a").join(small_side(stars), "a").join(second, "b").where(fits).select("a", "b", "size_a", "size_b", "bitmap_a", "bitmap_b")
         found = exact_links(docs, nodes, stars.mapInArrow(_bounded_pairs, "a long, b long"))
         links = found if links is None else links.union(found)
         joined = connected(links)
