@@ -4,22 +4,11 @@
 percentile at each probability with linear interpolation at rank p*(n-1) of
 the ascending values (the NumPy / SQL ``percentile_cont`` definition).
 
-Two physical strategies give the same numbers:
-
-* **Bounded groups.** When every group holds at most ``max_group_distinct``
-  distinct values (checked first with a fixed-size HyperLogLog sketch per
-  group), Spark's ``percentile`` aggregate runs with map-side partial
-  aggregation; its per-group buffer is a value -> count map, bounded by the
-  check.
-* **Unbounded groups.** A hot group can hold a third of all rows and billions
-  of distinct values, far too many for one task's memory. The values are first
-  counted per (group, value) (partial aggregation; the shuffle spreads a hot
-  group over all partitions by value). Each wanted rank is then located by a
-  distributed radix selection: a histogram of at most ``buckets`` value ranges
-  per target rank narrows the candidate range until it spans at most
-  ``max_group_distinct`` values, and a final window over only those
-  candidates picks the exact value. Every step is an aggregation or a join
-  with the small target table; no task ever holds a whole group.
+One plan serves every size. Values are counted per (group, value), which
+spreads a hot group over all partitions. The counts are summed per group and
+fixed-width range of values; running sums over these ranges show which one
+holds each wanted rank. Only the values of those ranges are then put in order,
+and a range has at most 65,536 different ones.
 """
 
 from __future__ import annotations
@@ -29,41 +18,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taskcast.sources.storage import cut_lineage
-
-# Upper bound on distinct values a single task may hold for one group. The
-# in-memory path keeps up to 128 group buffers per task before Spark's
-# object aggregation falls back to sorting, so this bounds a task's buffers
-# to a few hundred MB.
-DEFAULT_MAX_GROUP_DISTINCT = 200_000
-# Width of one radix histogram (value ranges per target rank and pass).
-DEFAULT_BUCKETS = 65_536
-# Target tables up to this many rows are broadcast; beyond, they are shuffled
-# (adaptive execution then splits skewed partitions of the large side).
-BROADCAST_TARGET_ROWS = 2_000_000
-
-
-def _join_small(big: DataFrame, small: DataFrame, keys: Sequence[str], small_rows: int) -> DataFrame:
-    """Inner join on null-safe keys, broadcasting ``small`` only when its row count allows."""
-    b = big.alias("b")
-    s = small.alias("s")
-    if small_rows <= BROADCAST_TARGET_ROWS:
-        s = F.broadcast(s)
-    cond = None
-    for k in keys:
-        c = F.col(f"b.{k}").eqNullSafe(F.col(f"s.{k}"))
-        cond = c if cond is None else (cond & c)
-    other = [c for c in small.columns if c not in keys]
-    return b.join(s, cond, "inner").select(
-        *[F.col(f"b.{c}") for c in big.columns], *[F.col(f"s.{c}") for c in other]
-    )
+# A range spans 2**16 values; in milliseconds, about a minute.
+RANGE_BITS = 16
 
 
 def _interpolate(x0: Column, x1: Column, h: Column, r0: Column, r1: Column) -> Column:
     """Linear interpolation at fractional rank h between ranks r0 <= h <= r1.
 
-    Written as Spark's ``percentile`` aggregate evaluates it, so both
-    strategies return bit-identical doubles.
+    Written as Spark's ``percentile`` aggregate evaluates it, so both return
+    bit-identical doubles.
     """
     return F.when(r0 == r1, x0).otherwise((r1 - h) * x0 + (h - r0) * x1)
 
@@ -75,147 +38,67 @@ def exact_percentiles(
     probs: Sequence[float],
     names: Sequence[str],
     transform: Callable[[Column], Column] = lambda c: c.cast("double"),
-    max_group_distinct: int = DEFAULT_MAX_GROUP_DISTINCT,
-    buckets: int = DEFAULT_BUCKETS,
     count_name: str = "n",
-    strategy: str = "auto",
     weight: str | None = None,
+    member_of: str | None = None,
 ) -> DataFrame:
     """Per-group exact percentiles of an integral ``value`` column.
 
     ``weight`` names an optional positive integral column giving how many
     times each row's value occurs (a pre-aggregated value count).
+    ``member_of`` names an optional array column: a row then counts in one group
+    for each of its elements, and the element is a key of the result under the
+    same name. Counts are copied to the elements, not rows.
 
     Nulls in ``value`` are ignored; null keys form their own group. The
     percentile is interpolated between ``transform(v)`` of the two neighbouring
     order statistics, so ``transform=lambda c: c / 1000.0`` yields seconds from
     milliseconds exactly as a percentile over the seconds column would.
-    ``strategy`` is 'auto', 'aggregate' (bounded groups) or 'select'.
-    Returns ``keys + [count_name] + names``.
+    Returns ``[member_of] + keys + [count_name] + names``.
     """
     keys = list(keys)
-    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    data = df.select(*keys, F.col(value).cast("long").alias("_v"), w.alias("_wt")).where(
-        F.col("_v").isNotNull()
-    )
-    if strategy == "auto":
-        widest = (
-            data.groupBy(*keys)
-            .agg(F.approx_count_distinct("_v", 0.02).alias("d"))
-            .agg(F.max("d"))
-            .first()[0]
-        )
-        # The sketch's error is ~2%; allow for it before trusting the bound.
-        strategy = "aggregate" if (widest or 0) * 1.1 <= max_group_distinct else "select"
-    if strategy == "aggregate":
-        return _percentiles_by_aggregate(data, keys, probs, names, transform, count_name)
-    if strategy == "select":
-        return _percentiles_by_selection(
-            data, keys, probs, names, transform, max_group_distinct, buckets, count_name
-        )
-    raise ValueError(f"unknown strategy {strategy!r}")
-
-
-def _percentiles_by_aggregate(data, keys, probs, names, transform, count_name) -> DataFrame:
-    x = transform(F.col("_v"))
-    agg = data.groupBy(*keys).agg(
-        F.sum("_wt").alias(count_name), F.percentile(x, list(probs), F.col("_wt")).alias("_p")
-    )
-    return agg.select(
-        *keys, count_name, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)]
-    )
-
+    groups = [member_of, *keys] if member_of else keys
+    times = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    data = df.select(*groups, F.col(value).cast("long").alias("_v"), times.alias("_c"))
+    counts = data.where(F.col("_v").isNotNull()).groupBy(*groups, "_v").agg(F.sum("_c").alias("_c"))
+    counts = counts.withColumn("_range", F.shiftright("_v", RANGE_BITS))
+
+    ranges = counts.groupBy(*groups, "_range").agg(F.sum("_c").alias("_c"))
+    if member_of:
+        ranges = ranges.withColumn(member_of, F.explode(member_of)).groupBy(*groups, "_range").agg(F.sum("_c").alias("_c"))
+    group = Window.partitionBy(*groups)
+    ranges = ranges.withColumn("_end", F.sum("_c").over(group.orderBy("_range"))).withColumn(count_name, F.sum("_c").over(group))
 
-def _percentiles_by_selection(
-    data, keys, probs, names, transform, max_group_distinct, buckets, count_name
-) -> DataFrame:
-    # Distinct (group, value) pairs with multiplicities; materialised because
-    # every refinement pass reads it.
-    counts = cut_lineage(data.groupBy(*keys, "_v").agg(F.sum("_wt").alias("_c")))
-    stats = counts.groupBy(*keys).agg(
-        F.sum("_c").alias(count_name), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
-    )
     # Each probability needs the order statistics at floor(h) and ceil(h).
-    h_cols = [(F.lit(p) * (F.col(count_name) - 1)) for p in probs]
-    ranks = F.array_distinct(
-        F.flatten(F.array(*[F.array(F.floor(h).cast("long"), F.ceil(h).cast("long")) for h in h_cols]))
-    )
-    cand = cut_lineage(
-        stats.select(*keys, "_lo", "_hi", F.explode(ranks).alias("_rank")).withColumn(
-            "_below", F.lit(0).cast("long")
-        )
-    )
-    n_targets = cand.count()
-    max_width = max(int(max_group_distinct), 1)
-    width = F.col("_hi") - F.col("_lo") + 1
-    range_cols = [*keys, "_lo", "_hi", "_below"]
-
-    def by_range(targets: DataFrame) -> DataFrame:
-        # Ranks sharing a candidate range share one pass over its values.
-        return targets.groupBy(*range_cols).agg(F.collect_list("_rank").alias("_ranks"))
-
-    def ranks_hit(cum: str, cnt: str) -> Column:
-        # The ranks whose position inside the range falls in [cum - cnt, cum).
-        return F.filter(
-            "_ranks",
-            lambda r: (F.col(cum) - F.col(cnt) <= r - F.col("_below")) & (r - F.col("_below") < F.col(cum)),
-        )
-
-    while True:
-        open_targets = cand.where(width > max_width)
-        if open_targets.isEmpty():
-            break
-        done = cand.where(width <= max_width)
-        step = F.greatest(F.ceil(width / F.lit(buckets)).cast("long"), F.lit(1).cast("long"))
-        ranges = by_range(open_targets).withColumn("_w", step)
-        joined = _join_small(counts, ranges, keys, n_targets).where(
-            (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-        )
-        hist = (
-            joined.withColumn("_b", F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("long"))
-            .groupBy(*range_cols, "_ranks", "_w", "_b")
-            .agg(F.sum("_c").alias("_bc"))
-        )
-        w = Window.partitionBy(*range_cols).orderBy("_b")
-        hist = hist.withColumn("_cum", F.sum("_bc").over(w))
-        hit = hist.select(
-            *range_cols, "_w", "_b", "_bc", "_cum", F.explode(ranks_hit("_cum", "_bc")).alias("_rank")
-        )
-        refined = hit.select(
-            *keys,
-            (F.col("_lo") + F.col("_b") * F.col("_w")).alias("_nlo"),
-            F.least(F.col("_hi"), F.col("_lo") + (F.col("_b") + 1) * F.col("_w") - 1).alias("_nhi"),
-            "_rank",
-            (F.col("_below") + F.col("_cum") - F.col("_bc")).alias("_nbelow"),
-        ).select(
-            *keys,
-            F.col("_nlo").alias("_lo"),
-            F.col("_nhi").alias("_hi"),
-            "_rank",
-            F.col("_nbelow").alias("_below"),
-        )
-        cand = cut_lineage(done.select(*keys, "_lo", "_hi", "_rank", "_below").unionByName(refined))
-    # Final pass: every candidate range spans at most max_width values; one
-    # running count per range places all of its ranks.
-    joined = _join_small(counts, by_range(cand), keys, n_targets).where(
-        (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+    at = [F.lit(float(p)) * (F.col(count_name) - 1) for p in probs]
+    wanted = F.array_distinct(F.array(*[f(h).cast("long") for h in at for f in (F.floor, F.ceil)]))
+
+    def ranks_in(ranks: Column | str, end: Column) -> Column:
+        return F.filter(ranks, lambda r: (r >= end - F.col("_c")) & (r < end))
+
+    held = ranges.withColumn("_ranks", ranks_in(wanted, F.col("_end"))).where(F.size("_ranks") > 0)
+    held = held.select(
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)],
+        F.col("_range").alias("_held"), (F.col("_end") - F.col("_c")).alias("_below"), count_name, "_ranks",
     )
-    w = Window.partitionBy(*range_cols).orderBy("_v")
-    ranked = joined.withColumn("_cum", F.sum("_c").over(w))
-    picked = ranked.select(*keys, "_v", F.explode(ranks_hit("_cum", "_c")).alias("_rank"))
-    order_stats = picked.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("_rank", F.col("_v").alias("_x")))).alias("_m")
+    same = F.col("_range") == F.col("_held")
+    for i, g in enumerate(groups):
+        same &= F.array_contains(g, F.col(f"_g{i}")) if g == member_of else F.col(g).eqNullSafe(F.col(f"_g{i}"))
+    inside = counts.join(held, same).select(
+        *[F.col(f"_g{i}").alias(g) for i, g in enumerate(groups)], "_range", "_v", "_c", "_below", count_name, "_ranks"
     )
-    out = _join_small(stats.select(*keys, count_name), order_stats, keys, n_targets)
-    cols = []
-    for p, name in zip(probs, names):
-        h = F.lit(p) * (F.col(count_name) - 1)
-        r0 = F.floor(h).cast("long")
-        r1 = F.ceil(h).cast("long")
-        x0 = transform(F.element_at("_m", r0))
-        x1 = transform(F.element_at("_m", r1))
-        cols.append(_interpolate(x0, x1, h, r0, r1).alias(name))
-    return out.select(*keys, count_name, *cols)
+    if member_of:  # rows of one value can come from different arrays
+        inside = inside.groupBy(*groups, "_range", "_v", "_below", count_name, "_ranks").agg(F.sum("_c").alias("_c"))
+    end = F.col("_below") + F.sum("_c").over(Window.partitionBy(*groups, "_range").orderBy("_v"))
+    picked = inside.withColumn("_end", end).select(*groups, count_name, "_v", F.explode(ranks_in("_ranks", F.col("_end"))).alias("_rank"))
+    found = picked.groupBy(*groups, count_name).agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_at"))
+
+    results = []
+    for h, name in zip(at, names, strict=True):
+        low, high = F.floor(h).cast("long"), F.ceil(h).cast("long")
+        x0, x1 = transform(F.element_at("_at", low)), transform(F.element_at("_at", high))
+        results.append(_interpolate(x0, x1, h, low, high).alias(name))
+    return found.select(*groups, count_name, *results)
 
 
 def approx_percentile(

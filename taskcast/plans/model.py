@@ -51,8 +51,10 @@ def regressor(params: ForestParams | BoostedParams, max_bins: int):
     )
 
 
-# Training rows per partition: tree training aggregates split statistics per
-# partition, so tiny partitions only add scheduling overhead.
+# Training rows are dealt to so many partitions at least, and to more once each
+# would hold over ROWS_PER_PARTITION. Both are fixed, since the partitioning
+# decides which rows the trees draw: another cluster must grow the same trees.
+TRAINING_PARTITIONS = 8
 ROWS_PER_PARTITION = 200_000
 
 
@@ -63,9 +65,9 @@ def fit_duration_model(
 ) -> tuple[PipelineModel, DataFrame]:
     """Learn domains from ``training`` and fit the pipeline; returns (model, domains).
 
-    Rows are hash-partitioned by task id to a count derived from the row count
-    and the cluster's cores (or given) and sorted within partitions, so the same data and seed give
-    the same trees. Bins are max(configured, largest arity) so every category
+    Rows are hash-partitioned by task id, to a count that follows from the row
+    count alone (or is given), and sorted within partitions, so the same data
+    and seed give the same trees on any cluster. Bins are max(configured, largest arity) so every category
     gets its own bin.
     """
     domains = category_domains(training)
@@ -78,13 +80,7 @@ def fit_duration_model(
             f"training set has {n_rows} rows but a categorical feature needs {largest} bins; "
             "use a longer window"
         )
-    by_rows = -(-n_rows // ROWS_PER_PARTITION)
-    if isinstance(params, ForestParams):
-        # A forest grows many trees at once, so every core gets a share.
-        partitions = partitions or max(training.sparkSession.sparkContext.defaultParallelism, by_rows)
-    else:
-        # Boosting grows one tree per round; small inputs gain nothing from splitting.
-        partitions = partitions or max(1, by_rows)
+    partitions = partitions or max(TRAINING_PARTITIONS, -(-n_rows // ROWS_PER_PARTITION))
     ordered = training.repartition(partitions, "taskid").sortWithinPartitions(*training.columns)
     pipeline = Pipeline(stages=[*encoding_stages(labels), regressor(params, max_bins)])
     return pipeline.fit(ordered), domains

@@ -25,15 +25,15 @@ def _seconds(c):
 
 
 def thresholds_from_set(
-    rows: DataFrame, prob: float = THRESHOLD_PROB, extra_keys=(), with_count: bool = False, **kw
+    rows: DataFrame, prob: float = THRESHOLD_PROB, with_count: bool = False, member_of: str | None = None
 ) -> DataFrame:
     """group_key -> threshold_s from threshold-set rows (optionally also n)."""
     keyed = rows.select(
-        *extra_keys,
+        *([member_of] if member_of else []),
         group_key("project", "productionstep", "workinggroup").alias("group_key"),
         "duration",
     )
-    return thresholds_from_keyed(keyed, prob, extra_keys, with_count, **kw)
+    return thresholds_from_keyed(keyed, prob, with_count, member_of=member_of)
 
 
 def duration_counts(rows: DataFrame) -> DataFrame:
@@ -47,39 +47,37 @@ def duration_counts(rows: DataFrame) -> DataFrame:
 def thresholds_from_keyed(
     keyed: DataFrame,
     prob: float = THRESHOLD_PROB,
-    extra_keys=(),
     with_count: bool = False,
     weight: str | None = None,
-    **kw,
+    member_of: str | None = None,
 ) -> DataFrame:
     """Thresholds from rows already carrying group_key and duration (and optional counts)."""
-    keys = [*extra_keys, "group_key"]
     p = exact_percentiles(
-        keyed, keys, "duration", [prob], ["_p"], transform=_seconds, weight=weight, **kw
+        keyed, ["group_key"], "duration", [prob], ["_p"], transform=_seconds, weight=weight, member_of=member_of
     )
-    cols = [*keys, whole_seconds(F.col("_p")).alias("threshold_s")]
+    cols = [*([member_of] if member_of else []), "group_key", whole_seconds(F.col("_p")).alias("threshold_s")]
     if with_count:
         cols.append(F.col("n"))
     return p.select(*cols)
 
 
-def duration_thresholds(runs: DataFrame, window: Window = THRESHOLD_WINDOW, **kw) -> DataFrame:
+def duration_thresholds(runs: DataFrame, window: Window = THRESHOLD_WINDOW) -> DataFrame:
     """Whole-second exact p95 run time per group key over the window."""
-    return thresholds_from_set(threshold_set(runs, window), **kw)
+    return thresholds_from_set(threshold_set(runs, window))
 
 
-def duration_quantiles(runs: DataFrame, window: Window = THRESHOLD_WINDOW, **kw) -> DataFrame:
+def duration_quantiles(runs: DataFrame, window: Window = THRESHOLD_WINDOW) -> DataFrame:
     """Count, exact p50/p90/p95/p99 and extremes in seconds per (project, step, group)."""
     rows = threshold_set(runs, window)
     keys = ["project", "productionstep", "workinggroup"]
     names = ["p50", "p90", "p95", "p99", "min_s", "max_s"]
     return exact_percentiles(
-        rows, keys, "duration", [0.5, 0.9, 0.95, 0.99, 0.0, 1.0], names, transform=_seconds, **kw
+        rows, keys, "duration", [0.5, 0.9, 0.95, 0.99, 0.0, 1.0], names, transform=_seconds
     )
 
 
 def queue_time_quantiles(
-    production: DataFrame, window: Window = THRESHOLD_WINDOW, **kw
+    production: DataFrame, window: Window = THRESHOLD_WINDOW
 ) -> DataFrame:
     """Exact p50/p95 and maximum of submit-to-start time (s) per project and step."""
     rows = extract(production, "submit_time", window, "completed", ("start_time",)).select(
@@ -94,19 +92,18 @@ def queue_time_quantiles(
         [0.5, 0.95, 1.0],
         ["p50_s", "p95_s", "max_s"],
         transform=_seconds,
-        **kw,
     )
 
 
 def threshold_drift(
-    runs: DataFrame, days: int = 180, as_of: int = AS_OF_MS, lag_ms: int = WEEK_MS, **kw
+    runs: DataFrame, days: int = 180, as_of: int = AS_OF_MS, lag_ms: int = WEEK_MS
 ) -> DataFrame:
     """This refresh's thresholds beside the previous refresh's, per group key.
 
     Both refreshes come from one scan: the history of the last two refreshes,
     folded into one row per group key.
     """
-    both = threshold_history(runs, refreshes=2, days=days, as_of=as_of, period_ms=lag_ms, **kw)
+    both = threshold_history(runs, refreshes=2, days=days, as_of=as_of, period_ms=lag_ms)
     now = F.col("refresh_ms") == F.lit(as_of)
     out = both.groupBy("group_key").agg(
         F.max(F.when(now, F.col("threshold_s"))).alias("threshold_now"),
@@ -130,13 +127,11 @@ def threshold_history(
     days: int = 180,
     as_of: int = AS_OF_MS,
     period_ms: int = WEEK_MS,
-    **kw,
 ) -> DataFrame:
     """Thresholds as each of the last ``refreshes`` periodic refreshes produced them.
 
-    One scan: each run row is copied once to every refresh whose window holds
-    its start time (about days/period copies), then all refreshes are
-    aggregated together keyed by (refresh_ms, group_key).
+    One scan: run times are counted by the refreshes whose windows hold them,
+    and these counts, not the rows, are copied to each refresh.
     """
     span = days * DAY_MS
     # Whole days covering every refresh window; rows in no window are dropped below.
@@ -151,15 +146,14 @@ def threshold_history(
     ks = F.when(k_lo <= k_hi, F.sequence(k_lo.cast("long"), k_hi.cast("long"))).otherwise(
         F.array().cast("array<bigint>")
     )
-    expanded = rows.select(
-        F.explode(ks).alias("k"),
+    counted = rows.select(
+        F.transform(ks, lambda k: F.lit(as_of) - k * F.lit(period_ms)).alias("refresh_ms"),
         project_of("taskname").alias("project"),
         step_of("taskname").alias("productionstep"),
         "workinggroup",
         (F.col("endtime") - F.col("starttime")).alias("duration"),
-    ).where(F.col("k") >= 0)
-    expanded = expanded.withColumn("refresh_ms", F.lit(as_of) - F.col("k") * F.lit(period_ms))
-    out = thresholds_from_set(expanded, extra_keys=["refresh_ms"], with_count=True, **kw)
+    )
+    out = thresholds_from_set(counted, with_count=True, member_of="refresh_ms")
     return out.select("refresh_ms", "group_key", "threshold_s", "n")
 
 
@@ -176,22 +170,25 @@ def approx_duration_thresholds(
 
 
 def lead_time_quantiles(
-    production: DataFrame, runs: DataFrame, window: Window = THRESHOLD_WINDOW, **kw
+    production: DataFrame, runs: DataFrame, window: Window = THRESHOLD_WINDOW
 ) -> DataFrame:
     """Submit-to-end time (s) of completed production tasks per project and step.
 
     This is the span a submit-based ETA has to cover: queue time plus run
     time. Production rows are filtered on their submit time, run rows must be
-    completed with an end time; the inner join on the task id keeps repeats.
+    completed with an end time. A task counts once, with its first submit time
+    and its last end, however often its rows repeat.
     """
-    prod = extract(production, "submit_time", window, "completed").select(
+    prod = extract(production, "submit_time", window, "completed").groupBy("taskid").agg(
+        F.min(F.struct("submit_time", "taskname")).alias("first")
+    ).select(
         "taskid",
-        "submit_time",
-        project_of("taskname").alias("project"),
-        step_of("taskname").alias("productionstep"),
+        "first.submit_time",
+        project_of("first.taskname").alias("project"),
+        step_of("first.taskname").alias("productionstep"),
     )
-    ended = runs.where(F.col("status").isin("done", "finished") & F.col("endtime").isNotNull()).select(
-        "taskid", "endtime"
+    ended = runs.where(F.col("status").isin("done", "finished") & F.col("endtime").isNotNull()).groupBy("taskid").agg(
+        F.max("endtime").alias("endtime")
     )
     rows = prod.join(ended, "taskid").select(
         "project", "productionstep", (F.col("endtime") - F.col("submit_time")).alias("lead")
@@ -203,5 +200,4 @@ def lead_time_quantiles(
         [0.5, 0.95, 1.0],
         ["p50_s", "p95_s", "max_s"],
         transform=_seconds,
-        **kw,
     )

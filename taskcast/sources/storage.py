@@ -135,12 +135,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(work_root(spark) + "/taskcast/checkpoints")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and drop its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def mark_done(spark: SparkSession, path: str) -> None:
     """Create an empty commit marker file ``path/_COMMITTED``."""
     fs, hpath = _hadoop_path(spark, path.rstrip("/") + "/_COMMITTED")

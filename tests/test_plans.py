@@ -42,12 +42,16 @@ def test_no_python_evaluation_in_plans(spark, sf001):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_percentiles_aggregate_partially_before_the_shuffle(spark, sf001):
+def test_percentiles_aggregate_partially_and_start_no_job(spark, sf001):
     from taskcast.plans.thresholds import duration_thresholds
 
-    df = duration_thresholds(TaskTables(spark, sf001).runs, strategy="aggregate")
+    runs = TaskTables(spark, sf001).runs
+    jobs = lambda: len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    before = jobs()
+    df = duration_thresholds(runs)
+    assert jobs() == before
     jvm = df.sparkSession.sparkContext._jvm
     tree = jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
     # The tree prints the final aggregate, then the shuffle, then the map-side partial.
-    assert "partial_percentile" in tree
-    assert tree.index("partial_percentile") > tree.index("Exchange hashpartitioning")
+    assert "partial_sum" in tree
+    assert tree.rindex("partial_sum") > tree.index("Exchange hashpartitioning")

@@ -1,4 +1,4 @@
-"""Exact percentiles: both strategies agree with NumPy, including a skewed hot group."""
+"""Exact percentiles agree with NumPy and with Spark's aggregate, including a skewed hot group."""
 
 from __future__ import annotations
 
@@ -36,19 +36,10 @@ def _expected(rows):
     return {k: (len(v), [float(np.percentile(v, p * 100)) for p in PROBS]) for k, v in groups.items()}
 
 
-@pytest.mark.parametrize(
-    "kw",
-    [
-        {"strategy": "aggregate"},
-        {"strategy": "select", "max_group_distinct": 50, "buckets": 16},
-        {"strategy": "select", "max_group_distinct": 1, "buckets": 4},
-        {"strategy": "auto"},
-    ],
-)
-def test_exact_percentiles_match_numpy(spark, kw):
+def test_exact_percentiles_match_numpy(spark):
     rows = _data()
     df = spark.createDataFrame(rows, "k string, v long")
-    out = exact_percentiles(df, ["k"], "v", PROBS, NAMES, transform=lambda c: c / 1000.0, **kw)
+    out = exact_percentiles(df, ["k"], "v", PROBS, NAMES, transform=lambda c: c / 1000.0)
     got = {r.k: (r.n, [r[n] for n in NAMES]) for r in out.collect()}
     want = _expected(rows)
     assert set(got) == set(want)
@@ -60,10 +51,9 @@ def test_exact_percentiles_match_numpy(spark, kw):
 def test_threshold_examples(spark):
     rows = [("a", 10000), ("a", 20000), ("a", 30000), ("a", 40000), ("b", 7900), ("c", -1900)]
     df = spark.createDataFrame(rows, "k string, v long")
-    for strategy in ("aggregate", "select"):
-        out = exact_percentiles(df, ["k"], "v", [0.95], ["p"], lambda c: c / 1000.0, strategy=strategy)
-        got = {r.k: r.t for r in out.select("k", whole_seconds(F.col("p")).alias("t")).collect()}
-        assert got == {"a": 38, "b": 7, "c": -1}
+    out = exact_percentiles(df, ["k"], "v", [0.95], ["p"], lambda c: c / 1000.0)
+    got = {r.k: r.t for r in out.select("k", whole_seconds(F.col("p")).alias("t")).collect()}
+    assert got == {"a": 38, "b": 7, "c": -1}
 
 
 def test_approx_percentile_rank_bound(spark):
@@ -81,38 +71,38 @@ def test_approx_percentile_rank_bound(spark):
         assert lo <= r.p <= hi
 
 
-@pytest.mark.parametrize("strategy", ["aggregate", "select"])
-def test_weighted_counts_equal_repeated_rows(spark, strategy):
+def test_weighted_counts_equal_repeated_rows(spark):
     rows = _data()
     df = spark.createDataFrame(rows, "k string, v long")
     counts = df.groupBy("k", "v").count()
-    kw = {"strategy": strategy}
-    if strategy == "select":
-        kw.update(max_group_distinct=20, buckets=8)
-    a = exact_percentiles(df, ["k"], "v", PROBS, NAMES, lambda c: c / 1000.0, **kw)
-    b = exact_percentiles(counts, ["k"], "v", PROBS, NAMES, lambda c: c / 1000.0, weight="count", **kw)
+    a = exact_percentiles(df, ["k"], "v", PROBS, NAMES, lambda c: c / 1000.0)
+    b = exact_percentiles(counts, ["k"], "v", PROBS, NAMES, lambda c: c / 1000.0, weight="count")
     assert {r.k: tuple(r) for r in a.collect()} == {r.k: tuple(r) for r in b.collect()}
 
 
-def test_strategies_agree_bit_for_bit(spark):
+def test_same_doubles_as_the_aggregate(spark):
     df = spark.createDataFrame(_data(), "k string, v long")
-    a = exact_percentiles(df, ["k"], "v", PROBS, NAMES, lambda c: c / 1000.0, strategy="aggregate")
-    b = exact_percentiles(
-        df, ["k"], "v", PROBS, NAMES, lambda c: c / 1000.0, strategy="select", max_group_distinct=10, buckets=8
-    )
-    assert {r.k: tuple(r) for r in a.collect()} == {r.k: tuple(r) for r in b.collect()}
+    a = exact_percentiles(df, ["k"], "v", PROBS, NAMES, lambda c: c / 1000.0)
+    b = df.groupBy("k").agg(F.count("v").alias("n"), F.percentile(F.col("v") / 1000.0, PROBS).alias("p"))
+    assert {r.k: tuple(r)[1:] for r in a.collect()} == {r.k: (r.n, *r.p) for r in b.collect()}
 
 
-def test_thresholds_by_selection_match_sql(spark, sf001):
-    from taskcast.plans.thresholds import duration_quantiles, duration_thresholds
-    from taskcast.sources.tables import TaskTables
-    from tests.oracle import assert_matches, reference_sql
+def test_rows_count_in_each_group_they_belong_to(spark):
+    rows = [("a", [1, 2], 10), ("a", [2], 10), ("a", [2, 3], 200_000), ("a", [], 5), (None, [1], 7), ("a", [1], None)]
+    df = spark.createDataFrame(rows, "k string, m array<long>, v long")
+    got = exact_percentiles(df, ["k"], "v", [0.5, 1.0], ["p50", "p100"], member_of="m").collect()
+    assert sorted(tuple(r) for r in got if r.k) == [(1, "a", 1, 10.0, 10.0), (2, "a", 3, 10.0, 200_000.0), (3, "a", 1, 200_000.0, 200_000.0)]
+    assert [tuple(r) for r in got if r.k is None] == [(1, None, 1, 7.0, 7.0)]
 
-    runs = TaskTables(spark, sf001).runs
-    sql = reference_sql()
-    forced = {"strategy": "select", "max_group_distinct": 3, "buckets": 16}
-    assert_matches(duration_thresholds(runs, **forced), sql["duration_thresholds"], sf001)
-    assert_matches(duration_quantiles(runs, **forced), sql["duration_quantiles"], sf001)
+
+def test_lead_time_counts_tasks(spark):
+    from taskcast.config import AS_OF_MS, DAY_MS
+    from taskcast.plans.thresholds import lead_time_quantiles
+
+    t, name = AS_OF_MS - DAY_MS, "mc25.1.x.simul.e1"
+    production = spark.createDataFrame([(1, name, "done", t)] * 2, "taskid long, taskname string, status string, submit_time long")
+    runs = spark.createDataFrame([(1, "done", t + 1000), (1, "done", t + 5000)], "taskid long, status string, endtime long")
+    assert [tuple(r) for r in lead_time_quantiles(production, runs).collect()] == [("mc25", "simul", 1, 5.0, 5.0, 5.0)]
 
 
 def test_history_expansion_matches_separate_refreshes(spark, sf001):
