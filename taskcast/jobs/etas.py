@@ -27,14 +27,19 @@ def eta_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return etas.eta_revisions(TaskTables(spark, data_dir).prediction_lines)
 
 
-def _write_messages(df: DataFrame, target: str, force: bool) -> str | None:
-    """Write one JSON message per line as a new text version; returns its folder.
+def _published(out: DataFrame, target: str | None, force: bool) -> DataFrame:
+    """Write one JSON message per line as a new text version; returns the messages.
 
-    An empty result publishes nothing: no version is written and None is returned.
+    They are computed once, into a table from which the text is written. An
+    empty result publishes no version.
     """
-    if df.isEmpty():
-        return None
-    return write_dataset(df.select("message"), target, force, fmt="text")
+    spark = out.sparkSession
+    table = new_run_dir(spark, "message-tables")
+    out.write.parquet(table)
+    out = spark.read.schema(out.schema).parquet(table)
+    if not out.isEmpty():
+        write_dataset(out.select("message"), target or new_run_dir(spark, "messages"), force, fmt="text")
+    return out
 
 
 def publish_thresholds(
@@ -43,12 +48,7 @@ def publish_thresholds(
 ) -> DataFrame:
     """The threshold map as one ``set_ttcr`` message, written as a JSON-lines folder."""
     thresholds = threshold_plan.duration_thresholds(TaskTables(spark, data_dir).runs)
-    out = messages.threshold_message(thresholds, owner)
-    target = target or new_run_dir(spark, "messages")
-    path = _write_messages(out, target, force)
-    if path is None:
-        return out
-    return spark.read.text(path).withColumnRenamed("value", "message")
+    return _published(messages.threshold_message(thresholds, owner), target, force)
 
 
 # With buckets=None, a message holds at most this many tasks.
@@ -73,10 +73,7 @@ def publish_etas(
     MAX_TASKS_PER_MESSAGE tasks, bounding what one task folds into a message.
     """
     latest = etas.latest_eta_per_task(TaskTables(spark, data_dir).prediction_lines)
-    out = messages.eta_messages(latest, owner, _bucket_count(latest, buckets))
-    target = target or new_run_dir(spark, "messages")
-    _write_messages(out, target, force)
-    return out
+    return _published(messages.eta_messages(latest, owner, _bucket_count(latest, buckets)), target, force)
 
 
 def publish_eta_blocks(
@@ -85,10 +82,7 @@ def publish_eta_blocks(
 ) -> DataFrame:
     """The same ETAs as prediction blocks with an optional process id (buckets as publish_etas)."""
     latest = etas.latest_eta_per_task(TaskTables(spark, data_dir).prediction_lines)
-    out = messages.eta_block_messages(latest, process_id, _bucket_count(latest, buckets))
-    target = target or new_run_dir(spark, "messages")
-    _write_messages(out, target, force)
-    return out
+    return _published(messages.eta_block_messages(latest, process_id, _bucket_count(latest, buckets)), target, force)
 
 
 def merge_runs(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:

@@ -16,10 +16,9 @@ from taskcast.operators.filters import in_window, is_open, name_prefix
 from taskcast.operators.latest import latest_requests
 
 
-def current_open_requests(requests: DataFrame, with_parameters: bool = False) -> DataFrame:
+def current_open_requests(requests: DataFrame) -> DataFrame:
     """Current request rows that are open and belong to the modelled task families."""
-    cur = latest_requests(requests, with_parameters)
-    return cur.where(is_open() & name_prefix())
+    return latest_requests(requests).where(is_open() & name_prefix())
 
 
 def open_task_backlog(requests: DataFrame, as_of: int = AS_OF_MS) -> DataFrame:
@@ -48,10 +47,16 @@ def with_json_group_key(df: DataFrame, name: str = "group_key") -> DataFrame:
 def overdue_open_tasks(
     requests: DataFrame, thresholds: DataFrame, days: int = 30, as_of: int = AS_OF_MS
 ) -> DataFrame:
-    """Open tasks of the last ``days`` whose age exceeds their group's threshold."""
-    rows = current_open_requests(requests, with_parameters=True).where(
-        in_window("submit_time", Window(days, 0, as_of))
-    )
+    """Open tasks of the last ``days`` whose age exceeds their group's threshold.
+
+    Only rows that are open and recent themselves carry their JSON text into a
+    shuffle. A task's newest row among them is its current one if the task is
+    open and recent by its current row, which the narrow columns tell.
+    """
+    recent = in_window("submit_time", Window(days, 0, as_of))
+    open_tasks = current_open_requests(requests).where(recent).select("taskid")
+    candidates = requests.where(is_open() & name_prefix() & recent)
+    rows = latest_requests(candidates, with_parameters=True).join(open_tasks, "taskid", "left_semi")
     keyed = with_json_group_key(rows).select(
         "taskid",
         "group_key",

@@ -150,7 +150,8 @@ def prediction_outcomes(etas: DataFrame, runs: DataFrame) -> DataFrame:
 
 def eta_vs_threshold_eta(latest: DataFrame, requests: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Model ETA of the newest run beside the threshold-based ETA of the same task."""
-    keys = with_json_group_key(latest_requests(requests, with_parameters=True), "_gk").select("taskid", "_gk")
+    predicted = requests.join(latest.select("taskid"), "taskid", "left_semi")
+    keys = with_json_group_key(latest_requests(predicted, with_parameters=True), "_gk").select("taskid", "_gk")
     j = latest.join(keys, "taskid", "left").withColumn(
         "group_key", F.coalesce(F.col("_gk"), F.lit("None.None.None"))
     )

@@ -62,3 +62,14 @@ def test_prediction_lines_round_trip(spark, sf001, scratch):
     back = parse_prediction_lines(text).select("taskid", "submittime", "prediction")
     want = scored.selectExpr("taskid", "CAST(submittime AS DOUBLE) AS submittime", "prediction")
     assert sorted(back.collect()) == sorted(want.collect())
+
+
+def test_publishing_writes_what_it_returns(spark, sf001, tmp_path):
+    from taskcast.jobs import etas
+    from taskcast.sources.storage import latest_version
+
+    for job in (etas.publish_thresholds, etas.publish_etas, etas.publish_eta_blocks):
+        target = str(tmp_path / job.__name__)
+        returned = sorted(r.message for r in job(spark, sf001, target=target).collect())
+        written = sorted(r.value for r in spark.read.text(latest_version(spark, target)).collect())
+        assert returned and returned == written
