@@ -14,6 +14,7 @@ from taskcast.config import (
 )
 from taskcast.operators.filters import extract
 from taskcast.plans import datasets
+from taskcast.plans.quality import same_rows
 from taskcast.sources.snapshots import read_snapshot, write_snapshot
 from taskcast.sources.storage import new_run_dir, write_parquet
 from taskcast.sources.tables import TaskTables
@@ -115,8 +116,8 @@ def snapshot_extracts(
 ) -> DataFrame:
     """Snapshot each training source (own filters and columns) as Avro and verify it.
 
-    Each snapshot is read back and compared with the filtered projection by a
-    multiset difference in both directions; a mismatch fails the job. Returns
+    Each snapshot is read back and compared with the filtered projection: every
+    row must occur equally often in both, counted by digest. A mismatch fails the job. Returns
     one row per source with the number of rows its snapshot holds.
     """
     t = TaskTables(spark, data_dir)
@@ -126,7 +127,7 @@ def snapshot_extracts(
         projected = extract(t.table(name), col, window, "completed", required).select(*cols)
         path = write_snapshot(projected, f"{root}/{name}")
         back = read_snapshot(spark, path, projected.schema)
-        if not (back.exceptAll(projected).isEmpty() and projected.exceptAll(back).isEmpty()):
+        if not same_rows(projected, back):
             raise RuntimeError(f"snapshot of {name} does not read back unchanged")
         counts.append((name, back.count()))
     return spark.createDataFrame(counts, "source string, rows bigint")

@@ -73,3 +73,12 @@ def test_publishing_writes_what_it_returns(spark, sf001, tmp_path):
         returned = sorted(r.message for r in job(spark, sf001, target=target).collect())
         written = sorted(r.value for r in spark.read.text(latest_version(spark, target)).collect())
         assert returned and returned == written
+
+
+def test_same_rows_counts_repeats(spark):
+    from taskcast.plans.quality import same_rows
+
+    table = lambda *rows: spark.createDataFrame(list(rows), "a long, b string")
+    assert same_rows(table((1, "x"), (1, "x"), (None, "")), table((None, ""), (1, "x"), (1, "x")))
+    assert not same_rows(table((1, "x"), (1, "x")), table((1, "x")))
+    assert not same_rows(table((1, None)), table((1, "")))
