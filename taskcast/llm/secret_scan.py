@@ -19,8 +19,18 @@ from pyspark.sql import functions as F
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Other names that credentials go by; their values count only if they are hard to guess.
-CONTEXT = re.compile(r"""\b(pass|pwd|passphrase|credentials?|auth|bearer|private_?key|access_?key|client_?id|session)["']?\x20*[:=]\x20*["']?([^\s"',;]{8,128})""", re.IGNORECASE | re.ASCII)
+#: A name and its separator, whatever the name is.
+NAMED = re.compile(r"""(?<![\w-])([\w-]++)["']?\x20*[:=]\x20*""", re.ASCII)
+#: Names that credentials go by, alone or as a part of a longer name: DB_PASS, auth-token-2, clientSecret.
+#: Their values count only if they are hard to guess.
+CONTEXT = re.compile(
+    r"""(?:password|passwd|secret|token|api[_-]?key
+    |(?:(?<![a-z0-9])|(?-i:(?<=[a-z0-9])(?=[A-Z])))
+     (?:pass|pwd|passphrase|credentials?|auth|bearer|private[_-]?key|access[_-]?key|client[_-]?id|session))
+    (?:(?![a-z])|(?-i:(?<=[a-z])(?=[A-Z])))""",
+    re.IGNORECASE | re.ASCII | re.VERBOSE,
+)
+VALUE = re.compile(r"""["']?([^\s"',;]{8,128})""")
 KINDS = ("assign", "access", "hex", "guess")
 
 #: Words that people build passwords from, the most common first.
@@ -98,10 +108,13 @@ def secret_spans(text: str) -> list[tuple[int, int, int]]:
         found += [(m.start(), m.end(), 1) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
     if ":" in text or "=" in text:
-        taken = sorted(found)
-        for m in CONTEXT.finditer(text):
-            if guess_cost(m[2]) >= HARD and not any(a < m.end() and m.start() < b for a, b, _ in taken):
-                found.append((m.start(), m.end(), 3))
+        base, end = list(found), 0
+        for m in NAMED.finditer(text):
+            if m.start() < end or not (name := CONTEXT.search(m[1])) or not (value := VALUE.match(text, m.end())):
+                continue
+            if not any(a <= value.start(1) and value.end() <= b for a, b, _ in base) and guess_cost(value[1]) >= HARD:
+                end = value.end()
+                found.append((m.start() + name.start(), end, 3))
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 
