@@ -30,7 +30,7 @@ CONTEXT = re.compile(
     (?:(?![a-z])|(?-i:(?<=[a-z])(?=[A-Z])))""",
     re.IGNORECASE | re.ASCII | re.VERBOSE,
 )
-VALUE = re.compile(r"""["']?([^\s"',;]{8,128})""")
+VALUE = re.compile(r"""["']?([^\s"',;]{8,})""")
 KINDS = ("assign", "access", "hex", "guess")
 
 #: Words that people build passwords from, the most common first.
@@ -65,14 +65,14 @@ def _parts(value: str) -> Iterator[tuple[int, int, float]]:
                 span = value[at : at + len(word)]
                 yield at, at + len(word), log10(rank + 1) + (0 if span == word else log10(4))
                 at = text.find(word, at + 1)
+    same = [n] * n  # where the run of equal characters ends that holds each one
+    for k in range(n - 2, -1, -1):
+        same[k] = same[k + 1] if value[k] == value[k + 1] else k + 1
     for k in range(n):
         if m := DATE.match(value, k):
             yield k, m.end(), log10(200 * (365 if m.end() - k > 4 else 1))
-        end = k + 1
-        while end < n and value[end] == value[k]:
-            end += 1
-        if end - k >= 3:
-            yield k, end, log10(95 * (end - k))
+        if same[k] - k >= 3:
+            yield k, same[k], log10(95 * (same[k] - k))
         for row in KEY_ROWS:
             for way in (1, -1):
                 end, at = k + 1, row.find(plain[k])
@@ -141,7 +141,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 text = cell.as_py() or ""
                 spans = secret_spans(text)
                 base = [s for s in spans if s[2] < 3]
-                values = [guess_cost(ASSIGN.match(text, s[0])[2][:128]) for s in base if s[2] == 0]
+                values = [guess_cost(ASSIGN.match(text, s[0])[2]) for s in base if s[2] == 0]
                 counts = [sum(s[2] == kind for s in base) for kind in range(3)]
                 rows.append((*counts, hashlib.sha256(_listed(base).encode()).hexdigest(), _listed(spans), max(values, default=None)))
             types = [pa.int64()] * 3 + [pa.string()] * 2 + [pa.float64()]
