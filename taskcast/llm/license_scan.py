@@ -1,7 +1,8 @@
 """Find licence notices by templates whose markup says which wording may differ.
 
 A template is a notice's text with two kinds of regions: ``<<optional>> ... <<end>>``
-may be left out, ``<<any N>>`` stands for up to N words (names, years). It is
+may be left out, ``<<any N>>`` stands for up to N words (names, years). ``v|version``
+is either word, and ``<<or>>`` parts whole wordings of one notice. A template is
 compiled into an automaton over words; a text matches if all mandatory wording
 stands in it exactly and in order. Case, punctuation and line breaks don't count.
 """
@@ -19,16 +20,19 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 
 #: Notices as their licences word them, with the regions that may differ marked.
 TEMPLATES = {
-    "apache-2": "licensed under the apache license <<optional>> version <<end>> 2 <<optional>> 0 <<end>> <<optional>> the license <<end>>",
+    "apache-2": "licensed under the apache license <<optional>> v|version <<end>> 2|v2 <<optional>> 0 <<end>> <<optional>> the license <<end>>",
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-    "cc-by-nc": "licensed under <<optional>> a <<end>> <<optional>> the <<end>> creative commons attribution noncommercial <<any 2>> license",
+    "cc-by-nc": "licensed under <<optional>> a|the <<end>> creative commons attribution <<optional>> non <<end>> noncommercial|commercial"
+    " 1|2|3|4 0|5 <<optional>> international|unported|generic <<end>> <<optional>> public <<end>> <<optional>> license <<end>>"
+    " <<or>> licensed under <<optional>> a|the <<end>> creative commons attribution <<optional>> non <<end>> noncommercial|commercial <<optional>> public <<end>> license",
     "cc-by-nc-4": "licensed under <<optional>> the <<end>> cc by nc 4 0 <<optional>> license <<end>>",
-    "gpl-3": "licensed under the gnu general public license <<any 8>> version 3 <<optional>> 0 <<end>>",
-    "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+    "gpl-3": "<<optional>> licensed <<end>> under <<optional>> the terms of <<end>> the gnu general public license <<any 8>> version 3 <<optional>> 0 <<end>>"
+    " <<or>> <<optional>> licensed <<end>> under <<optional>> the terms of <<end>> the gnu general public license v3 <<optional>> 0 <<end>>",
+    "isc": "permission to use copy modify and <<optional>> or <<end>> distribute this software for any purpose with or without fee is hereby granted",
     "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files <<any 3>>"
     " to deal in <<optional>> the <<end>> software without restriction",
     "mit-notice": "released under the <<optional>> terms of the <<end>> mit license",
-    "mpl-2": "subject to the terms of the mozilla public license v <<optional>> ersion <<end>> 2 0",
+    "mpl-2": "subject to the terms of the mozilla public license v|version 2 0",
 }
 
 #: Bytes of words: digits, lower-case letters and everything outside ASCII. Others part words.
@@ -44,7 +48,7 @@ class Template:
     """Automaton of a template. State k stands before token k; the last state accepts."""
 
     def __init__(self, markup: str):
-        self.tokens: list[bytes] = []
+        self.tokens: list[tuple[bytes, ...]] = []  # the words that each may be
         self.skips: dict[int, int] = {}  # from the start of an optional region to its end
         self.gaps: dict[int, int] = {}  # words that may stand before token k
         opened = None
@@ -56,17 +60,18 @@ class Template:
             elif part.startswith("<<any"):
                 self.gaps[len(self.tokens)] = int(part[5:-2])
             else:
-                self.tokens.append(part.encode())
+                self.tokens.append(tuple(part.encode().split(b"|")))
         free = {k for a, b in self.skips.items() for k in range(a, b)}
         pieces, piece = [], []
         for k, token in enumerate([*self.tokens, None]):
-            if token is None or k in free or k in self.gaps or k in self.skips:
+            if token is None or len(token) > 1 or k in free or k in self.gaps or k in self.skips:
                 pieces.append(b" ".join(piece))
                 piece = []
-            if token is not None and k not in free:
-                piece.append(token)
+            if token is not None and len(token) == 1 and k not in free:
+                piece.append(token[0])
         #: The longest run of mandatory words, which every match holds.
         self.anchor = b" " + max([*pieces, b" ".join(piece)], key=len) + b" "
+        self.first = {word for k in self._open({0: 0}) for word in self.tokens[k]}
 
     def _open(self, states: dict[int, int]) -> dict[int, int]:
         """Add the states behind optional regions that begin here."""
@@ -86,7 +91,7 @@ class Template:
                 break
             after: dict[int, int] = {}
             for k, skipped in states.items():
-                if k < len(self.tokens) and self.tokens[k] == words[at]:
+                if k < len(self.tokens) and words[at] in self.tokens[k]:
                     after[k + 1] = 0
                 if skipped < self.gaps.get(k, 0) and at > start:
                     after[k] = min(after.get(k, skipped + 1), skipped + 1)
@@ -94,11 +99,20 @@ class Template:
         return end
 
     def find(self, words: list[bytes], padded: bytes) -> list[tuple[int, int]]:
-        """(start, end) in words of every match in a text that holds the anchor."""
+        """(start, end) in words of every match in a text that holds the anchor, none inside another."""
         if self.anchor not in padded:
             return []
-        found = ((k, self.match(words, k)) for k, word in enumerate(words) if word == self.tokens[0])
-        return [(start, end) for start, end in found if end is not None]
+        found, last = [], 0
+        for start, word in enumerate(words):
+            if word in self.first and (end := self.match(words, start) or 0) > last:
+                found.append((start, end))
+                last = end
+        return found
+
+
+def compile_templates(templates: dict[str, str]) -> list[tuple[str, Template]]:
+    """(label, automaton) for every wording of every template."""
+    return [(label, Template(wording)) for label, markup in templates.items() for wording in markup.split("<<or>>")]
 
 
 def phrase_places(padded: bytes, phrase: bytes) -> Iterator[int]:
@@ -132,7 +146,7 @@ def license_notices(
         import pyarrow as pa
         from pyspark.sql.pandas.types import to_arrow_schema
 
-        compiled = {label: Template(markup) for label, markup in templates.items()}
+        compiled = compile_templates(templates)
         named = {phrase.encode(): label for phrase, label in phrases.items()}
         types = to_arrow_schema(result)
         for batch in batches:
@@ -141,7 +155,7 @@ def license_notices(
                 words = text_words(text.as_py() or "")
                 padded = b" " + b" ".join(words) + b" "
                 places = [(at, at + phrase.count(b" ") + 1, label) for phrase, label in named.items() for at in phrase_places(padded, phrase)]
-                notices = [(label, a, b) for label, t in compiled.items() for a, b in t.find(words, padded)]
+                notices = [(label, a, b) for label, t in compiled for a, b in t.find(words, padded)]
                 base = {label for _, _, label in places}
                 covered = {k for a, b, _ in places for k in range(a, b)} | {k for _, a, b in notices for k in range(a, b)}
                 rows.append(
