@@ -15,22 +15,20 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taskcast.llm.license_texts import TEXTS
+
 #: Phrases that name a licence wherever they stand.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Notices as their licences word them, with the regions that may differ marked.
-TEMPLATES = {
+#: Whole licence texts, and notices as their licences word them, with the regions that may differ marked.
+TEMPLATES = TEXTS | {
     "apache-2": "licensed under the apache license <<optional>> v|version <<end>> 2|v2 <<optional>> 0 <<end>> <<optional>> the license <<end>>",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "cc-by-nc": "licensed under <<optional>> a|the <<end>> creative commons attribution <<optional>> non <<end>> noncommercial|commercial"
     " 1|2|3|4 0|5 <<optional>> international|unported|generic <<end>> <<optional>> public <<end>> <<optional>> license <<end>>"
     " <<or>> licensed under <<optional>> a|the <<end>> creative commons attribution <<optional>> non <<end>> noncommercial|commercial <<optional>> public <<end>> license",
     "cc-by-nc-4": "licensed under <<optional>> the <<end>> cc by nc 4 0 <<optional>> license <<end>>",
     "gpl-3": "<<optional>> licensed <<end>> under <<optional>> the terms of <<end>> the gnu general public license <<any 8>> version 3 <<optional>> 0 <<end>>"
     " <<or>> <<optional>> licensed <<end>> under <<optional>> the terms of <<end>> the gnu general public license v3 <<optional>> 0 <<end>>",
-    "isc": "permission to use copy modify and <<optional>> or <<end>> distribute this software for any purpose with or without fee is hereby granted",
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files <<any 3>>"
-    " to deal in <<optional>> the <<end>> software without restriction",
     "mit-notice": "released under the <<optional>> terms of the <<end>> mit license",
     "mpl-2": "subject to the terms of the mozilla public license v|version 2 0",
 }
