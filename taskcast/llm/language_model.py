@@ -6,9 +6,12 @@ all tokens. It knows the most frequent words, one class for all rarer words and
 the end of a text; a rarer word's share of its class follows its smoothed count,
 so every text has a proper probability.
 
-Training makes one pass over all training texts. Each task descends from common
-starting values over its own texts, and the tasks' parameters are averaged by
-the tokens they have seen. Counts of words are exact and cover all training texts.
+Training deals the texts by id to slices of about the same number of tokens. In
+each round some slices are learned side by side, all from the average of the last
+round, so more texts mean more steps in a row. Passes over the slices go on until
+the loss on a slice kept back stops falling; that slice is learned last. Results
+don't depend on how the table is partitioned. Counts of words are exact and cover
+all training texts.
 """
 
 from __future__ import annotations
@@ -31,6 +34,11 @@ SIZE = 24
 STEP_TOKENS = 2048
 NOISE = 64
 RATE = 0.2
+#: Tokens of a slice, about, and the fewest slices.
+SLICE_TOKENS = 2_000_000
+LEAST_SLICES = 4
+#: Loss per token (natural logarithm) by which a pass must lower it for another one to follow.
+LEAST_GAIN = 0.01
 #: Words whose counts every task holds (16 MB); counts of rarer ones are joined.
 HELD_WORDS = 1_000_000
 SMOOTHING = 0.1
@@ -208,61 +216,98 @@ def _classes(counts: Counts, words: np.ndarray) -> np.ndarray:
     return np.append(known, counts.end).astype(np.int64)
 
 
+def _contexts(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(predecessor, the one before it, token) of all tokens; no context reaches into another text."""
+    first, second = (np.concatenate([np.r_[[end] * k, t][: len(t)] for t in texts]) for k in (1, 2))
+    return first, second, np.concatenate(texts)
+
+
 def train(docs: DataFrame, counts: Counts) -> list[np.ndarray]:
-    """Parameters after one pass over the column ``text`` of all rows."""
+    """Parameters learned from the column ``text`` of all rows; ``doc_id`` deals them to slices."""
     model = counts.classes < MODEL_WORDS
     small = Counts.of(counts.tokens, counts.distinct, counts.texts, counts.words[model], counts.counts[model], counts.classes[model])
     weights = counts.class_weights()
-    shared = docs.sparkSession.sparkContext.broadcast((small, weights))
-
-    def learn(batches: Iterable) -> Iterator:
+    start = LogBilinear(weights)
+    state = [*start.parameters, *start.squares]
+    if not counts.texts:
+        return start.parameters
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast((small, weights))
+    slices = max(LEAST_SLICES, -(-counts.tokens // SLICE_TOKENS))
+    # Rounds and slices per round both grow with the root of the corpus.
+    rounds = round((slices - 1) ** 0.5)
+
+    def encode(batches: Iterable) -> Iterator:
         import pyarrow as pa
-        from pyspark import TaskContext
-
-        known, weights = shared.value
-        model, draw = LogBilinear(weights), np.random.default_rng(TaskContext.get().partitionId())
-        held, size, seen = [], 0, 0
-
-        def step():
-            # Contexts are cut out per text, so none reaches into another.
-            target = np.concatenate(held)
-            first, second = (np.concatenate([np.r_[[known.end] * k, t][: len(t)] for t in held]) for k in (1, 2))
-            for at in range(0, len(target), STEP_TOKENS):
-                part = slice(at, at + STEP_TOKENS)
-                model.learn(first[part], second[part], target[part], draw)
 
         for batch in batches:
-            for words in text_words(batch.column(0)):
-                held.append(_classes(known, words))
-                size += len(held[-1])
-                if size >= 64 * STEP_TOKENS:
-                    step()
-                    held, size, seen = [], 0, seen + size
-        if size:
-            step()
-        if seen + size:
-            yield pa.RecordBatch.from_pydict({"tokens": [float(seen + size)], "parameters": [np.concatenate([p.ravel() for p in model.parameters]).tobytes()]})
+            classes = [_classes(shared.value[0], words).astype(np.int16).tobytes() for words in text_words(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(classes, pa.binary())], names=["place", "classes"])
+
+    of_slice = F.pmod(F.col("place"), F.lit(slices))
+    coded = docs.select(F.xxhash64("doc_id").alias("place"), "text").mapInArrow(encode, "place long, classes binary")
+    coded = coded.withColumn("slice", of_slice).withColumn("round", F.when(of_slice == 0, -1).otherwise(F.pmod(of_slice, F.lit(rounds))).cast("int"))
+    coded = stored(coded.sortWithinPartitions("round"), "coded")
 
     def average(batches: Iterable) -> Iterator:
         import pyarrow as pa
 
         tokens, total = 0.0, 0.0
         for batch in batches:
-            for n, parameters in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                tokens, total = tokens + n, total + n * np.frombuffer(parameters, np.float32).astype(np.float64)
+            for n, values in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                tokens, total = tokens + n, total + n * np.frombuffer(values, np.float64)
         if tokens:
-            yield pa.RecordBatch.from_pydict({"tokens": [tokens], "parameters": [(total / tokens).astype(np.float32).tobytes()]})
-
-    schema = "tokens double, parameters binary"
-    learned = stored(docs.select("text").mapInArrow(learn, schema), "learned")
-    groups = max(1, int(learned.count() ** 0.5))
-    rows = learned.repartition(groups).mapInArrow(average, schema).coalesce(1).mapInArrow(average, schema).collect()
-    start = LogBilinear(weights).parameters
-    if not rows:
-        return start
-    flat = np.frombuffer(rows[0]["parameters"], np.float32)
-    cuts = np.cumsum([p.size for p in start])[:-1]
-    return [part.reshape(p.shape) for part, p in zip(np.split(flat, cuts), start, strict=True)]
+            yield pa.RecordBatch.from_pydict({"tokens": [tokens], "state": [(total / tokens).tobytes()]})
+
+    schema = "tokens double, state binary"
+
+    def learned(number: int, turn: int, state: list[np.ndarray]) -> list[np.ndarray]:
+        """The average state after the slices of a round, each learned from ``state``."""
+        begin = context.broadcast(state)
+
+        def learn(rows):
+            import pyarrow as pa
+
+            known, weights = shared.value
+            model = LogBilinear(weights)
+            values = [v.copy() for v in begin.value]
+            model.parameters, model.squares = values[:4], values[4:]
+            rows = rows.sort_by("place")
+            draw = np.random.default_rng([turn, rows.column("slice")[0].as_py()])
+            first, second, target = _contexts([np.frombuffer(t.as_py(), np.int16).astype(np.int64) for t in rows.column("classes")], known.end)
+            for at in range(0, len(target), STEP_TOKENS):
+                part = slice(at, at + STEP_TOKENS)
+                model.learn(first[part], second[part], target[part], draw)
+            flat = np.concatenate([v.ravel() for v in values]).astype(np.float64)
+            return pa.table({"tokens": [float(len(target))], "state": [flat.tobytes()]})
+
+        states = coded.where(F.col("round") == number).groupBy("slice").applyInArrow(learn, schema)
+        groups = round((slices / rounds) ** 0.5)
+        if groups >= 8:  # too many states for one place
+            states = states.repartition(groups).mapInArrow(average, schema).coalesce(1).mapInArrow(average, schema)
+        rows = states.collect()
+        begin.unpersist()
+        if not rows:
+            return state
+        flat = sum(r["tokens"] * np.frombuffer(r["state"], np.float64) for r in sorted(rows)) / sum(r["tokens"] for r in rows)
+        cuts = np.cumsum([v.size for v in state])[:-1]
+        return [part.reshape(v.shape).astype(np.float32) for part, v in zip(np.split(flat, cuts), state, strict=True)]
+
+    kept_back = [np.frombuffer(r["classes"], np.int16).astype(np.int64) for r in coded.where("round = -1").orderBy("place").select("classes").collect()]
+
+    def loss(state: list[np.ndarray]) -> float:
+        scorer = Scorer.of(state[:4])
+        return -sum(scorer.log10(t, small.end).sum() for t in kept_back) * np.log(10) / sum(map(len, kept_back))
+
+    last, turn = np.inf, 0
+    while True:
+        for number in range(rounds):
+            state = learned(number, turn, state)
+        now, turn = loss(state) if kept_back else np.inf, turn + 1
+        if not now < last - LEAST_GAIN:
+            break
+        last = now
+    return learned(-1, turn, state)[:4]
 
 
 def text_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
