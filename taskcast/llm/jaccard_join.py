@@ -8,12 +8,15 @@ similarity of at least 3/4. The join is exact:
    linked nodes share a prefix shingle. Shingles that many documents hold come
    last in that order, so common passages bring nothing together.
 2. Nodes with a common prefix shingle form a candidate list, cut where the next
-   larger set is too large to link with the last. In a few passes, each list compares all its nodes with one of them, another in each pass. This joins
-   the large groups of near copies with a few comparisons per member.
-3. Lists that still hold several groups are cut into tiles ordered by size. In a
-   tile, hashed bitmaps of the sets bound each overlap from above, and only pairs
-   whose bound and sizes allow a link are kept.
-4. Kept pairs are intersected exactly as sorted arrays.
+   larger set is too large to link with the last. Hashed bitmaps of the sets bound
+   each overlap from above. Nodes whose bound and sizes allow a link belong to one
+   cluster: first each list compares all its nodes with one of them, then lists
+   that still hold several clusters are compared in tiles ordered by size.
+3. Linked nodes are thus in one cluster. Each cluster gets the shingle sets of its
+   members once, and pairs that the bound allows are intersected as sorted arrays.
+
+A tile never compares nodes that it has already joined and returns at most one
+pair fewer than it has members, however many of them are alike.
 """
 
 from __future__ import annotations
@@ -31,12 +34,14 @@ from taskcast.llm.words import WIDTH, distinct, mix, shingle_set, text_words
 COMMON_SHARE = 0.0005
 #: Fewest bits of a bitmap. Large sets have two to four for each shingle, so that few shingles hide behind each other.
 LEAST_BITS = 2048
-#: Most members of one side of a tile.
-TILE_ROWS = 4096
-#: Passes that compare each list's nodes with one of them before any pairs are formed.
-STAR_PASSES = 3
+#: Most members of one side of a tile, and shingles of one side where tiles hold whole sets.
+TILE_ROWS, TILE_SHINGLES = 4096, 1_000_000
+#: Bits for each shingle where sets are at hand; nearly all pairs that pass such a bound do link.
+WIDE = 16
+#: Documents that a task turns into sets at once.
+SLICE = 1024
 #: Prefix shingles that one task sorts.
-TASK_ROWS = 2_000_000
+TASK_ROWS = 1_000_000
 #: A node's first bits hold its set's size as a band, of which each doubling has this many.
 BANDS, HASH_BITS = 32, 54
 #: Sets that link are at most this many bands apart: log2(4/3) * BANDS, rounded up.
@@ -53,9 +58,9 @@ def prefix_length(size: int) -> int:
     return size - (3 * size + 3) // 4 + 1
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """Bitmap of a set, with twice its size in bits, rounded up to a power of two, ``LEAST_BITS`` at least."""
-    bits = max(LEAST_BITS, 2 << int(len(shingles) - 1).bit_length())
+def signature(shingles: np.ndarray, spread: int = 2) -> np.ndarray:
+    """Bitmap of a set, with ``spread`` times its size in bits, rounded up to a power of two, ``LEAST_BITS`` at least."""
+    bits = max(LEAST_BITS, spread << int(len(shingles) - 1).bit_length())
     flags = np.zeros(bits, np.uint8)
     flags[(shingles & np.uint64(bits - 1)).astype(np.int64)] = 1
     return np.packbits(flags, bitorder="little").view(np.uint64)
@@ -93,6 +98,13 @@ def _as_long(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
+def slices(batches: Iterable) -> Iterator:
+    """The batches in pieces of ``SLICE`` rows."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, SLICE):
+            yield batch.slice(first, SLICE)
+
+
 def common_shingles(docs: DataFrame) -> np.ndarray:
     """Sorted hashes of the shingles held by about ``COMMON_SHARE`` of the documents or more.
 
@@ -114,7 +126,7 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
             for words in text_words(batch.column(0)):
                 held.append(shingle_set(words))
                 docs_held += 1
-                if docs_held % 1024 == 0 and sum(map(len, held)) >= TASK_ROWS:
+                if docs_held % SLICE == 0 and sum(map(len, held)) >= TASK_ROWS:
                     yield frequent()
                     held, docs_held = [], 0
         if held:
@@ -133,7 +145,7 @@ def profiles(docs: DataFrame) -> DataFrame:
         import pyarrow as pa
 
         last, seen = common.value, set()
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for words in text_words(batch.column(1)):
                 s = shingle_set(words)
@@ -150,7 +162,7 @@ def profiles(docs: DataFrame) -> DataFrame:
                 else:
                     first = s
                 rows.append((node, n, signature(s).tobytes(), _as_long(first[: prefix_length(n)])))
-            node, size, bitmap, prefix = zip(*rows, strict=True) if rows else ((), (), (), ())
+            node, size, bitmap, prefix = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(node, pa.int64()), pa.array(size, pa.int64()), pa.array(bitmap, pa.binary()), pa.array(prefix, pa.list_(pa.int64()))],
                 names=["id", "node", "size", "bitmap", "prefix"],
@@ -197,102 +209,120 @@ def _bounded_pairs(batches: Iterable) -> Iterator:
     """Of single pairs (a, b, sizes, bitmaps), those that the bound allows."""
     import pyarrow as pa
 
-    for batch in batches:
-        kept = []
-        for r in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            a, b, size_a, size_b, bitmap_a, bitmap_b = r
-            bound = overlap_bound(np.frombuffer(bitmap_a, np.uint64), size_a, np.frombuffer(bitmap_b, np.uint64), size_b)
-            if can_link(bound, size_a, size_b):
-                kept.append((a, b))
-        yield pa.RecordBatch.from_arrays([pa.array([k[i] for k in kept], pa.int64()) for i in (0, 1)], names=["a", "b"])
+    for batch in slices(batches):
+        a, b, size_a, size_b, bitmap_a, bitmap_b = batch.columns
+        bits = lambda x: np.frombuffer(x.as_buffer(), np.uint64)
+        bound = [overlap_bound(bits(x), m, bits(y), n) for x, m, y, n in zip(bitmap_a, size_a.to_pylist(), bitmap_b, size_b.to_pylist(), strict=True)]
+        yield pa.RecordBatch.from_arrays([a, b], names=["a", "b"]).filter(pa.array(can_link(np.array(bound), np.asarray(size_a), np.asarray(size_b))))
 
 
-def tile_pairs(size, block, component, node, bitmaps) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a tile's members, in order of size, that may link and lie in different components.
+def joining_pairs(size, block, component, bitmaps, sets=None) -> list[tuple[int, int]]:
+    """Pairs of places in a tile that join all its members that may link, or do link if ``sets`` are given.
 
-    ``block`` names the side of each member; a tile of two sides has its pairs across them.
+    Members come in order of size. ``component`` says which are joined already,
+    ``block`` names the side of each; a tile of two sides compares across them.
     """
+    joined = np.unique(component, return_inverse=True)[1]
     two_sides = block.min() != block.max()
-    words = np.array([len(b) for b in bitmaps]) // 8
-    of_width = {w: np.stack([np.frombuffer(bitmaps[i], np.uint64) for i in np.flatnonzero(words == w)]) for w in np.unique(words)}
-    members = {w: np.flatnonzero(words == w) for w in of_width}
-    for w, rows in members.items():
-        for other in (w, 2 * w):  # sets of linkable sizes have bitmaps of equal or double width
-            if other not in members:
+    words = np.array([len(b) for b in bitmaps])
+    members = {w: np.flatnonzero(words == w) for w in np.unique(words)}
+    of_width = {w: np.stack([bitmaps[i] for i in rows]) for w, rows in members.items()}
+    # Sets of linkable sizes have bitmaps of equal or double width.
+    others = {w: [(members[o], folded(of_width[o], w)) for o in (w, 2 * w) if o in members] for w in members}
+    found = []
+    for i in range(len(size)):
+        for them, theirs in others[words[i]]:
+            near = slice(int(np.searchsorted(them, i, "right")), int(np.searchsorted(size[them], size[i] * 4 / 3, "right")))
+            open_ = joined[them[near]] != joined[i]
+            if two_sides:
+                open_ &= block[them[near]] != block[i]
+            if not open_.any():
                 continue
-            them, theirs = members[other], folded(of_width[other], w)
-            for k, i in enumerate(rows):
-                near = slice(k + 1 if other == w else 0, int(np.searchsorted(size[them], size[i] * 4 / 3, "right")))
-                j = them[near]
-                if not len(j):
+            j = them[near][open_]
+            j = j[can_link(overlap_bound(bitmaps[i], size[i], theirs[near][open_], size[j]), size[i], size[j])]
+            for k in j.tolist():
+                if joined[k] == joined[i]:
+                    continue
+                if sets is not None and not can_link(len(sets[i]) + len(sets[k]) - len(distinct(np.concatenate([sets[i], sets[k]]))), size[i], size[k]):
                     continue
-                fits = can_link(overlap_bound(of_width[w][k], size[i], theirs[near], size[j]), size[i], size[j]) & (component[j] != component[i])
-                if two_sides:
-                    fits &= block[j] != block[i]
-                if fits.any():
-                    j = j[fits]
-                    yield np.full(len(j), node[i]), node[j]
+                found.append((i, k))
+                joined[joined == joined[k]] = joined[i]
+    return found
 
 
 def _tiles(batches: Iterable) -> Iterator:
-    """Run ``tile_pairs`` on each run of rows with one (list, row, column)."""
+    """Joining pairs (a, b) of each run of rows with one (group, across, down); ``data`` is a bitmap or, if ``exact``, a set."""
     import pyarrow as pa
 
-    held, found = None, []
+    held = None
 
     def pairs(tile):
-        found.extend(tile_pairs(*(np.asarray(tile.column(c)) for c in ("size", "block", "component", "node")), tile.column("bitmap").to_pylist()))
-        if len(found) >= 10_000:
-            yield distinct_pairs()
-
-    def distinct_pairs():
-        a, b = (np.concatenate(x) for x in zip(*found, strict=True))
-        found.clear()
-        both = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
-        return pa.RecordBatch.from_pydict({"a": both[:, 0].copy(), "b": both[:, 1].copy()})
+        size, block, component, node = (np.asarray(tile.column(c)) for c in ("size", "block", "component", "node"))
+        data = [np.frombuffer(x, np.uint64) for x in tile.column("data").to_pylist()]
+        sets = data if tile.column("exact")[0].as_py() else None
+        found = np.array(joining_pairs(size, block, component, [signature(s, WIDE) for s in data] if sets else data, sets), np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_pydict({"a": node[found[:, 0]], "b": node[found[:, 1]]})
 
     for batch in batches:
         rows = pa.Table.from_batches([batch])
         held = rows if held is None else pa.concat_tables([held, rows])
-        name = np.stack([np.asarray(held.column(c)) for c in ("list", "across", "down")])
+        name = np.stack([np.asarray(held.column(c)) for c in ("group", "across", "down")])
         cuts = np.flatnonzero((name[:, 1:] != name[:, :-1]).any(axis=0)) + 1
         for start, end in zip(np.r_[0, cuts[:-1]], cuts, strict=True) if len(cuts) else ():
-            yield from pairs(held.slice(start, end - start))
+            yield pairs(held.slice(start, end - start))
         held = held.slice(int(cuts[-1]) if len(cuts) else 0)
     if held is not None and held.num_rows:
-        yield from pairs(held)
-    if found:
-        yield distinct_pairs()
+        yield pairs(held)
 
 
-def exact_links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Of the pairs (a, b), those whose exact similarity reaches the threshold."""
+def compared(members: DataFrame, exact: bool) -> DataFrame:
+    """Joining pairs (a, b) of each group, from (group, blocks, node, size, component, data).
 
-    def sets(batches: Iterable) -> Iterator:
-        import pyarrow as pa
+    Members of a large group are dealt to ``blocks``; each two blocks meet in a tile.
+    """
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    rows = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    across, down = F.least("block", "other").alias("across"), F.greatest("block", "other").alias("down")
+    tiles = rows.select("group", across, down, "size", "block", "component", "node", "data", F.lit(exact).alias("exact"))
+    return tiles.repartition("group", "across", "down").sortWithinPartitions("group", "across", "down", "size", "node").mapInArrow(_tiles, "a long, b long")
 
-        for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([shingle_set(w).tobytes() for w in text_words(part.column(1))], pa.binary())], names=["node", "shingles"])
 
-    def intersect(batches: Iterable) -> Iterator:
+def clusters(nodes: DataFrame, lists: DataFrame) -> DataFrame:
+    """(node, component) of nodes that may link with others; nodes that link share a component."""
+    side = lambda column: nodes.select(F.col("node").alias(column), F.col("size").alias(f"size_{column}"), F.col("bitmap").alias(f"bitmap_{column}"))
+    # The same centre for lists that overlap, as far as can be, so that few pairs differ.
+    centres = lists.groupBy("list").agg(F.min(F.struct(F.xxhash64("node"), "node"))["node"].alias("a"))
+    band = lambda column: F.shiftrightunsigned(column, HASH_BITS)
+    stars = lists.join(centres, "list").select("a", F.col("node").alias("b")).where((F.col("a") != F.col("b")) & (F.abs(band("a") - band("b")) <= NEAR_BANDS))
+    stars = stored(stars.distinct(), "stars")
+    second = side("b").join(small_side(stored(stars.select("b").distinct(), "members")), "b", "left_semi")
+    fits = 4 * F.least("size_a", "size_b") >= 3 * F.greatest("size_a", "size_b")
+    stars = side("a").join(small_side(stars), "a").join(second, "b").where(fits).select("a", "b", "size_a", "size_b", "bitmap_a", "bitmap_b")
+    links = stored(stars.mapInArrow(_bounded_pairs, "a long, b long"), "near")
+
+    member = lists.join(connected(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    open_lists = member.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    open_lists = open_lists.where("low <> high and n > 2")  # two nodes have been compared
+    rows = member.join(open_lists.select("list", F.ceil(F.col("n") / TILE_ROWS).cast("int").alias("blocks")), "list")
+    rows = rows.join(nodes.select("node", "size", F.col("bitmap").alias("data")), "node").withColumnRenamed("list", "group")
+    return connected(links.union(compared(rows, exact=False)))
+
+
+def exact_links(docs: DataFrame, nodes: DataFrame, clustered: DataFrame) -> DataFrame:
+    """Links (a, b) that join the nodes of each cluster as far as their exact sets allow."""
+
+    def sets(batches: Iterable) -> Iterator:
         import pyarrow as pa
 
-        for batch in batches:
-            a, b, left, right = batch.columns
-            keep = np.zeros(batch.num_rows, bool)
-            for k in range(batch.num_rows):
-                x, y = (np.frombuffer(c[k].as_buffer(), np.uint64) for c in (left, right))
-                keep[k] = can_link(len(x) + len(y) - len(distinct(np.concatenate([x, y]))), len(x), len(y))
-            yield pa.RecordBatch.from_arrays([a, b], names=["a", "b"]).filter(pa.array(keep))
+        for part in slices(batches):
+            *kept, text = part.columns
+            yield pa.RecordBatch.from_arrays([*kept, pa.array([shingle_set(w).tobytes() for w in text_words(text)], pa.binary())], names=[*part.schema.names[:-1], "data"])
 
-    pairs = stored(pairs.distinct(), "pairs")
-    used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "id")
-    texts = docs.select("id", "text").join(small_side(stored(used, "used")), "id").select("node", "text")
-    shingles = stored(texts.mapInArrow(sets, "node long, shingles binary"), "sets")
-    of = lambda column, name: shingles.select(F.col("node").alias(column), F.col("shingles").alias(name))
-    return stored(pairs.join(of("a", "sa"), "a").join(of("b", "sb"), "b").select("a", "b", "sa", "sb").mapInArrow(intersect, "a long, b long"), "links")
+    member = stored(clustered.join(nodes.select("node", "id", "size"), "node"), "members")
+    sizes = member.groupBy(F.col("component").alias("group")).agg(F.greatest(F.ceil(F.sum("size") / TILE_SHINGLES), F.ceil(F.count("*") / TILE_ROWS)).cast("int").alias("blocks"))
+    used = member.join(sizes, F.col("component") == F.col("group")).select("id", "group", "blocks", "node", "size", F.col("node").alias("component"))
+    texts = docs.join(small_side(stored(used, "used")), "id").select("group", "blocks", "node", "size", "component", "text")
+    return compared(texts.mapInArrow(sets, "group long, blocks int, node long, size long, component long, data binary"), exact=True)
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -305,44 +335,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     profiled = profiles(docs)
-    nodes = stored(
-        profiled.where("size > 0").groupBy("node").agg(F.min("id").alias("id"), F.max("size").alias("size"), F.max("bitmap").alias("bitmap")), "nodes"
-    )
-    lists = candidate_lists(profiled)
-
-    side = lambda column: nodes.select(F.col("node").alias(column), F.col("size").alias(f"size_{column}"), F.col("bitmap").alias(f"bitmap_{column}"))
-    fits = 4 * F.least("size_a", "size_b") >= 3 * F.greatest("size_a", "size_b")
-    band = lambda column: F.shiftrightunsigned(column, HASH_BITS)
-    near = F.abs(band("a") - band("b")) <= NEAR_BANDS
-    links = joined = None
-    for turn in range(STAR_PASSES):
-        member = lists.withColumn("component", F.col("node"))
-        if joined is not None:
-            member = lists.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        # First one centre for lists that overlap, which costs least; then every list has its own.
-        order = F.xxhash64("node", "list", F.lit(turn)) if turn else F.xxhash64("node")
-        one = F.min(F.struct(order.alias("order"), F.col("node").alias("a"), F.col("component").alias("of")))
-        several = (F.min("component") != F.max("component")) & (F.count("*") > (2 if turn else 1))  # two nodes need one comparison
-        centres = member.groupBy("list").agg(one.alias("one"), several.alias("several")).where("several")
-        stars = member.join(centres.select("list", "one.a", "one.of"), "list").where("component <> of").select("a", F.col("node").alias("b")).where(near).distinct()
-        stars = stored(stars, "stars")
-        second = side("b").join(small_side(stored(stars.select("b").distinct(), "members")), "b", "left_semi")
-        stars = side("a").join(small_side(stars), "a").join(second, "b").where(fits).select("a", "b", "size_a", "size_b", "bitmap_a", "bitmap_b")
-        found = exact_links(docs, nodes, stars.mapInArrow(_bounded_pairs, "a long, b long"))
-        links = found if links is None else links.union(found)
-        joined = connected(links)
-
-    member = lists.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_lists = member.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    open_lists = open_lists.where("low <> high and n > 2")  # two nodes have been compared
-    blocks = F.ceil(F.col("n") / TILE_ROWS).cast("int")
-    rows = member.join(open_lists.select("list", blocks.alias("blocks")), "list").join(nodes.select("node", "size", "bitmap"), "node")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    rows = rows.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiles = rows.select("list", F.least("block", "other").alias("across"), F.greatest("block", "other").alias("down"), "size", "block", "component", "node", "bitmap")
-    tiles = tiles.repartition("list", "across", "down").sortWithinPartitions("list", "across", "down", "size", "node")
-    more = exact_links(docs, nodes, tiles.mapInArrow(_tiles, "a long, b long"))
-    groups = connected(links.union(more))
+    nodes = profiled.where("size > 0").groupBy("node").agg(F.min("id").alias("id"), F.max("size").alias("size"), F.max("bitmap").alias("bitmap"))
+    nodes = stored(nodes, "nodes")
+    groups = connected(exact_links(docs, nodes, clusters(nodes, candidate_lists(profiled))))
 
     found = profiled.select("id", "node", "size").join(groups, "node", "left").withColumn("component", F.when(F.col("size") > 0, F.coalesce("component", "node")))
     found = stored(found.select("id", "size", "component"), "found")
