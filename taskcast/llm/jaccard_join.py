@@ -31,7 +31,7 @@ from taskcast.llm.steps import connected, small_side, stored
 from taskcast.llm.words import WIDTH, distinct, mix, shingle_set, text_words
 
 #: A shingle in this share of the documents is common; at most (mean set size / share) can be.
-COMMON_SHARE = 0.0005
+COMMON_SHARE = 0.0002
 #: Fewest bits of a bitmap. Large sets have two to four for each shingle, so that few shingles hide behind each other.
 LEAST_BITS = 2048
 #: Most members of one side of a tile, and shingles of one side where tiles hold whole sets.

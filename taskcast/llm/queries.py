@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from taskcast.llm import (
     decontamination,
+    fill_in_middle,
     jaccard_join,
     language_model,
+    lexical_search,
     license_scan,
     line_dedup,
     secret_scan,
+    sequence_packing,
     source_mix,
     token_files,
     toxicity,
@@ -25,13 +28,15 @@ from taskcast.sources.storage import new_run_dir
 
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+#: For packed sequences: a byte-level vocabulary, the id that ends a document, and the sequences' length.
+BYTE_VOCABULARY, BYTE_END, SEQUENCE_TOKENS = "byte_bpe_50k.json", 2, 1024
 #: What the labels table judges, in the order of the classifier chain.
 CATEGORIES = ("quality", "toxic")
 
 
-def vocabulary(path: str | None = None) -> str:
-    """A tokenizer file's text, by default the word-level vocabulary in the folder TOKENIZER_DIR."""
-    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)).read_text(encoding="utf-8")
+def vocabulary(name: str = VOCABULARY) -> str:
+    """The text of a tokenizer file in the folder TOKENIZER_DIR."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
 def token_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +100,19 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probabilities of every text; a tenth of the documents, by checksum of their ids, is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     return language_model.text_scores(documents(spark, data_dir), held_out)
+
+
+def middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document rearranged for fill-in-middle training, and of the original rebuilt from it."""
+    return fill_in_middle.digests(fill_in_middle.fill_in_middle(fill_in_middle.frame_file(documents(spark, data_dir)))).withColumnRenamed("id", "doc_id")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return lexical_search.ranked(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document, or each piece of a long one, lies in training sequences of 1024 tokens."""
+    pieces = sequence_packing.token_pieces(documents(spark, data_dir), vocabulary(BYTE_VOCABULARY), BYTE_END, SEQUENCE_TOKENS)
+    return sequence_packing.packed(pieces, SEQUENCE_TOKENS)

@@ -30,8 +30,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: New words after which one Python worker forgets those it has not met since (about 200 MB each time).
-CACHED_WORDS = 1_000_000
+#: New words after which one Python worker forgets those it has not met since (two such generations take about 60 MB).
+CACHED_WORDS = 150_000
 MANIFEST = "part int, file string, n_docs long, n_tokens long, id_bytes int"
 
 
@@ -86,7 +86,7 @@ class WordEncoder(dict):
         return ids
 
     def _encoded(self, word: str) -> bytes:
-        if self.by_letters and word[:-1].isalpha() and word.islower() and is_normalized("NFC", word):
+        if self.by_letters and word[:-1].isalpha() and word.islower():
             if word.isalpha():
                 unit = word if word.isascii() else "".join(map(self.spelled.__getitem__, word))
                 return self.pack(self._unit(unit)).tobytes()
@@ -96,8 +96,11 @@ class WordEncoder(dict):
     def encode(self, text: str) -> bytes:
         if not self.by_word or "<|" in text:  # special tokens are matched in the text as it stands
             return np.array(self._ids(text), f"<u{self.width}").tobytes()
+        whole = text
         if "\u03a3" not in text:  # the one letter whose lower case depends on its place
             text = text.lower()
+        if not (text.isascii() or is_normalized("NFC", whole) and is_normalized("NFC", text)):
+            return np.array(self._ids(whole), f"<u{self.width}").tobytes()  # marks are composed before letters change case
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
