@@ -25,40 +25,59 @@ from taskcast.llm.steps import stored
 
 #: Pieces that one partition packs.
 TASK_PIECES = 200_000
-#: Words after which a Python worker forgets those it has encoded.
-CACHED_WORDS = 200_000
+#: New words after which a Python worker forgets those it has not met since.
+CACHED_WORDS = 150_000
 #: Dual-feasible functions that round to parts of a sequence, by the number of parts.
 PARTS = range(1, 12)
 #: White space as the vocabularies' split pattern has it.
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A word with the space before it, or white space as far as no word takes its last space.
 UNITS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
+#: Byte-level vocabularies write visible Latin-1 bytes as themselves and the others as letters from U+0100 on.
+HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_LETTERS = {byte: 0x100 + k for k, byte in enumerate(HIDDEN)}
+
+LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
 
 class ByteEncoder(dict):
     """Token ids of texts for byte-level vocabularies, which never join text across the start of a word.
 
-    Each word is encoded once; tokenizers that do join words are given whole texts.
+    Each word is encoded once, and a run of letters is one unit of the model;
+    tokenizers that do join words are given whole texts.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
+        self.older: dict[str, bytes] = {}
         probe = "One two,  3four\tFIVE \n six-7's\n\nEight. nine \n"
-        self.by_word = [i for w in UNITS.findall(probe) for i in self._ids(w)] == self._ids(probe)
+        self.by_word = self.tokenizer.pre_tokenizer is not None and [i for w in UNITS.findall(probe) for i in np.frombuffer(self._encoded(w), "<u4")] == self._ids(probe)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word) or self._encoded(word)
         if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
-        ids = array("I", self._ids(word)).tobytes()
         if len(word) <= 64:
             self[word] = ids
         return ids
 
+    def _encoded(self, word: str) -> bytes:
+        letters = word[word[0] == " " :]
+        if letters.isalpha():
+            return array("I", [token.id for token in self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
+        signs = letters.lstrip(LETTERS) if letters.isascii() else letters[-1]
+        if letters[: -len(signs)].isalpha() and not any(map(str.isalnum, signs)):
+            return self[word[: -len(signs)]] + self[signs]  # signs after letters are a unit of their own
+        return array("I", self._ids(word)).tobytes()
+
     def encode(self, text: str) -> bytes:
         """Ids as unsigned 32-bit integers."""
         if not self.by_word or "<|" in text:  # special tokens are matched in the text as it stands

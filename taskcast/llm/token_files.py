@@ -60,6 +60,7 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         self.older: dict[str, bytes] = {}
         probe = "One two, 3four\tFIVE  six-7\n\nEight. nine"
         apart = [i for w in probe.lower().replace("\n", " ").split(" ") for i in self._ids(w)]
@@ -74,7 +75,7 @@ class WordEncoder(dict):
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _unit(self, letters: str) -> list[int]:
-        return [token.id for token in self.tokenizer.model.tokenize(letters)]
+        return [token.id for token in self.model.tokenize(letters)]
 
     def __missing__(self, word: str) -> bytes:
         ids = self.older.get(word) or self._encoded(word)
