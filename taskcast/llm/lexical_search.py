@@ -22,7 +22,7 @@ from taskcast.llm.words import ONLY_LETTERS, distinct, text_words
 #: Queries answered in one pass over the documents; only their words are indexed.
 QUERY_BLOCK = 4096
 #: Index entries (a word in a document) that one task holds.
-TASK_ENTRIES = 2_000_000
+TASK_ENTRIES = 300_000
 #: Documents in one batch of the index.
 ROWS = 4096
 

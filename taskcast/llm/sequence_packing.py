@@ -26,13 +26,15 @@ from taskcast.llm.steps import stored
 #: Pieces that one partition packs.
 TASK_PIECES = 200_000
 #: New words after which a Python worker forgets those it has not met since.
-CACHED_WORDS = 150_000
+CACHED_WORDS = 300_000
 #: Dual-feasible functions that round to parts of a sequence, by the number of parts.
 PARTS = range(1, 12)
 #: White space as the vocabularies' split pattern has it.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A word with the space before it, or white space as far as no word takes its last space.
 UNITS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: Without these, each space starts a unit and each line end is one.
+RUNS = ("  ", "\n\n", " \n", "\n ", "\0", *(chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"))
 
 #: Byte-level vocabularies write visible Latin-1 bytes as themselves and the others as letters from U+0100 on.
 HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -70,6 +72,8 @@ class ByteEncoder(dict):
         return ids
 
     def _encoded(self, word: str) -> bytes:
+        if not word:
+            return b""
         letters = word[word[0] == " " :]
         if letters.isalpha():
             return array("I", [token.id for token in self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
@@ -82,7 +86,9 @@ class ByteEncoder(dict):
         """Ids as unsigned 32-bit integers."""
         if not self.by_word or "<|" in text:  # special tokens are matched in the text as it stands
             return array("I", self._ids(text)).tobytes()
-        return b"".join(map(self.__getitem__, UNITS.findall(text)))
+        if any(run in text for run in RUNS):
+            return b"".join(map(self.__getitem__, UNITS.findall(text)))
+        return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")))
 
 
 @lru_cache(maxsize=1)

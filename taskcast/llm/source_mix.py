@@ -30,7 +30,8 @@ def word_count(text: Column) -> Column:
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], total_share: float, most_copies: float) -> DataFrame:
     """(source, source_size, target) from (source, size).
 
-    Sources in code-point order, null last, take the weights in turn. They share
+    Sources in code-point order, null last, take the weights in turn, also those
+    without words, whose target is 0. They share
     ``total_share`` of all words by weight; none gets more than ``most_copies``
     times its size, and what is over goes to the others by weight.
     """
@@ -71,10 +72,11 @@ def mixed_copies(
     u = (F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     odds = u / (1 - u) / F.greatest(preference.cast("double"), F.lit(1e-9))
     sized = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), (odds / (1 + odds)).alias("rank"))
-    sizes = stored(sized.select("source", "size", "rank").where("size > 0"), "sizes")
+    sizes = stored(sized.select("source", "size", "rank"), "sizes")
 
-    targets = stored(source_targets(sizes, weights, total_share, most_copies), "targets")
+    targets = stored(source_targets(sizes, weights, total_share, most_copies), "targets").where("source_size > 0")
     targets = targets.withColumn("certain", F.floor(F.col("target") / F.col("source_size")))
+    sizes = sizes.where("size > 0")
     targets = targets.withColumn("wanted", F.col("target") - F.col("certain") * F.col("source_size"))
 
     part = F.floor(F.col("rank") * RANK_PARTS).cast("int")

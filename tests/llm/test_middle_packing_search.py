@@ -168,6 +168,6 @@ def test_byte_encoder_equals_the_tokenizer():
     encoder = sequence_packing.ByteEncoder(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8"))
     draw = random.Random(2)
     letters = ["a", "B", "s", "'", "1", ",", " ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u00e9", "\u2003", "\u3000", "\u6f22", "\U0001f642", "\u0301", "\u00b2", "\u2028"]
-    for _ in range(3000):
-        text = "".join(draw.choices(letters, k=12))
+    for k in range(6000):
+        text = "".join(draw.choices(letters if k % 2 else [*"abcdéfg'1, ", "\n"], k=12))
         assert list(np.frombuffer(encoder.encode(text), "<u4")) == encoder._ids(text), ascii(text)
