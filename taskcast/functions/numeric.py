@@ -10,12 +10,6 @@ from pyspark.sql import functions as F
 DECIMAL = "^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
 
 
-def default_label(c: Column | str) -> Column:
-    """Label as double; a null label becomes 0.0."""
-    x = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(x.cast("double"), F.lit(0.0))
-
-
 def completion_seconds(submit_ms: Column | str, duration_ms: Column | str) -> Column:
     """ETA in epoch seconds: (submit + duration) / 1000 truncated toward zero."""
     s = F.col(submit_ms) if isinstance(submit_ms, str) else submit_ms

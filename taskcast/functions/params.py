@@ -3,12 +3,11 @@
 ``decode_parameters`` parses it once into a ``map<string,string>``: string
 values are returned unchanged, numbers as their JSON text ('8'), nested values
 as JSON text, and JSON null as null. Text that is null, empty, truncated, not
-JSON, or JSON other than an object gives a null map, so its row is kept with
-null features instead of failing the job.
+JSON, JSON other than an object, or an object with more text behind it gives a
+null map, so its row is kept with null features instead of failing the job.
 
-``parameter_variant`` parses the same text as a VARIANT, which keeps each
-value's JSON kind (string, number, null, array, object, boolean) for the
-inventory and coverage reports.
+``decode_parameter_values`` keeps each value's JSON kind (string, number, null,
+array, object, boolean) for the inventory and coverage reports.
 """
 
 from __future__ import annotations
@@ -24,16 +23,25 @@ from taskcast.config import PARAMETER_KEYS
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def _only_object(text: Column | str, values: str) -> Column:
+    """The JSON object that is all of ``text``, as a map; null for anything else.
+
+    The parser stops at the end of the first value. As the first of two elements
+    of an array, an object with anything behind it fails or adds elements.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    found = F.from_json(F.concat(F.lit("["), c, F.lit(",null]")), f"array<map<string,{values}>>", JSON_OPTIONS)
+    return F.get(F.filter(F.array(found), lambda x: F.size(x) == 2), 0)[0]
+
+
 def decode_parameters(text: Column | str) -> Column:
     """JSON object text to ``map<string,string>``; null for anything else."""
-    c = F.col(text) if isinstance(text, str) else text
-    return F.from_json(c, "map<string,string>", JSON_OPTIONS)
+    return _only_object(text, "string")
 
 
 def decode_parameter_values(text: Column | str) -> Column:
     """JSON object text to ``map<string,variant>``, keeping each value's JSON kind."""
-    c = F.col(text) if isinstance(text, str) else text
-    return F.from_json(c, "map<string,variant>", JSON_OPTIONS)
+    return _only_object(text, "variant")
 
 
 def last_occurrence_entries(m: Column) -> Column:
@@ -62,12 +70,6 @@ def extract_parameters(params: Column | str, keys=PARAMETER_KEYS, skip=()) -> li
     return [m.getItem(key).alias(name) for name, key in keys if name not in skip]
 
 
-def parameter_variant(text: Column | str) -> Column:
-    """Parse the text as VARIANT; null when it is null or not valid JSON."""
-    c = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(c)
-
-
 def variant_kind(v: Column) -> Column:
     """Kind of a VARIANT value: 'null', 'string', 'number', 'array', 'object', 'boolean'.
 

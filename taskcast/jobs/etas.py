@@ -51,38 +51,25 @@ def publish_thresholds(
     return _published(messages.threshold_message(thresholds, owner), target, force)
 
 
-# With buckets=None, a message holds at most this many tasks.
-MAX_TASKS_PER_MESSAGE = 100_000
-
-
-def _bucket_count(latest: DataFrame, buckets: int | None) -> int:
-    """Given buckets, or enough buckets that no message exceeds the size bound."""
-    if buckets is not None:
-        return buckets
-    n = latest.count()
-    return max(1, -(-n // MAX_TASKS_PER_MESSAGE))
-
-
 def publish_etas(
-    spark: SparkSession, data_dir: str, owner: str = "taskcast", buckets: int | None = 1,
+    spark: SparkSession, data_dir: str, owner: str = "taskcast", buckets: int = 1,
     target: str | None = None, force: bool = False,
 ) -> DataFrame:
     """The newest run's ETAs as ``set_ttcj`` messages, one per non-empty bucket.
 
-    ``buckets=None`` sizes the bucket count so that no message holds more than
-    MAX_TASKS_PER_MESSAGE tasks, bounding what one task folds into a message.
+    Tasks are dealt to ``buckets`` by id; more of them make each message smaller.
     """
     latest = etas.latest_eta_per_task(TaskTables(spark, data_dir).prediction_lines)
-    return _published(messages.eta_messages(latest, owner, _bucket_count(latest, buckets)), target, force)
+    return _published(messages.eta_messages(latest, owner, buckets), target, force)
 
 
 def publish_eta_blocks(
-    spark: SparkSession, data_dir: str, process_id: int | None = None, buckets: int | None = 1,
+    spark: SparkSession, data_dir: str, process_id: int | None = None, buckets: int = 1,
     target: str | None = None, force: bool = False,
 ) -> DataFrame:
     """The same ETAs as prediction blocks with an optional process id (buckets as publish_etas)."""
     latest = etas.latest_eta_per_task(TaskTables(spark, data_dir).prediction_lines)
-    return _published(messages.eta_block_messages(latest, process_id, _bucket_count(latest, buckets)), target, force)
+    return _published(messages.eta_block_messages(latest, process_id, buckets), target, force)
 
 
 def merge_runs(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from taskcast.config import (
     BACKTEST_WINDOW,
@@ -12,12 +12,12 @@ from taskcast.config import (
     TRAINING_WINDOW,
     Window,
 )
-from taskcast.operators.filters import extract
+from taskcast.operators.filters import apply_conditions, extract, in_window
 from taskcast.plans import datasets
 from taskcast.plans.quality import same_rows
 from taskcast.sources.snapshots import read_snapshot, write_snapshot
 from taskcast.sources.storage import new_run_dir, write_parquet
-from taskcast.sources.tables import TaskTables
+from taskcast.sources.tables import SCHEMAS, TaskTables
 from taskcast.sources.text import write_lines
 
 
@@ -131,3 +131,36 @@ def snapshot_extracts(
             raise RuntimeError(f"snapshot of {name} does not read back unchanged")
         counts.append((name, back.count()))
     return spark.createDataFrame(counts, "source string, rows bigint")
+
+
+#: What makes a row of the run table a completed analysis task.
+COMPLETED_ANALYSIS = (
+    "startswith(taskname, 'user.') or startswith(taskname, 'group.')",
+    "status in ('done', 'finished')",
+    "endtime is not null",
+)
+
+
+def custom_extract(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "task_runs",
+    columns: tuple[str, ...] = ("taskid", "taskname", "workinggroup", "starttime", "endtime"),
+    time_column: str = "starttime",
+    conditions: tuple[Column | str, ...] = COMPLETED_ANALYSIS,
+    window: Window = Window(90),
+    target: str | None = None,
+    force: bool = False,
+) -> DataFrame:
+    """Rows of any task table in a window of one of its time columns that meet all conditions.
+
+    Each condition, a column or SQL text, counts as a whole: an ``or`` inside one
+    weakens neither the window nor the others. By default these are the completed
+    analysis tasks, which the other extracts leave out.
+    """
+    if table not in SCHEMAS:
+        raise ValueError(f"unknown table {table!r}; there are {', '.join(SCHEMAS)}")
+    if unknown := {*columns, time_column} - set(SCHEMAS[table].names):
+        raise ValueError(f"{table} has no column {', '.join(sorted(unknown))}; it has {', '.join(SCHEMAS[table].names)}")
+    rows = TaskTables(spark, data_dir).table(table).where(in_window(time_column, window))
+    return _written(spark, apply_conditions(rows, conditions).select(*columns), target, "custom", force)

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskcast.config import (
-    AS_OF_MS,
     SCORING_WINDOW,
     TEST_WINDOW,
     TRAINING_WINDOW,
@@ -48,36 +47,39 @@ _LOADED: dict[str, PipelineModel] = {}
 MODEL_LAYOUT = 5
 
 
-def model_home(spark: SparkSession, data_dir: str, kind: str, as_of: int = AS_OF_MS) -> str:
+def model_home(spark: SparkSession, data_dir: str, kind: str, window: Window = TRAINING_WINDOW, params=None) -> str:
     """Folder of the models trained with these settings on the data folder ``data_dir``.
 
     New files in the folder don't change it: scoring keeps the newest saved
-    model until training runs again.
+    model until training runs again. Each ``kind`` has folders of its own.
     """
-    key = f"{MODEL_LAYOUT}|{data_dir.rstrip('/')}|{kind}|{as_of}|{PARAMS[kind]}|{TRAINING_WINDOW}"
+    key = f"{MODEL_LAYOUT}|{data_dir.rstrip('/')}|{kind}|{window.as_of}|{params or PARAMS[kind]}|{window}"
     digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     return f"{work_root(spark)}/taskcast/models/{kind}-{digest}"
 
 
-def _training_rows(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+def _training_rows(spark: SparkSession, data_dir: str, run: str, window: Window) -> DataFrame:
     """Build the training set and keep it beside the model it trains."""
     t = TaskTables(spark, data_dir)
-    rows = datasets.training_set(t.requests, t.production, t.runs, TRAINING_WINDOW)
+    rows = datasets.training_set(t.requests, t.production, t.runs, window)
     rows.write.mode("errorifexists").parquet(f"{run}/training")
     return spark.read.parquet(f"{run}/training")
 
 
-def train_model(spark: SparkSession, data_dir: str, kind: str = "forest", home: str | None = None) -> str:
+def train_model(
+    spark: SparkSession, data_dir: str, kind: str = "forest", home: str | None = None,
+    window: Window = TRAINING_WINDOW, params: ForestParams | BoostedParams | None = None,
+) -> str:
     """Fit and save a model in a new run folder; returns that folder.
 
     The run becomes the current model only when its save is complete, so a
     failed fit or save leaves the previous model in place.
     """
-    home = home or model_home(spark, data_dir, kind)
+    home = home or model_home(spark, data_dir, kind, window, params)
     run = f"{home}/{version_name('m')}"
     ensure_checkpoint_dir(spark)
-    training = _training_rows(spark, data_dir, run)
-    fitted, domains = model.fit_duration_model(training, PARAMS[kind])
+    training = _training_rows(spark, data_dir, run, window)
+    fitted, domains = model.fit_duration_model(training, params or PARAMS[kind])
     model.save_model(fitted, domains, run)
     mark_done(spark, run)
     # The in-memory model is exactly what was saved; reuse it instead of re-reading.
@@ -90,11 +92,27 @@ def load_model(spark: SparkSession, data_dir: str, kind: str = "forest", run: st
 
     Trains a model if the folder has none. Returns the pipeline and its run folder.
     """
-    home = model_home(spark, data_dir, kind)
-    run = run or latest_version(spark, home, prefix="m") or train_model(spark, data_dir, kind, home)
+    run = run or latest_version(spark, model_home(spark, data_dir, kind), prefix="m") or train_model(spark, data_dir, kind)
+    return saved_model(spark, run), run
+
+
+class NoModelError(FileNotFoundError):
+    """A job that must not train found no saved model."""
+
+
+def newest_model(spark: SparkSession, data_dir: str, kind: str = "forest") -> str:
+    """Run folder of the newest model that training saved for this data folder; never trains one."""
+    run = latest_version(spark, model_home(spark, data_dir, kind), prefix="m")
+    if run is None:
+        raise NoModelError(f"no saved {kind} model for {data_dir}; train one or name its run folder")
+    return run
+
+
+def saved_model(spark: SparkSession, run: str) -> PipelineModel:
+    """The model saved in the run folder ``run``."""
     if run not in _LOADED:
         _LOADED[run] = model.load_saved_model(spark, run)
-    return _LOADED[run], run
+    return _LOADED[run]
 
 
 def _fit_on_training(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -140,21 +158,23 @@ def train_with_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_predictions(
-    spark: SparkSession, data_dir: str, output: str | None = None, force: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, force: bool = False,
+    window: Window = SCORING_WINDOW, model_run: str | None = None,
 ) -> DataFrame:
     """Predict each open task's run time and write 'taskid,submittime,prediction' lines."""
-    fitted, _ = load_model(spark, data_dir)
-    scored = model.score(fitted, _scoring_rows(spark, data_dir), keep=("taskid", "submittime"))
+    fitted, _ = load_model(spark, data_dir, run=model_run)
+    scored = model.score(fitted, _scoring_rows(spark, data_dir, window), keep=("taskid", "submittime"))
     scored = scored.select("taskid", "submittime", "prediction")
-    line = F.concat_ws(
-        ",", F.col("taskid").cast("string"), F.col("submittime").cast("string"),
-        F.col("prediction").cast("string"),
-    )
-    output = output or new_run_dir(spark, "output")
-    write_lines(scored.select(line.alias("value")), output, force)
+    write_lines(prediction_lines(scored), output or new_run_dir(spark, "output"), force)
     return scored
 
 
+def prediction_lines(scored: DataFrame) -> DataFrame:
+    """Scored rows as 'taskid,submittime,prediction' text."""
+    fields = (F.col(c).cast("string") for c in ("taskid", "submittime", "prediction"))
+    return scored.select(F.concat_ws(",", *fields).alias("value"))
+
+
 def completion_times(fitted: PipelineModel, scoring: DataFrame) -> DataFrame:
     """One ETA per task: greatest submit time, then greatest ETA, among its scored rows."""
     scored = model.score(fitted, scoring, keep=("taskid", "submittime"))
@@ -163,8 +183,8 @@ def completion_times(fitted: PipelineModel, scoring: DataFrame) -> DataFrame:
     return best.select("taskid", "_w.eta_s")
 
 
-def _predict(spark: SparkSession, data_dir: str, window: Window, target: str | None, force: bool):
-    fitted, _ = load_model(spark, data_dir)
+def _predict(spark: SparkSession, data_dir: str, window: Window, target: str | None, force: bool, model_run: str | None):
+    fitted, _ = load_model(spark, data_dir, run=model_run)
     run = new_run_dir(spark, "predictions")
     used = write_parquet(_scoring_rows(spark, data_dir, window), f"{run}/input")
     etas = completion_times(fitted, spark.read.parquet(used))
@@ -172,17 +192,19 @@ def _predict(spark: SparkSession, data_dir: str, window: Window, target: str | N
 
 
 def predict_completion(
-    spark: SparkSession, data_dir: str, target: str | None = None, force: bool = False
+    spark: SparkSession, data_dir: str, target: str | None = None, force: bool = False,
+    window: Window = SCORING_WINDOW, model_run: str | None = None,
 ) -> DataFrame:
     """ETA of every open task submitted in the last day, written as a table."""
-    return _predict(spark, data_dir, SCORING_WINDOW, target, force)
+    return _predict(spark, data_dir, window, target, force, model_run)
 
 
 def predict_open_backlog(
-    spark: SparkSession, data_dir: str, target: str | None = None, force: bool = False
+    spark: SparkSession, data_dir: str, target: str | None = None, force: bool = False,
+    window: Window = Window(30), model_run: str | None = None,
 ) -> DataFrame:
     """ETA of every open task of the last 30 days, written as a table."""
-    return _predict(spark, data_dir, Window(30), target, force)
+    return _predict(spark, data_dir, window, target, force, model_run)
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +276,7 @@ def reload_domain_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_vs_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out RMSE, MAE and bias of the forest and the boosted model."""
-    test = _test_rows(spark, data_dir)
+    test = spark.read.parquet(write_parquet(_test_rows(spark, data_dir), new_run_dir(spark, "test")))
     outs = []
     for kind in ("forest", "boosted"):
         fitted, _ = load_model(spark, data_dir, kind)

@@ -7,8 +7,8 @@ the ascending values (the NumPy / SQL ``percentile_cont`` definition).
 One plan serves every size. Values are counted per (group, value), which
 spreads a hot group over all partitions. The counts are summed per group and
 fixed-width range of values; running sums over these ranges show which one
-holds each wanted rank. Only the values of those ranges are then put in order,
-and a range has at most 65,536 different ones.
+holds each wanted rank. Only the values of those ranges are then put in order.
+A range has at most 65,536 different whole numbers.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 # A range spans 2**16 values; in milliseconds, about a minute.
 RANGE_BITS = 16
@@ -42,7 +43,7 @@ def exact_percentiles(
     weight: str | None = None,
     member_of: str | None = None,
 ) -> DataFrame:
-    """Per-group exact percentiles of an integral ``value`` column.
+    """Per-group exact percentiles of an integral or double ``value`` column.
 
     ``weight`` names an optional positive integral column giving how many
     times each row's value occurs (a pre-aggregated value count).
@@ -59,9 +60,15 @@ def exact_percentiles(
     keys = list(keys)
     groups = [member_of, *keys] if member_of else keys
     times = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    data = df.select(*groups, F.col(value).cast("long").alias("_v"), times.alias("_c"))
-    counts = data.where(F.col("_v").isNotNull()).groupBy(*groups, "_v").agg(F.sum("_c").alias("_c"))
-    counts = counts.withColumn("_range", F.shiftright("_v", RANGE_BITS))
+    if isinstance(df.schema[value].dataType, DoubleType):
+        data, span = df.select(*groups, F.col(value).alias("_v"), times.alias("_c")), F.floor(F.col("_v") / (1 << RANGE_BITS))
+    else:
+        data, span = df.select(*groups, F.col(value).cast("long").alias("_v"), times.alias("_c")), F.shiftright("_v", RANGE_BITS)
+    # The joins below imply these tests too; with them here, both uses of the counts are one scan.
+    usable = F.col("_v").isNotNull() & span.isNotNull()
+    if member_of:
+        usable &= F.col(member_of).isNotNull() & (F.size(member_of) > 0)
+    counts = data.where(usable).groupBy(*groups, "_v").agg(F.sum("_c").alias("_c")).withColumn("_range", span)
 
     ranges = counts.groupBy(*groups, "_range").agg(F.sum("_c").alias("_c"))
     if member_of:

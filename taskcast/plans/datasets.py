@@ -9,11 +9,12 @@ extraction recipe does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taskcast.config import (
     BACKTEST_WINDOW,
+    DAY_MS,
     FEATURES,
     PARAMETER_KEYS,
     SCORING_WINDOW,
@@ -53,13 +54,12 @@ def threshold_set(runs: DataFrame, window: Window = THRESHOLD_WINDOW, conditions
     )
 
 
-def _request_features(requests: DataFrame, with_name: bool) -> DataFrame:
-    """Task id plus the JSON parameters the model reads, decoded once."""
+def _request_features(requests: DataFrame, with_name: bool, *more: Column) -> DataFrame:
+    """Task id, times and ``more`` columns plus the JSON parameters the model reads, decoded once."""
     skip = () if with_name else ("taskname",)
-    decoded = with_parameters(requests.select("taskid", "submit_time", "updated_time", "task_parameters"))
-    return decoded.select(
-        "taskid", "submit_time", "updated_time", *extract_parameters("_params", PARAMETER_KEYS, skip)
-    )
+    kept = requests.select("taskid", "submit_time", "updated_time", *more, "task_parameters")
+    decoded = with_parameters(kept)
+    return decoded.select(*kept.columns[:-1], *extract_parameters("_params", PARAMETER_KEYS, skip))
 
 
 def training_set(
@@ -68,28 +68,39 @@ def training_set(
     runs: DataFrame,
     window: Window = TRAINING_WINDOW,
     conditions=(),
+    period_days: int | None = None,
 ) -> DataFrame:
     """Run duration and the 14 task attributes of completed production tasks.
 
     Project and step come from the run table's name, the other features from
-    the request JSON and the production output formats.
+    the request JSON and the production output formats. With ``period_days``,
+    the window falls into periods of that length, numbered back from its end in
+    column ``period``, and the rows are those of a set for each period alone.
     """
-    req = _request_features(
-        extract(requests, "start_time", window, "completed", (), conditions), with_name=False
-    ).drop("submit_time", "updated_time")
+
+    def period(column: str):
+        number = F.floor((F.lit(window.hi - 1) - F.col(column)) / ((period_days or window.days) * DAY_MS))
+        return number.cast("int").alias("period")
+
+    req = extract(requests, "start_time", window, "completed", (), conditions)
+    req = _request_features(req, False, period("start_time")).drop("submit_time", "updated_time")
     prod = extract(production, "start_time", window, "completed", (), conditions).select(
-        "taskid", F.col("output_formats").alias("outputformats")
+        "taskid", period("start_time"), F.col("output_formats").alias("outputformats")
     )
     run = extract(
         runs, "starttime", window, "completed", ("starttime", "endtime"), conditions
     ).select(
         "taskid",
+        period("starttime"),
         (F.col("endtime") - F.col("starttime")).alias("duration"),
         project_of("taskname").alias("project"),
         step_of("taskname").alias("productionstep"),
     )
-    joined = req.join(prod, "taskid").join(run, "taskid")
-    return joined.select(*TRAINING_COLUMNS)
+    if period_days is None:
+        req, prod, run = (side.drop("period") for side in (req, prod, run))
+        return req.join(prod, "taskid").join(run, "taskid").select(*TRAINING_COLUMNS)
+    on = ["taskid", "period"]
+    return req.join(prod, on).join(run, on).select("period", *TRAINING_COLUMNS)
 
 
 def test_set(

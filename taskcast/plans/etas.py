@@ -64,16 +64,12 @@ def with_eta(parsed: DataFrame) -> DataFrame:
 
 def eta_per_run(parsed: DataFrame) -> DataFrame:
     """One ETA per (run_time, taskid): greatest submit time, then greatest ETA wins."""
-    best = with_eta(parsed).groupBy("run_time", "taskid").agg(
-        F.max(F.struct("submittime", "eta_s")).alias("_w")
-    )
-    return best.select("run_time", "taskid", "_w.submittime", "_w.eta_s")
+    return best_per_run(with_eta(parsed))
 
 
 def latest_run(lines: DataFrame) -> DataFrame:
-    """The newest run's lines, found by an equi-join with the one-row maximum."""
-    newest = lines.agg(F.max("run_time").alias("_rt"))
-    return lines.join(F.broadcast(newest), F.col("run_time") == F.col("_rt")).drop("_rt")
+    """The newest run's lines; its time is looked up first, so the scan skips other runs."""
+    return lines.where(F.col("run_time") == F.lit(lines.agg(F.max("run_time")).first()[0]))
 
 
 def latest_eta_per_task(lines: DataFrame, run_time: int | None = None) -> DataFrame:
@@ -97,11 +93,12 @@ def current_etas(lines: DataFrame) -> DataFrame:
 
 def merge_per_run(known: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """The best (run_time, taskid) rows of both, whichever order they arrived in."""
-    if known is None:
-        return incoming
-    best = known.unionByName(incoming).groupBy("run_time", "taskid").agg(
-        F.max(F.struct("submittime", "eta_s")).alias("_w")
-    )
+    return incoming if known is None else best_per_run(known.unionByName(incoming))
+
+
+def best_per_run(rows: DataFrame) -> DataFrame:
+    """One row per (run_time, taskid): greatest submit time, then greatest ETA."""
+    best = rows.groupBy("run_time", "taskid").agg(F.max(F.struct("submittime", "eta_s")).alias("_w"))
     return best.select("run_time", "taskid", "_w.submittime", "_w.eta_s")
 
 

@@ -32,7 +32,7 @@ def read_jdbc_source(
     ``custom_schema`` (JDBC option ``customSchema``) forces the id to long and
     the JSON column to text regardless of the database types; ``rename`` maps
     database column names onto the library's names (for example the run table
-    keys its tasks by ``jeditaskid``).
+    may call the task id ``task_number``).
     """
     reader = (
         spark.read.format("jdbc")

@@ -25,12 +25,6 @@ def _hadoop_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its (possibly distributed) file system."""
-    fs, hpath = _hadoop_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def version_name(prefix: str = "v", order: int | None = None) -> str:
     """A new, unique, name-sortable version folder name (time or ``order`` first)."""
     key = order if order is not None else int(time.time() * 1000)

@@ -1,10 +1,10 @@
-"""Plain text sinks and sources: one line per row, no quoting."""
+"""Plain text sinks: one line per row, no quoting."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from taskcast.sources.storage import read_dataset, write_dataset
+from taskcast.sources.storage import write_dataset
 
 
 def write_lines(lines: DataFrame, target: str, force: bool = False) -> str:
@@ -14,8 +14,3 @@ def write_lines(lines: DataFrame, target: str, force: bool = False) -> str:
     Returns the folder of the written version.
     """
     return write_dataset(lines, target, force, fmt="text")
-
-
-def read_lines(spark: SparkSession, target: str) -> DataFrame:
-    """Read the newest version of text lines at ``target`` as a ``value`` column."""
-    return read_dataset(spark, target, fmt="text")

@@ -16,7 +16,7 @@ from taskcast.config import BACKTEST_WINDOW, SCORING_WINDOW, THRESHOLD_WINDOW, W
 from taskcast.functions.numeric import completion_seconds
 from taskcast.plans import datasets, etas
 from taskcast.plans.thresholds import duration_counts, thresholds_from_keyed
-from taskcast.streaming.versioned import previous_version, write_version
+from taskcast.streaming.versioned import add_changes, previous_version, write_version
 
 
 def _start(writer, available_now: bool, interval: str = "1 minute") -> StreamingQuery:
@@ -89,23 +89,25 @@ def eta_upsert_stream(
 ) -> StreamingQuery:
     """Merge prediction lines into the keyed ETA table as they arrive.
 
-    The state keeps the best line per (taskid, run_time) so a run split over
+    The table keeps the best line per (taskid, run_time) so a run split over
     batches, or an older run arriving late, still resolves exactly as the
-    batch merge does; the published view takes each task's newest run.
+    batch merge does. A batch writes only its own rows; readers merge them with
+    :func:`taskcast.plans.etas.best_per_run`.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        per_run = etas.eta_per_run(etas.parse_prediction_lines(batch))
-        prev = previous_version(spark, f"{table}/state", batch_id)
-        state = etas.merge_per_run(prev, per_run)
-        state = spark.read.parquet(write_version(state, f"{table}/state", batch_id))
-        write_version(etas.newest_per_task(state), f"{table}/etas", batch_id)
+        add_changes(etas.eta_per_run(etas.parse_prediction_lines(batch)), table, batch_id, etas.best_per_run)
 
     writer = lines_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)
 
 
+def best_scores(rows: DataFrame) -> DataFrame:
+    """One row per (taskid, submittime): the greatest ETA, then prediction."""
+    best = rows.groupBy("taskid", "submittime").agg(F.max(F.struct("eta_s", "prediction")).alias("_w"))
+    return best.select("taskid", "submittime", "_w.prediction", "_w.eta_s")
+
+
 def scoring_stream(
     requests_stream: DataFrame,
     production: DataFrame,
@@ -118,9 +120,10 @@ def scoring_stream(
     """Score newly arrived open tasks and keep one ETA row per (taskid, submittime).
 
     Rows are prepared exactly as the scoring set (stream-static join with the
-    production table) and scored by the saved pipeline inside the stream; the
-    ``foreachBatch`` merge keeps, per key, the greatest (eta_s, prediction), so
-    the table equals batch scoring whatever the batch boundaries.
+    production table) and scored by the saved pipeline inside the stream. A
+    batch writes only its own rows; :func:`best_scores` keeps, per key, the
+    greatest (eta_s, prediction), so the table equals batch scoring whatever the
+    batch boundaries.
     """
     rows = datasets.scoring_set(requests_stream, production, window)
     scored = fitted.transform(rows).select(
@@ -131,13 +134,7 @@ def scoring_stream(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = previous_version(spark, table, batch_id)
-        allrows = batch if prev is None else prev.unionByName(batch)
-        best = allrows.groupBy("taskid", "submittime").agg(
-            F.max(F.struct("eta_s", "prediction")).alias("_w")
-        ).select("taskid", "submittime", "_w.prediction", "_w.eta_s")
-        write_version(best, table, batch_id)
+        add_changes(batch, table, batch_id, best_scores)
 
     writer = scored.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)

@@ -12,6 +12,7 @@ from taskcast.jobs import streams
 from taskcast.plans import datasets, etas
 from taskcast.plans.thresholds import duration_thresholds
 from taskcast.sources.tables import TaskTables
+from taskcast.streaming import streams as stream_plans
 from tests.oracle import multiset
 
 
@@ -79,40 +80,44 @@ def test_stream_eta_upsert_any_arrival_order(spark, sf001, scratch):
     assert multiset(out.collect()) == multiset(want.select(*out.columns).collect())
 
 
-def test_score_incremental_equals_batch(spark, sf001, scratch):
-    from pyspark.sql import functions as F
-
-    from taskcast.functions.numeric import completion_seconds
-    from taskcast.jobs.models import load_model
+def test_score_incremental_keeps_its_model_and_writes_changes_only(spark, sf001, scratch, monkeypatch):
+    from taskcast.jobs import models
+    from taskcast.streaming import versioned
 
     data = f"{scratch}/data"
     os.makedirs(data)
     for t in ("task_production", "task_runs"):
         shutil.copy(f"{sf001}/{t}.parquet", f"{data}/{t}.parquet")
-    feed = Feed(sf001, data, "task_requests", 3)
-    feed.add(1)
-    # Score with the model trained on the complete data folder.
-    fitted, _ = load_model(spark, sf001)
-    from taskcast.streaming import streams as stream_plans
-    from taskcast.streaming.sources import stream_table
-    from taskcast.streaming.versioned import latest_version
-
+    feed = Feed(sf001, data, "task_requests", 6)
+    feed.add(2)
     target = f"{scratch}/out"
-    production = TaskTables(spark, data).production
-    for _ in range(2):
-        q = stream_plans.scoring_stream(
-            stream_table(spark, data, "task_requests", 1), production, fitted,
-            f"{target}/table", f"{target}/checkpoint",
-        )
-        q.awaitTermination()
-        feed.add()
-    out = latest_version(spark, f"{target}/table")
+    first = models.load_model(spark, sf001)[1]
+    streams.score_incremental(spark, data, target, max_files=1, model_run=first)
+    # Another model, trained between two runs of the job, must not mix in.
+    models.train_model(spark, data, params=models.ForestParams(num_trees=2, max_depth=2, max_bins=5000), home=models.model_home(spark, data, "forest"))
+    monkeypatch.setattr(versioned, "MERGE_EVERY", 3)
+    write, failed = versioned.write_version, []
+
+    def stopped_after_writing(df, root, batch_id, prefix=versioned.PREFIX):
+        path = write(df, root, batch_id, prefix)
+        if not failed:
+            failed.append(path)
+            raise OSError("lost before the checkpoint")
+        return path
+
+    monkeypatch.setattr(versioned, "write_version", stopped_after_writing)
+    feed.add()
+    try:
+        streams.score_incremental(spark, data, target, max_files=1)
+    except Exception as e:  # Spark wraps what the batch raised
+        assert "lost before the checkpoint" in str(e)
+    out = streams.score_incremental(spark, data, target, max_files=1)
+    assert failed
     t = TaskTables(spark, sf001)
-    scored = fitted.transform(datasets.scoring_set(t.requests, t.production)).select(
-        "taskid", "submittime", "prediction",
-        completion_seconds("submittime", "prediction").alias("eta_s"),
-    )
-    want = scored.groupBy("taskid", "submittime").agg(
-        F.max(F.struct("eta_s", "prediction")).alias("w")
-    ).select("taskid", "submittime", "w.prediction", "w.eta_s")
+    fitted = models.saved_model(spark, first)
+    scored = fitted.transform(datasets.scoring_set(t.requests, t.production))
+    scored = scored.withColumn("eta_s", models.completion_seconds("submittime", "prediction"))
+    want = stream_plans.best_scores(scored.select("taskid", "submittime", "prediction", "eta_s"))
     assert multiset(out.collect()) == multiset(want.select(*out.columns).collect())
+    folders = sorted(f for f in os.listdir(f"{target}/table"))
+    assert sum(f.startswith("c") for f in folders) == 7 and any(f.startswith("b") for f in folders)
