@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taskcast.config import AS_OF_MS, Window
 from taskcast.operators import messages
-from taskcast.plans import etas
+from taskcast.plans import etas, forecasts
 from taskcast.plans import thresholds as threshold_plan
-from taskcast.sources.storage import latest_version, new_run_dir, version_name, write_dataset
+from taskcast.sources.storage import latest_version, new_run_dir, version_name, write_dataset, write_parquet
 from taskcast.sources.tables import TaskTables
 
 
@@ -113,3 +114,28 @@ def eta_miss_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per project and step: share of late tasks and exact percentiles of the ETA miss."""
     t = TaskTables(spark, data_dir)
     return etas.eta_miss_by_group(etas.current_etas(t.prediction_lines), t.runs)
+
+
+def project_completion(spark: SparkSession, data_dir: str, as_of: int = AS_OF_MS) -> DataFrame:
+    """Per project, when its open tasks will be finished by their best published estimates."""
+    t = TaskTables(spark, data_dir)
+    return forecasts.project_completion(t.requests, t.production, etas.current_etas(t.prediction_lines), as_of)
+
+
+#: Before the first scoring run whose lines are kept.
+QUEUES_UNTIL_MS = 1797811200000
+
+
+def queue_time_eta(
+    spark: SparkSession, data_dir: str, queues_until: int = QUEUES_UNTIL_MS, target: str | None = None, force: bool = False
+) -> DataFrame:
+    """How much of the published ETAs' error goes once the group's median queue time is added.
+
+    Queue times are learned from tasks submitted before ``queues_until``. The
+    comparison of each task is written as a table.
+    """
+    t = TaskTables(spark, data_dir)
+    queues = threshold_plan.queue_time_quantiles(t.production, Window(180, 0, queues_until))
+    outcomes = etas.prediction_outcomes(etas.current_etas(t.prediction_lines), t.runs)
+    compared = forecasts.with_queue_times(outcomes, t.production, queues)
+    return forecasts.queue_time_errors(spark.read.parquet(write_parquet(compared, target or new_run_dir(spark, "queue_etas"), force)))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from dataclasses import replace
 from itertools import product
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskcast.config import AS_OF_MS, DAY_MS, ForestParams, Window
+from taskcast.config import AS_OF_MS, DAY_MS, FEATURES, ForestParams, Window
 from taskcast.functions.numeric import completion_seconds
 from taskcast.jobs.models import model_home, saved_model, train_model
 from taskcast.operators.quantiles import exact_percentiles
@@ -97,6 +98,59 @@ def model_drift_by_week(spark: SparkSession, data_dir: str, weeks: int = 26, as_
     return spark.range(weeks).join(errors, F.col("id") == F.col("period"), "left").select(start.alias("week_start"), F.coalesce("n", F.lit(0)).alias("n"), "rmse", "baseline_rmse")
 
 
+def missing_feature_impact(spark: SparkSession, data_dir: str, as_of: int = AS_OF_MS) -> DataFrame:
+    """Held-out error of one forest with all features, and with each of them missing everywhere.
+
+    The forest isn't trained again: rows are encoded once, and a missing feature
+    is its slot of the vector set to what null becomes there.
+    """
+    fitted = saved_model(spark, _forest(spark, data_dir, "ablation", Window(180, 90, as_of)))
+    t = TaskTables(spark, data_dir)
+    test = datasets.test_set(t.requests, t.production, t.runs, Window(90, 0, as_of))
+    test = spark.read.parquet(write_parquet(test, new_run_dir(spark, "test")))
+    nothing = spark.range(1).select(F.col("id").alias("taskid"), *(F.lit(None).cast("string").alias(c) for c in ("duration", *FEATURES)))
+    missing = F.array(*map(F.lit, model.encode(fitted, nothing, keep=()).first().features))
+
+    slots = F.explode(F.sequence(F.lit(-1), F.lit(len(FEATURES) - 1)))  # -1 leaves the row as it is
+    rows = model.encode(fitted, test, keep=()).withColumn("slot", slots)
+    changed = F.transform("features", lambda x, i: F.when(i == F.col("slot"), F.get(missing, i)).otherwise(x))
+    scored = fitted.stages[-1].transform(rows.select("slot", "label", array_to_vector(changed).alias("features")))
+    errors = {r.slot: r for r in model.error_summary(scored, keys=("slot",)).collect()}  # a row for each feature
+    nulls = test.agg(*(F.avg(F.col(f).isNull().cast("double")).alias(f) for f in FEATURES)).first()
+    n, rmse = (errors[-1].n, errors[-1].rmse) if errors else (0, None)
+    result = [(f, n, nulls[f], rmse, errors[k].rmse if errors else None) for k, f in enumerate(FEATURES)]
+    return spark.createDataFrame(result, "feature string, n long, null_share double, rmse double, rmse_without double")
+
+
+def model_vs_stored_estimates(
+    spark: SparkSession, data_dir: str, as_of: int = AS_OF_MS, target: str | None = None, force: bool = False
+) -> DataFrame:
+    """A new forest and both estimates stored in production, judged on the same past tasks.
+
+    Each task's run time and its three estimates are written as a table.
+    """
+    fitted = saved_model(spark, _forest(spark, data_dir, "contender", Window(180, 28, as_of)))
+    t = TaskTables(spark, data_dir)
+    known = ("submit_time", "ttcr_timestamp", "ttcj_timestamp")
+    stored = t.production.dropna(subset=list(known)).groupBy("taskid").agg(F.max(F.struct(*known)).alias("p"))  # rows of a task are copies
+    rows = datasets.test_set(t.requests, t.production, t.runs, Window(14, 14, as_of)).join(stored, "taskid")
+    estimates = {
+        "thresholds": F.col("p.ttcr_timestamp") - F.col("p.submit_time"),
+        "stored_model": F.col("p.ttcj_timestamp") - F.col("p.submit_time"),
+        "new_model": F.col("prediction"),
+    }
+    scored = fitted.transform(rows).select("taskid", "duration", *(e.cast("double").alias(name) for name, e in estimates.items()))
+    scored = spark.read.parquet(write_parquet(scored, target or new_run_dir(spark, "estimates"), force))
+
+    def measured(name: str) -> DataFrame:
+        error = (F.col(name) - F.col("duration")) / 1000
+        hit = F.avg((F.col(name) >= F.col("duration")).cast("double"))
+        return scored.agg(F.lit(name).alias("estimate"), F.count("*").alias("n"), F.avg(F.abs(error)).alias("mae_s"), F.sqrt(F.avg(error * error)).alias("rmse_s"), hit.alias("hit_rate"))
+
+    first, second, third = map(measured, estimates)
+    return first.union(second).union(third)
+
+
 class NoTestRowsError(ValueError):
     """There are no later tasks to judge the candidates by."""
 

@@ -50,6 +50,10 @@ def test_json_values_are_text(spark):
         '{"taskName":',
         "[1, 2]",
         None,
+        '{"userName": "x"} trailing',
+        '{"userName": "x"}]',
+        '{"userName": "x"}{"ramUnit": 1}',
+        '{"userName": "x"}, {"ramUnit": 1}',
     ]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     keys = (("corecount", "coreCount"), ("ramcount", "ramCount"), ("username", "userName"),

@@ -7,10 +7,13 @@ import math
 import numpy as np
 import pytest
 
-from taskcast.config import AS_OF_MS, DAY_MS, Window
+from pyspark.sql import functions as F
+
+from taskcast.config import AS_OF_MS, DAY_MS, FEATURES, Window
 from taskcast.jobs import model_checks, models
 from taskcast.plans import datasets
-from taskcast.plans.model import score
+from taskcast.plans.model import error_summary, score
+from taskcast.sources.storage import read_dataset
 from taskcast.sources.tables import TaskTables
 
 
@@ -70,3 +73,29 @@ def test_best_candidate_is_saved_for_scoring(spark, sf001):
     assert models.newest_model(spark, sf001) == usual
     with pytest.raises(model_checks.NoTestRowsError):
         model_checks.select_model(spark, sf001, as_of=0)
+
+
+def test_missing_features_equal_null_columns(spark, sf001):
+    rows = {r.feature: r for r in model_checks.missing_feature_impact(spark, sf001).collect()}
+    assert list(rows) == list(FEATURES)
+    fitted = models.saved_model(spark, model_checks._forest(spark, sf001, "ablation", Window(180, 90)))
+    t = TaskTables(spark, sf001)
+    test = datasets.test_set(t.requests, t.production, t.runs, Window(90, 0)).cache()
+    rmse = lambda table: error_summary(score(fitted, table)).first().rmse
+    for feature in ("username", "ramcount", "outputformats"):
+        r = rows[feature]
+        assert (r.n, r.rmse) == (test.count(), pytest.approx(rmse(test)))
+        assert r.null_share == pytest.approx(test.where(F.col(feature).isNull()).count() / r.n)
+        assert r.rmse_without == pytest.approx(rmse(test.withColumn(feature, F.lit(None).cast("string"))))
+
+
+def test_estimates_are_judged_on_the_same_rows(spark, sf001, scratch):
+    rows = {r.estimate: r for r in model_checks.model_vs_stored_estimates(spark, sf001, target=scratch).collect()}
+    t = TaskTables(spark, sf001)
+    stored = {r.taskid: r for r in t.production.collect() if None not in (r.submit_time, r.ttcr_timestamp, r.ttcj_timestamp)}
+    test = [r for r in datasets.test_set(t.requests, t.production, t.runs, Window(14, 14)).select("taskid", "duration").collect() if r.taskid in stored]
+    assert {r.n for r in rows.values()} == {len(test)} and len(rows) == 3
+    for name, column in (("thresholds", "ttcr_timestamp"), ("stored_model", "ttcj_timestamp")):
+        errors = [(stored[r.taskid][column] - stored[r.taskid].submit_time - r.duration) / 1000 for r in test]
+        assert rows[name].mae_s == pytest.approx(np.mean(np.abs(errors))) and rows[name].hit_rate == pytest.approx(np.mean([e >= 0 for e in errors]))
+    assert read_dataset(spark, scratch).count() == len(test)

@@ -55,3 +55,21 @@ def test_percentiles_aggregate_partially_and_start_no_job(spark, sf001):
     # The tree prints the final aggregate, then the shuffle, then the map-side partial.
     assert "partial_sum" in tree
     assert tree.rindex("partial_sum") > tree.index("Exchange hashpartitioning")
+
+
+def test_percentiles_scan_their_input_once(spark, sf001):
+    from taskcast.plans.thresholds import duration_quantiles, duration_thresholds, threshold_history
+
+    runs = TaskTables(spark, sf001).runs
+    jvm = spark.sparkContext._jvm
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows reuse before it runs
+    try:
+        for job in (duration_thresholds, duration_quantiles, threshold_history):
+            tree = jvm.PythonSQLUtils.explainString(job(runs)._jdf.queryExecution(), "simple")
+            assert tree.count("FileScan") == 1 and "ReusedExchange" in tree, job.__name__
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_newest_run_is_filtered_in_the_scan(spark, sf001):
+    assert "EqualTo(run_time," in _plan(etas.latest_eta_per_task(spark, sf001))
