@@ -20,12 +20,16 @@ from taskcast.llm.license_texts import TEXTS
 #: Phrases that name a licence wherever they stand.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
+_CC_BY_NC = "licensed under <<optional>> a|the <<end>> creative commons attribution {} <<optional>> public <<end>> license"
+_CC_BY_NC_VERSION = (
+    "licensed under <<optional>> a|the <<end>> creative commons attribution {} 1|2|3|4 0|5"
+    " <<optional>> international|unported|generic <<end>> <<optional>> public <<end>> <<optional>> license <<end>>"
+)
+
 #: Whole licence texts, and notices as their licences word them, with the regions that may differ marked.
 TEMPLATES = TEXTS | {
     "apache-2": "licensed under the apache license <<optional>> v|version <<end>> 2|v2 <<optional>> 0 <<end>> <<optional>> the license <<end>>",
-    "cc-by-nc": "licensed under <<optional>> a|the <<end>> creative commons attribution <<optional>> non <<end>> noncommercial|commercial"
-    " 1|2|3|4 0|5 <<optional>> international|unported|generic <<end>> <<optional>> public <<end>> <<optional>> license <<end>>"
-    " <<or>> licensed under <<optional>> a|the <<end>> creative commons attribution <<optional>> non <<end>> noncommercial|commercial <<optional>> public <<end>> license",
+    "cc-by-nc": " <<or>> ".join(notice.format(kind) for notice in (_CC_BY_NC, _CC_BY_NC_VERSION) for kind in ("noncommercial", "non commercial")),
     "cc-by-nc-4": "licensed under <<optional>> the <<end>> cc by nc 4 0 <<optional>> license <<end>>",
     "gpl-3": "<<optional>> licensed <<end>> under <<optional>> the terms of <<end>> the gnu general public license <<any 8>> version 3 <<optional>> 0 <<end>>"
     " <<or>> <<optional>> licensed <<end>> under <<optional>> the terms of <<end>> the gnu general public license v3 <<optional>> 0 <<end>>",
@@ -115,10 +119,11 @@ def compile_templates(templates: dict[str, str]) -> list[tuple[str, Template]]:
 
 def phrase_places(padded: bytes, phrase: bytes) -> Iterator[int]:
     """Word numbers where a phrase stands; ``padded`` has one space before, between and after words."""
-    at = padded.find(b" " + phrase + b" ")
+    at, counted, words = padded.find(b" " + phrase + b" "), 0, 0
     while at >= 0:
-        yield padded.count(b" ", 0, at)
-        at = padded.find(b" " + phrase + b" ", at + 1)
+        words += padded.count(b" ", counted, at)
+        yield words
+        counted, at = at, padded.find(b" " + phrase + b" ", at + 1)
 
 
 def license_notices(

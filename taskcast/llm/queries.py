@@ -93,7 +93,7 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in each document."""
-    return secret_scan.find_secrets(documents(spark, data_dir))
+    return secret_scan.find_secrets(documents(spark, data_dir), secret_scan.word_ranks(vocabulary()))
 
 
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ is cheap and says little; a random token has no cheap parts.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 from collections.abc import Iterable, Iterator
 from math import log10
@@ -38,6 +39,8 @@ WORDS = """password admin welcome letmein dragon monkey sunshine princess footba
  qwerty love summer winter spring autumn test user guest root default change access server database example
  none null true false string value token here your company""".split()
 RANKS = {word: rank for rank, word in enumerate(WORDS, 1)}
+#: Letters of the shortest and the longest word that is looked for in a value.
+WORD_LETTERS = (3, 24)
 #: Rows of keys that fingers walk along.
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-./]?(?:0[1-9]|1[0-2])(?:[-./]?(?:0[1-9]|[12]\d|3[01]))?)?")
@@ -47,24 +50,31 @@ HARD = 10.0
 CUT = log10(2)
 
 
+def word_ranks(tokenizer_json: str) -> dict[str, int]:
+    """Ranks of the whole words in a word-level vocabulary, whose ids follow their frequency, behind ``WORDS``."""
+    vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
+    whole = (token.removesuffix("</w>") for token in sorted(vocabulary, key=vocabulary.get) if token.endswith("</w>"))
+    found = [word for word in whole if word.isalpha() and len(word) >= WORD_LETTERS[0] and word not in RANKS]
+    return RANKS | {word: rank for rank, word in enumerate(found, len(RANKS) + 1)}
+
+
 def _letters(span: str) -> float:
     """log10 of the number of characters of the kinds in use."""
     kinds = ((str.islower, 26), (str.isupper, 26), (str.isdigit, 10), (lambda c: not c.isalnum(), 33))
     return log10(sum(n for test, n in kinds if any(map(test, span))) or 100)
 
 
-def _parts(value: str) -> Iterator[tuple[int, int, float]]:
+def _parts(value: str, ranks: dict[str, int]) -> Iterator[tuple[int, int, float]]:
     """(start, end, log10 of the guesses) of every cheap part."""
     low = value.lower().translate(str.maketrans("@4301$5", "aaeoiss"))
     plain = value.lower()
     n = len(value)
+    least, most = WORD_LETTERS
     for text in {low, plain}:
-        for word, rank in RANKS.items():
-            at = text.find(word)
-            while at >= 0:
-                span = value[at : at + len(word)]
-                yield at, at + len(word), log10(rank + 1) + (0 if span == word else log10(4))
-                at = text.find(word, at + 1)
+        for at in range(n):
+            for end in range(at + least, min(n, at + most) + 1):
+                if rank := ranks.get(text[at:end]):
+                    yield at, end, log10(rank + 1) + (0 if value[at:end] == text[at:end] else log10(4))
     same = [n] * n  # where the run of equal characters ends that holds each one
     for k in range(n - 2, -1, -1):
         same[k] = same[k + 1] if value[k] == value[k + 1] else k + 1
@@ -82,10 +92,10 @@ def _parts(value: str) -> Iterator[tuple[int, int, float]]:
                     yield k, end, log10(50 * (end - k))
 
 
-def guess_cost(value: str) -> float:
+def guess_cost(value: str, ranks: dict[str, int] = RANKS) -> float:
     """log10 of the guesses that the cheapest segmentation of ``value`` takes; 0 for none."""
     ends: dict[int, list[tuple[int, float]]] = {}
-    for start, end, cost in _parts(value):
+    for start, end, cost in _parts(value, ranks):
         ends.setdefault(end, []).append((start, cost))
     per_letter = _letters(value) if value else 0.0
     # best[k]: for the first k characters. Letter by letter needs no cut between letters.
@@ -101,7 +111,7 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
-def secret_spans(text: str) -> list[tuple[int, int, int]]:
+def secret_spans(text: str, ranks: dict[str, int] = RANKS) -> list[tuple[int, int, int]]:
     """(start, end, kind) of every secret, by start, then kind; positions in characters."""
     found = [(m.start(), m.end(), 0) for m in ASSIGN.finditer(text) if len(m[2]) >= 6] if any(w in text.lower() for w in ("pass", "secret", "token", "api")) else []
     if "AKIA" in text:
@@ -112,7 +122,7 @@ def secret_spans(text: str) -> list[tuple[int, int, int]]:
         for m in NAMED.finditer(text):
             if m.start() < end or not (name := CONTEXT.search(m[1])) or not (value := VALUE.match(text, m.end())):
                 continue
-            if not any(a <= value.start(1) and value.end() <= b for a, b, _ in base) and guess_cost(value[1]) >= HARD:
+            if not any(a <= value.start(1) and value.end() <= b for a, b, _ in base) and guess_cost(value[1], ranks) >= HARD:
                 end = value.end()
                 found.append((m.start() + name.start(), end, 3))
     return sorted(found, key=lambda s: (s[0], s[2]))
@@ -122,26 +132,30 @@ def _listed(spans: Iterable[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, end, kind in spans)
 
 
-def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_secrets(docs: DataFrame, ranks: dict[str, int] = RANKS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every document the spans of its secrets, counts by kind and a digest of the pattern matches.
 
     ``assign``, ``access`` and ``hex`` are patterns; ``guess`` spans are values in
     a credential's place whose guess cost is at least 10^10. ``hardest`` is the
     greatest log10 guess cost of an assigned value, null without one. A null
-    text counts as empty.
+    text counts as empty. ``ranks`` has the words that make a value easy to guess,
+    each with its place by frequency.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
     def scan(batches: Iterable) -> Iterator:
         import pyarrow as pa
 
+        ranks = shared.value
         for batch in batches:
             rows = []
             for cell in batch.column(1):
                 text = cell.as_py() or ""
-                spans = secret_spans(text)
+                spans = secret_spans(text, ranks)
                 base = [s for s in spans if s[2] < 3]
-                values = [guess_cost(ASSIGN.match(text, s[0])[2]) for s in base if s[2] == 0]
+                values = [guess_cost(ASSIGN.match(text, s[0])[2], ranks) for s in base if s[2] == 0]
                 counts = [sum(s[2] == kind for s in base) for kind in range(3)]
                 rows.append((*counts, hashlib.sha256(_listed(base).encode()).hexdigest(), _listed(spans), max(values, default=None)))
             types = [pa.int64()] * 3 + [pa.string()] * 2 + [pa.float64()]
