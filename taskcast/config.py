@@ -1,7 +1,7 @@
 """Constants shared by every job: clock, windows, status sets, feature layout.
 
-All values are defaults; every job takes them as parameters so a deployment
-can override them without editing the library.
+All values are defaults. Extraction, scoring and model-check jobs take their
+window or ``as_of`` as a parameter; other reports use these.
 """
 
 from __future__ import annotations
