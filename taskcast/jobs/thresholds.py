@@ -73,3 +73,32 @@ def lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submit-to-end time per project and step: count, exact p50/p95, maximum."""
     t = TaskTables(spark, data_dir)
     return plan.lead_time_quantiles(t.production, t.runs)
+
+
+def select_threshold_window(
+    spark: SparkSession,
+    data_dir: str,
+    candidates: tuple[int, ...] = (30, 90, 180),
+    weeks: int = 26,
+    share: float = 0.95,
+    as_of: int = AS_OF_MS,
+    target: str | None = None,
+    force: bool = False,
+) -> DataFrame:
+    """Days of history whose weekly thresholds held nearest to ``share`` of the next week's runs.
+
+    One row per candidate, the chosen one marked; ties go to fewer days. The
+    thresholds of the chosen window are written as a table. Nothing is chosen or
+    written if no tested run had a threshold.
+    """
+    runs = read_table(spark, data_dir, "task_runs")
+    tested = {r["days"]: r for r in plan.windows_tested(runs, candidates, weeks, as_of).collect()}
+    best, miss = None, float("inf")
+    for days in sorted(tested):
+        rate = tested[days]["hold_rate"]
+        if rate is not None and abs(rate - share) < miss - 1e-9:
+            best, miss = days, abs(rate - share)
+    if best is not None:
+        duration_thresholds(spark, data_dir, Window(best, 0, as_of), target, force)
+    rows = [(d, *(tested[d][1:] if d in tested else (0, 0, None, None)), d == best) for d in sorted(candidates)]
+    return spark.createDataFrame(rows, "days int, n long, n_without long, hold_rate double, mean_threshold_s double, chosen boolean").coalesce(1)

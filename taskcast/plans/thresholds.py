@@ -7,7 +7,9 @@ exact and bounded in memory even when one group holds a third of the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taskcast.config import AS_OF_MS, DAY_MS, THRESHOLD_WINDOW, WEEK_MS, Window
@@ -121,6 +123,26 @@ def threshold_drift(
     )
 
 
+def _refreshes_of_run(refreshes: int, days: int, as_of: int, period_ms: int, known: bool = False) -> Column:
+    """The instants of the periodic refreshes whose windows hold a run, as an array.
+
+    Refresh k looks at the starts in the ``days`` before as_of - k*period;
+    with ``known``, only at runs that had ended by then.
+    """
+    t = F.col("starttime")
+    before = F.greatest(t, F.col("endtime")) if known else t
+    first = F.greatest(F.lit(0).cast("long"), F.ceil((F.lit(as_of - days * DAY_MS) - t) / F.lit(period_ms)))
+    last = F.least(F.lit(refreshes - 1).cast("long"), F.ceil((F.lit(as_of) - before) / F.lit(period_ms)) - 1)
+    ks = F.when(first <= last, F.sequence(first.cast("long"), last.cast("long"))).otherwise(F.array().cast("array<bigint>"))
+    return F.transform(ks, lambda k: F.lit(as_of) - k * F.lit(period_ms))
+
+
+def _runs_of_refreshes(runs: DataFrame, refreshes: int, days: int, as_of: int, period_ms: int) -> DataFrame:
+    """Completed runs in whole days that cover all refresh windows; some rows are in no window."""
+    oldest = Window(-(-(days * DAY_MS + (refreshes - 1) * period_ms) // DAY_MS), 0, as_of)
+    return extract(runs, "starttime", oldest, "completed", ("starttime", "endtime"))
+
+
 def threshold_history(
     runs: DataFrame,
     refreshes: int = 26,
@@ -133,21 +155,8 @@ def threshold_history(
     One scan: run times are counted by the refreshes whose windows hold them,
     and these counts, not the rows, are copied to each refresh.
     """
-    span = days * DAY_MS
-    # Whole days covering every refresh window; rows in no window are dropped below.
-    oldest = Window(-(-(span + (refreshes - 1) * period_ms) // DAY_MS), 0, as_of)
-    rows = extract(runs, "starttime", oldest, "completed", ("starttime", "endtime"))
-    t = F.col("starttime")
-    # Refresh k (as_of - k*period) holds t when as_of-k*period-span <= t < as_of-k*period.
-    k_lo = F.greatest(F.lit(0).cast("long"), F.ceil((F.lit(as_of - span) - t) / F.lit(period_ms)))
-    k_hi = F.least(
-        F.lit(refreshes - 1).cast("long"), F.ceil((F.lit(as_of) - t) / F.lit(period_ms)) - 1
-    )
-    ks = F.when(k_lo <= k_hi, F.sequence(k_lo.cast("long"), k_hi.cast("long"))).otherwise(
-        F.array().cast("array<bigint>")
-    )
-    counted = rows.select(
-        F.transform(ks, lambda k: F.lit(as_of) - k * F.lit(period_ms)).alias("refresh_ms"),
+    counted = _runs_of_refreshes(runs, refreshes, days, as_of, period_ms).select(
+        _refreshes_of_run(refreshes, days, as_of, period_ms).alias("refresh_ms"),
         project_of("taskname").alias("project"),
         step_of("taskname").alias("productionstep"),
         "workinggroup",
@@ -157,6 +166,49 @@ def threshold_history(
     return out.select("refresh_ms", "group_key", "threshold_s", "n")
 
 
+def windows_tested(
+    runs: DataFrame, candidates: Sequence[int] = (30, 90, 180), weeks: int = 26, as_of: int = AS_OF_MS
+) -> DataFrame:
+    """(days, n, n_without, hold_rate, mean_threshold_s): how thresholds from so many days held the week after.
+
+    Each of the last ``weeks`` weekly refreshes is replayed with the runs that had
+    ended by then and tested on the runs started in the week from it. All
+    candidates share one scan for their thresholds. There is no row without tests.
+    """
+    newest = as_of - WEEK_MS
+
+    def refreshes(days: int) -> Column:
+        held = _refreshes_of_run(weeks, days, newest, WEEK_MS, known=True)
+        return F.transform(held, lambda r: F.struct(F.lit(days).alias("days"), r.alias("refresh_ms")))
+
+    counted = _runs_of_refreshes(runs, weeks, max(candidates), newest, WEEK_MS).select(
+        F.flatten(F.array(*map(refreshes, candidates))).alias("refresh"),
+        project_of("taskname").alias("project"),
+        step_of("taskname").alias("productionstep"),
+        "workinggroup",
+        (F.col("endtime") - F.col("starttime")).alias("duration"),
+    )
+    thresholds = thresholds_from_set(counted, member_of="refresh").select("refresh.*", "group_key", "threshold_s")
+
+    week = F.ceil((F.lit(as_of) - F.col("starttime")) / F.lit(WEEK_MS)).cast("long")
+    tests = extract(runs, "starttime", Window(7 * weeks, 0, as_of), "completed", ("starttime", "endtime")).select(
+        (F.lit(as_of) - week * F.lit(WEEK_MS)).alias("refresh_ms"),
+        group_key(project_of("taskname"), step_of("taskname"), "workinggroup").alias("group_key"),
+        (F.col("endtime") - F.col("starttime")).alias("duration"),
+    )
+    tests = tests.groupBy("refresh_ms", "group_key", "duration").agg(F.count("*").alias("n"))
+    tests = tests.withColumn("days", F.explode(F.array(*[F.lit(d) for d in candidates])))
+    known = F.col("threshold_s").isNotNull()
+    held = known & (F.col("duration") <= 1000 * F.col("threshold_s"))
+    count = lambda rows: F.sum(F.when(rows, F.col("n")).otherwise(0))
+    return tests.join(thresholds, ["days", "refresh_ms", "group_key"], "left").groupBy("days").agg(
+        F.sum("n").alias("n"),
+        count(~known).alias("n_without"),
+        F.try_divide(count(held), count(known)).alias("hold_rate"),
+        F.try_divide(F.sum(F.col("n") * F.col("threshold_s")), count(known)).alias("mean_threshold_s"),
+    )
+
+
 def approx_duration_thresholds(
     runs: DataFrame, window: Window = THRESHOLD_WINDOW, accuracy: int = 10_000
 ) -> DataFrame:
