@@ -16,19 +16,24 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` to a new shared folder and read it back, so nothing above is computed again.
 
     A lost executor costs the tasks it was running, not the finished steps.
+    ``options`` are those of the Parquet writer.
     """
     path = f"{new_run_dir(df.sparkSession, 'llm')}/{name}"
-    df.write.parquet(path)
+    df.write.parquet(path, **options)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_side(df: DataFrame) -> DataFrame:
-    """``df``, sent to all executors if its counted rows are few; else left to a shuffled join."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def small_side(df: DataFrame, lists: str | None = None) -> DataFrame:
+    """``df``, sent to all executors if its counted rows are few; else left to a shuffled join.
+
+    Where a column holds ``lists`` of any length, their elements are counted.
+    """
+    rows = df.agg(F.sum(F.size(lists))).first()[0] or 0 if lists else df.count()
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
 def connected(edges: DataFrame) -> DataFrame:
