@@ -103,7 +103,7 @@ def without_repeated_lines(
 
     frequent = small_side(stored(index.frequent(least_documents), "frequent"))
     gone = lines.join(frequent, list(KEY)).where("id <> keeper").groupBy("id").agg(F.collect_list(F.struct(*KEY)).alias("gone"))
-    docs = docs.join(small_side(stored(gone, "gone")), "id", "left")
+    docs = docs.join(small_side(stored(gone, "gone"), lists="gone"), "id", "left")
 
     def keep(rows: Iterable) -> Iterator:
         import pyarrow as pa
