@@ -44,6 +44,8 @@ SLICE = 1024
 TASK_ROWS = 1_000_000
 #: A node's first bits hold its set's size as a band, of which each doubling has this many.
 BANDS, HASH_BITS = 32, 54
+#: Bits of a shingle's hash by which nodes meet. A chance meeting costs a comparison, not a wrong link.
+KEY_BITS = 48
 #: Sets that link are at most this many bands apart: log2(4/3) * BANDS, rounded up.
 NEAR_BANDS = 14
 
@@ -161,14 +163,15 @@ def profiles(docs: DataFrame) -> DataFrame:
                     first = np.concatenate([s[~late], s[late]]) if late.any() else s
                 else:
                     first = s
-                rows.append((node, n, signature(s).tobytes(), _as_long(first[: prefix_length(n)])))
+                keys = first[: prefix_length(n)] & np.uint64((1 << KEY_BITS) - 1)
+                rows.append((node, n, signature(s).tobytes(), _as_long(keys)))
             node, size, bitmap, prefix = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(node, pa.int64()), pa.array(size, pa.int64()), pa.array(bitmap, pa.binary()), pa.array(prefix, pa.list_(pa.int64()))],
                 names=["id", "node", "size", "bitmap", "prefix"],
             )
 
-    return stored(docs.select("id", "text").mapInArrow(profile, "id long, node long, size long, bitmap binary, prefix array<long>"), "profiles")
+    return stored(docs.select("id", "text").mapInArrow(profile, "id long, node long, size long, bitmap binary, prefix array<long>"), "profiles", compression="zstd")
 
 
 def candidate_lists(profiled: DataFrame) -> DataFrame:
@@ -336,7 +339,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     profiled = profiles(docs)
     nodes = profiled.where("size > 0").groupBy("node").agg(F.min("id").alias("id"), F.max("size").alias("size"), F.max("bitmap").alias("bitmap"))
-    nodes = stored(nodes, "nodes")
+    nodes = stored(nodes, "nodes", compression="zstd")
     groups = connected(exact_links(docs, nodes, clusters(nodes, candidate_lists(profiled))))
 
     found = profiled.select("id", "node", "size").join(groups, "node", "left").withColumn("component", F.when(F.col("size") > 0, F.coalesce("component", "node")))
