@@ -112,7 +112,7 @@ def missing_feature_impact(spark: SparkSession, data_dir: str, as_of: int = AS_O
     missing = F.array(*map(F.lit, model.encode(fitted, nothing, keep=()).first().features))
 
     slots = F.explode(F.sequence(F.lit(-1), F.lit(len(FEATURES) - 1)))  # -1 leaves the row as it is
-    rows = model.encode(fitted, test, keep=()).withColumn("slot", slots)
+    rows = model.encode(fitted, model.spread(test), keep=()).withColumn("slot", slots)
     changed = F.transform("features", lambda x, i: F.when(i == F.col("slot"), F.get(missing, i)).otherwise(x))
     scored = fitted.stages[-1].transform(rows.select("slot", "label", array_to_vector(changed).alias("features")))
     errors = {r.slot: r for r in model.error_summary(scored, keys=("slot",)).collect()}  # a row for each feature
@@ -139,7 +139,7 @@ def model_vs_stored_estimates(
         "stored_model": F.col("p.ttcj_timestamp") - F.col("p.submit_time"),
         "new_model": F.col("prediction"),
     }
-    scored = fitted.transform(rows).select("taskid", "duration", *(e.cast("double").alias(name) for name, e in estimates.items()))
+    scored = fitted.transform(model.spread(rows)).select("taskid", "duration", *(e.cast("double").alias(name) for name, e in estimates.items()))
     scored = spark.read.parquet(write_parquet(scored, target or new_run_dir(spark, "estimates"), force))
 
     def measured(name: str) -> DataFrame:

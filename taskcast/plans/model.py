@@ -106,9 +106,18 @@ def load_saved_model(spark: SparkSession, home: str) -> PipelineModel:
     return PipelineModel(stages=[*encoding_stages(labels), regressor_model])
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt evenly to as many tasks as ``spark.sql.shuffle.partitions`` says.
+
+    Rows to score are small but pass through every tree, so partitions sized by
+    bytes would leave all the work to a few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def score(model: PipelineModel, rows: DataFrame, keep=("taskid",)) -> DataFrame:
     """keep columns, label and prediction (ms) for every input row."""
-    return model.transform(rows).select(*keep, "label", "prediction")
+    return model.transform(spread(rows)).select(*keep, "label", "prediction")
 
 
 def encode(model: PipelineModel, rows: DataFrame, keep=("taskid", "submittime")) -> DataFrame:

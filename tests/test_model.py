@@ -149,3 +149,11 @@ def test_forest_laws_on_odd_rows(spark):
     assert rmse < sd
     etas = models.predict_completion(spark, odd)
     assert etas.count() == etas.select("taskid").distinct().count()
+
+
+def test_scoring_uses_many_tasks_for_one_small_file(spark, sf0001):
+    fitted, _ = models.load_model(spark, sf0001)
+    rows = models._test_rows(spark, sf0001).coalesce(1)
+    scored = score(fitted, rows)
+    assert scored.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+    assert scored.count() == rows.count()
