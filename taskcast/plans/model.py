@@ -7,7 +7,7 @@ saved, reloaded and applied as a unit and rows never leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -82,8 +82,14 @@ def fit_duration_model(
         )
     partitions = partitions or max(TRAINING_PARTITIONS, -(-n_rows // ROWS_PER_PARTITION))
     ordered = training.repartition(partitions, "taskid").sortWithinPartitions(*training.columns)
-    pipeline = Pipeline(stages=[*encoding_stages(labels), regressor(params, max_bins)])
-    return pipeline.fit(ordered), domains
+    encoding = encoding_stages(labels)
+    # The learner passes over its rows more than once; kept, they are sorted and encoded only once.
+    encoded = PipelineModel(stages=encoding).transform(ordered).select("label", "features").persist()
+    try:
+        fitted = regressor(params, max_bins).fit(encoded)
+    finally:
+        encoded.unpersist()
+    return PipelineModel(stages=[*encoding, fitted]), domains
 
 
 def save_model(fitted: PipelineModel, domains: DataFrame, home: str) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from taskcast.config import FEATURES, ForestParams
 from taskcast.jobs import models
+from taskcast.plans import model
 from taskcast.plans.model import TooFewRowsError, fit_duration_model, load_saved_model, score
 
 
@@ -157,3 +158,19 @@ def test_scoring_uses_many_tasks_for_one_small_file(spark, sf0001):
     scored = score(fitted, rows)
     assert scored.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
     assert scored.count() == rows.count()
+
+
+def test_learner_gets_encoded_rows_that_are_kept(spark, sf0001, monkeypatch):
+    seen = []
+
+    class Learner:
+        def fit(self, rows):
+            seen.append((rows.columns, rows.storageLevel.useMemory, rows))
+            return models.load_model(spark, sf0001)[0].stages[-1]
+
+    models.load_model(spark, sf0001)
+    monkeypatch.setattr(model, "regressor", lambda *_: Learner())
+    fit_duration_model(models._test_rows(spark, sf0001))
+    ((columns, kept, rows),) = seen
+    assert columns == ["label", "features"] and kept
+    assert not rows.storageLevel.useMemory  # released after the fit
